@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what a query returns, for testing.
 
-Each ``.sql`` file beside this module is named after the query it states and
+Each ``.sql`` file in this package is named after the query it states and
 reads the tables as views of the same names.
 """
 
@@ -10,7 +10,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files("clickpulse.plans") / "sql"
+    folder = resources.files("clickpulse.plans")
     out = {}
     for entry in folder.iterdir():
         if entry.name.endswith(".sql"):
