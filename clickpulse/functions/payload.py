@@ -20,7 +20,7 @@ INT_FIELDS = ("user_id", "item_id", "category_id")
 ERROR_NOT_JSON = "not_json"
 
 # An integer in decimal, optionally with a zero fraction ("12", "-3", "12.0").
-_INTEGRAL_TEXT = r"^-?[0-9]+(\.0+)?$"
+_INTEGRAL_TEXT = r"^(-?[0-9]+)(?:\.0+)?$"
 # The only accepted event-time layout: yyyy-MM-dd HH:mm:ss, every part padded.
 _EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # JSON insignificant whitespace before the opening brace of an object.
@@ -55,8 +55,8 @@ def int_field(parsed: Column, name: str) -> Column:
     """The field as INT, or null when missing, null, fractional, boolean,
     non-numeric text or outside 32 bits."""
     text = F.try_variant_get(parsed, f"$.{name}", "string")
-    whole = F.regexp_extract(text, r"^(-?[0-9]+)", 1)
-    return F.when(F.regexp_like(text, F.lit(_INTEGRAL_TEXT)), whole.try_cast("int"))
+    # The integer part of integral text; '' (no match) casts to null.
+    return F.regexp_extract(text, _INTEGRAL_TEXT, 1).try_cast("int")
 
 
 def string_field(parsed: Column, name: str) -> Column:

@@ -44,10 +44,23 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition, columns) -> DataFrame:
+    """Keep the rows meeting ``condition``, projected to ``columns``.
+
+    Written as a generator (each row yields a list of zero or one element)
+    rather than a filter: Catalyst pushes a filter below the projections
+    that compute its condition and inlines them, which would parse each
+    payload once per field reference.  A generator is a barrier, so the
+    payload is parsed exactly once per record.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(kept))
+
+
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Valid records only, as typed events next to the ``keep`` columns."""
     decoded = with_decoded(messages)
-    return decoded.filter(F.col("error").isNull()).select(*keep, *EVENT_FIELDS)
+    return rows_where(decoded, F.col("error").isNull(), [*keep, *EVENT_FIELDS])
 
 
 def rejected_messages(
@@ -55,7 +68,7 @@ def rejected_messages(
 ) -> DataFrame:
     """Records that fail decoding, with the reason and the raw payload."""
     decoded = with_decoded(messages)
-    return decoded.filter(F.col("error").isNotNull()).select(*keep, "error", "value")
+    return rows_where(decoded, F.col("error").isNotNull(), [*keep, "error", "value"])
 
 
 def strict_decode(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
@@ -88,12 +101,13 @@ def event_time_text(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partiti
         "_json", P.parse_payload(F.col("_text"))
     )
     parsed = F.col("_json")
-    staged = staged.filter(P.is_object(F.col("_text"), parsed) & P.field_is_string(parsed, "ts"))
+    staged = staged.withColumn("_has_ts", P.is_object(F.col("_text"), parsed) & P.field_is_string(parsed, "ts"))
     staged = staged.withColumn("ts_text", F.try_variant_get(parsed, "$.ts", "string"))
-    return staged.select(*keep, "ts_text", P.event_time(F.col("ts_text")).alias("ts"))
+    staged = staged.withColumn("ts", P.event_time(F.col("ts_text")))
+    return rows_where(staged, F.col("_has_ts"), [*keep, "ts_text", "ts"])
 
 
 def error_summary(messages: DataFrame) -> DataFrame:
     """Rejected records per partition and reason."""
-    rejected = with_decoded(messages).filter(F.col("error").isNotNull())
+    rejected = rejected_messages(messages, keep=("kafka_partition",))
     return rejected.groupBy("kafka_partition", "error").agg(F.count(F.lit(1)).alias("n"))

@@ -6,11 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.decoding import strict_decode, with_decoded
+from clickpulse.operators.decoding import rejected_messages, strict_decode
 
 def first_rejected(messages: DataFrame) -> DataFrame:
     """The earliest undecodable record by (partition, offset), as a one-row aggregate."""
-    rejected = with_decoded(messages).filter(F.col("error").isNotNull())
+    rejected = rejected_messages(messages)
     first = rejected.agg(
         F.min(F.struct("kafka_partition", "kafka_offset", "error")).alias("f"), F.count(F.lit(1)).alias("n")
     )
