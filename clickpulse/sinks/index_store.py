@@ -3,7 +3,8 @@
 Each write lands in its own ``index_name=<i>/batch=<n>`` partition and a
 replayed batch replaces that partition, so writes are idempotent.  Reading
 keeps, per (index, id), the document of the highest batch -- the same result
-an index gives when documents are written with stable ids.  This stands in for
+an index gives when documents are written with stable ids.  A null document
+deletes its id.  This stands in for
 the search service where none is reachable, and it is the durable record of
 what a streaming job published.
 """
@@ -33,9 +34,11 @@ class FileIndexStore:
         if index_name is not None:
             stored = stored.filter(F.col("index_name") == index_name)
         latest = stored.groupBy("index_name", "doc_id").agg(
-            F.max_by("document", "batch").alias("document")
+            F.max(F.struct("batch", "document")).alias("last")
+        )
+        return latest.filter(F.col("last.document").isNotNull()).select(
+            "index_name", "doc_id", F.col("last.document").alias("document")
         )
-        return latest
 
     def window_counts(self, spark: SparkSession, index_name: str) -> DataFrame:
         """The full index read back as item window counts."""
