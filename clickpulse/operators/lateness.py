@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse import settings
@@ -63,3 +63,54 @@ def arrival_delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFr
         "kafka_partition", "n",
         F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"), F.col("q")[2].alias("p99_s"),
     )
+
+
+def watermark_drops(
+    events: DataFrame,
+    delay_ms: int = 100,
+    size_ms: int = SIZE_MS,
+    slide_ms: int = SLIDE_MS,
+    bucket_seconds: int = 1,
+) -> DataFrame:
+    """Events an event-time stream with a ``delay_ms`` watermark drops, per item window.
+
+    Records are taken one at a time in arrival order (broker_ts, partition,
+    offset).  The watermark a record meets is the greatest event time among
+    the counted records that arrived before it, minus the delay; the record
+    is dropped from each of its windows whose end is at or before that
+    watermark (it can still count in a later, open window).
+
+    The running maximum is a two-level prefix scan: per arrival bucket the
+    greatest event time (a small table, one row per bucket, scanned in
+    order), and within each bucket a running maximum over its own records.
+    No task holds more than one bucket of arrivals.
+    """
+    ev = events.select(
+        "item_id",
+        "behavior",
+        "kafka_partition",
+        "kafka_offset",
+        "broker_ts",
+        F.unix_micros("ts").alias("_ts_us"),
+        F.floor(F.unix_micros("broker_ts") / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"),
+    )
+    per_bucket = ev.groupBy("_bucket").agg(F.max("_ts_us").alias("_bucket_max"))
+    before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(before_bucket).alias("_before"))
+    earlier_in_bucket = (
+        Window.partitionBy("_bucket")
+        .orderBy("broker_ts", "kafka_partition", "kafka_offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ev = ev.withColumn("_within", F.max("_ts_us").over(earlier_in_bucket)).join(prefix, "_bucket", "left")
+    watermark_us = F.greatest(F.col("_before"), F.col("_within")) - F.lit(delay_ms * 1000)
+    first_start = F.floor(F.col("_ts_us") / F.lit(slide_ms * 1000)) * F.lit(slide_ms)
+    starts = F.array(*[first_start - F.lit(k * slide_ms) for k in range(size_ms // slide_ms)])
+    windows = ev.select("item_id", "behavior", watermark_us.alias("_wm"), F.explode(starts).alias("window_start_ms"))
+    dropped = windows.filter((F.col("window_start_ms") + F.lit(size_ms)) * F.lit(1000) <= F.col("_wm"))
+    return dropped.groupBy("item_id", "window_start_ms").agg(
+        (F.first("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        F.count_if(F.col("behavior") == settings.BEHAVIOR_BUY).alias("dropped_buy"),
+        F.count_if(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("dropped_view"),
+        F.count(F.lit(1)).alias("dropped"),
+    )

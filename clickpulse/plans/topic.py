@@ -137,3 +137,9 @@ def approx_heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame
     """Items with at least 1% of all page views, from one bounded-memory pass."""
     views = _valid_events(spark, tables_dir, keep=()).filter(F.col("behavior") == settings.BEHAVIOR_VIEW)
     return sketches.heavy_hitters(views, "item_id", share=0.01, error=0.0025, estimate_col="est_views")
+
+
+def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item window, the purchases and views a 100 ms event-time watermark would drop."""
+    drops = lateness.watermark_drops(_counted(_valid_events(spark, tables_dir)), delay_ms=100)
+    return drops.select("item_id", "window_start_ms", "window_end_ms", "dropped_buy", "dropped_view", "dropped")

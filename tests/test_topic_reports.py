@@ -145,3 +145,22 @@ def test_redelivery_summary_counts_tombstones(spark, topic_data):
         (p, sum(c.values()), len(c), sum(c.values()) - len(c)) for p, c in per.items()
     )
     assert_same_rows(spark_rows(topic.redelivery_summary(spark, tables_dir)), expected, "redelivery_summary")
+
+
+def test_watermark_dropped_rows_matches_arrival_order_replay(spark, topic_data):
+    tables_dir, _, valid = topic_data
+    counted = sorted(
+        (e for e in valid if e["behavior"] in ("buy", "pv")),
+        key=lambda e: (e["broker_ts"], e["kafka_partition"], e["kafka_offset"]),
+    )
+    seen_max = None
+    dropped = defaultdict(lambda: [0, 0])
+    for e in counted:
+        if seen_max is not None:
+            watermark = seen_max - 100_000
+            for start in brute.window_starts(e["ts"]):
+                if (start + 60_000) * 1000 <= watermark:
+                    dropped[(e["item_id"], start)][0 if e["behavior"] == "buy" else 1] += 1
+        seen_max = e["ts"] if seen_max is None else max(seen_max, e["ts"])
+    expected = Counter({(i, s, s + 60_000, b, v, b + v): 1 for (i, s), (b, v) in dropped.items()})
+    assert_same_rows(spark_rows(topic.watermark_dropped_rows(spark, tables_dir)), expected, "watermark drops")
