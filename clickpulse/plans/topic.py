@@ -66,8 +66,7 @@ def strict_decode_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded events with producer redeliveries removed (first copy kept)."""
-    firsts = redelivery.first_deliveries(read_messages(spark, tables_dir))
-    return decoding.decode_events(firsts)
+    return redelivery.first_valid_deliveries(read_messages(spark, tables_dir))
 
 
 def redelivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<kafka_partition:int,message_key:binary,value:binary>" in plan
 
 
+def test_redelivery_shuffles_digests_not_payloads(spark, sf001):
+    plan = topic.dedup_redelivered_messages(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1
+    assert "_digest" in exchanges[0] and "value" not in exchanges[0]
+
+
 def test_decoding_parses_once(spark, sf001):
     plan = topic.decode_events(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("parseJson") == 1
