@@ -57,3 +57,10 @@ def bulk_index_action(index_name: str | Column, doc_id: str | Column) -> Column:
     index_col = F.lit(index_name) if isinstance(index_name, str) else index_name
     id_col = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.to_json(F.struct(F.struct(index_col.alias("_index"), id_col.alias("_id")).alias("index")))
+
+
+def bulk_delete_action(index_name: str | Column, doc_id: str | Column) -> Column:
+    """The bulk-API action line ``{"delete": {"_index": ..., "_id": ...}}``."""
+    index_col = F.lit(index_name) if isinstance(index_name, str) else index_name
+    id_col = F.col(doc_id) if isinstance(doc_id, str) else doc_id
+    return F.to_json(F.struct(F.struct(index_col.alias("_index"), id_col.alias("_id")).alias("delete")))

@@ -55,11 +55,16 @@ def feed_documents(
 
 
 def bulk_actions(documents: DataFrame) -> DataFrame:
-    """Bulk-API action and source lines for documents with ids."""
+    """Bulk-API action and source lines for documents with ids.
+
+    A null document becomes a ``delete`` action with no source line.
+    """
+    index_action = D.bulk_index_action(F.col("index_name"), F.col("doc_id"))
+    delete_action = D.bulk_delete_action(F.col("index_name"), F.col("doc_id"))
     return documents.select(
         "index_name",
         "doc_id",
-        D.bulk_index_action(F.col("index_name"), F.col("doc_id")).alias("action"),
+        F.when(F.col("document").isNull(), delete_action).otherwise(index_action).alias("action"),
         "document",
     )
 

@@ -81,6 +81,11 @@ def documents_to_delete(docs: DataFrame) -> DataFrame:
     return docs.join(kept, ["index_name", "doc_id"], "left_anti").select("index_name", "doc_id")
 
 
+def delete_superseded(docs: DataFrame, writer, batch_id: int = 0) -> None:
+    """Remove from the indices every window document that compaction drops."""
+    writer.delete(documents_to_delete(docs), batch_id)
+
+
 def item_count_table(docs: DataFrame, index_name: str) -> DataFrame:
     """The SQL table over a purchase or view index: itemId and cnt as INT, one row per document."""
     parsed = parse_sources(docs.filter(F.col("index_name") == index_name), int_type="int")

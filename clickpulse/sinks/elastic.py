@@ -15,6 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.operators.documents import bulk_actions
@@ -34,12 +35,13 @@ def http_transport(url: str, body: bytes, timeout: float = 30.0) -> tuple[int, b
         return response.status, response.read()
 
 
-def bulk_body(lines: Iterable[tuple[str, str]]) -> bytes:
-    """Newline-delimited action/source pairs, ending with a newline."""
+def bulk_body(lines: Iterable[tuple[str, str | None]]) -> bytes:
+    """Newline-delimited actions, each followed by its source (deletes have none)."""
     out = []
     for action, document in lines:
         out.append(action)
-        out.append(document)
+        if document is not None:
+            out.append(document)
     return ("\n".join(out) + "\n").encode("utf-8")
 
 
@@ -69,7 +71,7 @@ def send_partition(
     chunk: list[tuple[str, str]] = []
     sent = 0
     for row in rows:
-        chunk.append((row["action"], row["document"]))
+        chunk.append((row["action"], row["document"] if "document" in row else None))
         if len(chunk) >= max_actions:
             check_response(*transport(url, bulk_body(chunk)))
             sent += len(chunk)
@@ -93,7 +95,15 @@ class BulkIndexWriter:
         self.max_actions = max_actions
         self.transport = transport or http_transport
 
-    def write(self, documents: DataFrame, batch_id: int | None = None) -> None:
+    def _send(self, lines: DataFrame) -> None:
         host, max_actions, transport = self.host, self.max_actions, self.transport
-        lines = bulk_actions(documents).select("action", "document")
         lines.foreachPartition(lambda rows: send_partition(rows, host, max_actions, transport))
+
+    def write(self, documents: DataFrame, batch_id: int | None = None) -> None:
+        """Index documents; a null document deletes its id."""
+        lines = bulk_actions(documents).select("action", "document")
+        self._send(lines)
+
+    def delete(self, ids: DataFrame, batch_id: int | None = None) -> None:
+        """Delete documents by (``index_name``, ``doc_id``)."""
+        self.write(ids.select("index_name", "doc_id", F.lit(None).cast("string").alias("document")))

@@ -28,6 +28,10 @@ class FileIndexStore:
             documents.select("index_name", "doc_id", "document"), self.root, batch_id, ("index_name",)
         )
 
+    def delete(self, ids: DataFrame, batch_id: int) -> None:
+        """Delete documents by (``index_name``, ``doc_id``) as batch ``batch_id``."""
+        self.write(ids.select("index_name", "doc_id", F.lit(None).cast("string").alias("document")), batch_id)
+
     def read(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
         """Current documents: the latest write of each id."""
         stored = spark.read.parquet(self.root)

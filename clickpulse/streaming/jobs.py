@@ -238,3 +238,38 @@ def start_raw_landing(
         .outputMode("append")
     )
     return _trigger(w, available_now, trigger_interval).start()
+
+
+def start_resumed_stream(
+    messages: DataFrame,
+    starts: DataFrame,
+    writer,
+    checkpoint_dir: str,
+    size: str = settings.WINDOW_SIZE,
+    slide: str = settings.WINDOW_SLIDE,
+    lateness: str = ARRIVAL_LATENESS,
+    available_now: bool = False,
+    trigger_interval: str | None = "10 seconds",
+) -> StreamingQuery:
+    """Count only records at or after each partition's committed offset.
+
+    ``starts`` (one row per partition: ``kafka_partition``,
+    ``committed_offset``, e.g. from
+    :func:`clickpulse.operators.offsets.latest_commits`) is joined to the
+    stream as a static table, so no record before a committed position is
+    ever counted, whatever offsets the source itself starts from.  With
+    Kafka, also pass the positions as ``starting_offsets`` to
+    :func:`clickpulse.sources.topic.kafka_stream` so older records are not
+    even fetched, and register an :class:`OffsetCommitter` to record new
+    positions after each written batch.
+    """
+    from clickpulse.operators.offsets import unread_from
+
+    resumed = unread_from(messages, starts)
+    counts = arrival_counts(resumed, size, slide, lateness)
+    w = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(publish_feeds(writer))
+        .option("checkpointLocation", f"{checkpoint_dir}/counts")
+    )
+    return _trigger(w, available_now, trigger_interval).start()

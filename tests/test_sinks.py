@@ -96,3 +96,25 @@ def test_partitioned_counts_rerun_replaces_partitions(spark, sf0001):
     one_day = counts.filter(F.col("window_date") == counts.agg(F.min("window_date")).first()[0])
     write_partitioned_counts(one_day, out)
     assert spark.read.parquet(out).count() == counts.count()
+
+
+def test_compaction_deletes_superseded_documents(spark, sf001):
+    from clickpulse.operators import index_docs
+    from clickpulse.plans import index
+    from clickpulse.sources.tables import read_index_documents
+
+    docs = read_index_documents(spark, sf001)
+    store = FileIndexStore(tempfile.mkdtemp(prefix="idx-compact-"))
+    store.write(docs.select("index_name", "doc_id", F.col("source").alias("document")), 0)
+    index_docs.delete_superseded(docs, store, 1)
+    left = {(r.index_name, r.doc_id) for r in store.read(spark).collect()}
+    kept = {(r.index_name, r.doc_id) for r in index.compact_index_documents(spark, sf001).collect()}
+    assert left == kept
+
+
+def test_bulk_delete_lines_have_no_source():
+    rows = [{"action": '{"delete":{"_index":"idx_bay","_id":"1"}}', "document": None},
+            {"action": '{"index":{"_index":"idx_bay","_id":"2"}}', "document": "{}"}]
+    assert elastic.bulk_body([(r["action"], r["document"]) for r in rows]).decode().splitlines() == [
+        '{"delete":{"_index":"idx_bay","_id":"1"}}', '{"index":{"_index":"idx_bay","_id":"2"}}', "{}"
+    ]

@@ -136,3 +136,36 @@ def test_draft_purchase_only_stream_matches_batch_rule(spark, sf001):
     expected = Counter(json.dumps({str(r["item_id"]): r["cnt"]}, sort_keys=True)
                        for r in routing.purchase_only(counts).collect())
     assert got == expected
+
+
+def test_resumed_stream_counts_only_uncommitted_records(spark):
+    from clickpulse.operators.offsets import latest_commits
+    from clickpulse.schemas import OFFSETS_SCHEMA
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="stream-resume-")
+    src, ckpt = f"{base}/src", f"{base}/ckpt"
+    os.makedirs(src)
+    write_messages(src, "p.parquet", [(10, "pv", 5, 6), (10, "buy", 7, 8), (11, "pv", 9, 10)], 100)
+    when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    commits = spark.createDataFrame(
+        [("item-window-counter", "user_behavior", 0, 101, when, None),
+         ("item-window-counter", "user_behavior", 0, 101, when, None),
+         ("other", "user_behavior", 0, 103, when, None)],
+        OFFSETS_SCHEMA,
+    )
+    store = FileIndexStore(f"{base}/idx")
+    jobs.start_resumed_stream(replay_stream(spark, src), latest_commits(commits, "item-window-counter"),
+                              store, ckpt, available_now=True).awaitTermination()
+    got = {(r.item_id, r.buy_cnt, r.view_cnt) for r in store.window_counts(spark, "idx_full").collect()}
+    assert got == {(10, 1, 0), (11, 0, 1)}
+
+
+def test_commit_rows_from_kafka_progress():
+    from clickpulse.streaming.commits import commit_rows
+    import datetime as dt
+
+    when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = commit_rows('{"user_behavior": {"1": 50, "0": 17}}', "g", when)
+    assert rows == [("g", "user_behavior", 0, 17, when, None), ("g", "user_behavior", 1, 50, when, None)]
+    assert commit_rows({"logOffset": 3}, "g", when) == []
