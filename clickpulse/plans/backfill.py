@@ -28,7 +28,10 @@ def counted_events(spark: SparkSession, tables_dir: str, allowed=settings.COUNTE
     return filtering.complete_counted_events(read_behavior_log(spark, tables_dir), allowed)
 
 
-def _item_counts(spark, tables_dir, size=settings.WINDOW_SIZE, slide=settings.WINDOW_SLIDE) -> DataFrame:
+def log_item_counts(
+    spark: SparkSession, tables_dir: str, size: str = settings.WINDOW_SIZE, slide: str = settings.WINDOW_SLIDE
+) -> DataFrame:
+    """Item window counts of the complete, counted backfill events."""
     return counting.item_window_counts(counted_events(spark, tables_dir), "ts", size, slide)
 
 
@@ -40,17 +43,17 @@ def filter_behaviors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases and views per item in 60 s windows every 30 s, by event time."""
-    return _item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
+    return log_item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
 
 
 def purchased_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The purchase feed: item windows with purchases, carrying the purchase count."""
-    return routing.purchased(_item_counts(spark, tables_dir))
+    return routing.purchased(log_item_counts(spark, tables_dir))
 
 
 def viewed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The view feed: item windows with page views, carrying the view count."""
-    return routing.viewed(_item_counts(spark, tables_dir))
+    return routing.viewed(log_item_counts(spark, tables_dir))
 
 
 def short_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,18 +69,19 @@ def short_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("item_id", "buy_cnt", "view_cnt")
 
 
-def _draft_counts(spark, tables_dir) -> DataFrame:
-    return _item_counts(spark, tables_dir, settings.DRAFT_WINDOW_SIZE, settings.DRAFT_WINDOW_SLIDE)
+def log_draft_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item counts in the drafted 20 s windows every 10 s."""
+    return log_item_counts(spark, tables_dir, settings.DRAFT_WINDOW_SIZE, settings.DRAFT_WINDOW_SLIDE)
 
 
 def purchase_only_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drafted exclusive route: 20 s windows with purchases and no views."""
-    return routing.purchase_only(_draft_counts(spark, tables_dir))
+    return routing.purchase_only(log_draft_counts(spark, tables_dir))
 
 
 def view_only_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drafted exclusive route: 20 s windows with views and no purchases."""
-    return routing.view_only(_draft_counts(spark, tables_dir))
+    return routing.view_only(log_draft_counts(spark, tables_dir))
 
 
 def keyed_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +124,7 @@ def distinct_event_window_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store-wide purchases and views per window, with the number of active items."""
-    return counting.window_totals(_item_counts(spark, tables_dir)).select(
+    return counting.window_totals(log_item_counts(spark, tables_dir)).select(
         "window_start_ms", "window_end_ms", "buy_cnt", "view_cnt", "items"
     )
 
@@ -134,31 +138,31 @@ def item_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_purchased_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most bought items of each window."""
-    return ranking.top_per_window(_item_counts(spark, tables_dir), "buy_cnt", 10)
+    return ranking.top_per_window(log_item_counts(spark, tables_dir), "buy_cnt", 10)
 
 
 def top_viewed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most viewed items of each window."""
-    return ranking.top_per_window(_item_counts(spark, tables_dir), "view_cnt", 10)
+    return ranking.top_per_window(log_item_counts(spark, tables_dir), "view_cnt", 10)
 
 
 def count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the purchase (idx_bay) and view (idx_show) feeds."""
     docs = documents.feed_documents(
-        _item_counts(spark, tables_dir), indices=(settings.INDEX_BUY, settings.INDEX_VIEW)
+        log_item_counts(spark, tables_dir), indices=(settings.INDEX_BUY, settings.INDEX_VIEW)
     )
     return docs.select("index_name", "item_id", "window_start_ms", "document")
 
 
 def full_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the full feed (idx_full), one per item window."""
-    docs = documents.feed_documents(_item_counts(spark, tables_dir), indices=(settings.INDEX_FULL,))
+    docs = documents.feed_documents(log_item_counts(spark, tables_dir), indices=(settings.INDEX_FULL,))
     return docs.select("item_id", "window_start_ms", "document")
 
 
 def bulk_index_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-request action and source lines for all three feeds, with stable ids."""
-    return documents.bulk_actions(documents.feed_documents(_item_counts(spark, tables_dir)))
+    return documents.bulk_actions(documents.feed_documents(log_item_counts(spark, tables_dir)))
 
 
 def behavior_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +194,7 @@ def user_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_view_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: items viewed and the 50th, 90th and 99th percentile of their views."""
-    return window_view_quantiles(_item_counts(spark, tables_dir))
+    return window_view_quantiles(log_item_counts(spark, tables_dir))
 
 
 def window_counts_with_date(counts: DataFrame) -> DataFrame:
@@ -204,7 +208,7 @@ def window_counts_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaves no duplicates and keeps other dates.
     """
     out = new_run_dir(spark, "window_counts_to_files") + "/counts"
-    counts = window_counts_with_date(_item_counts(spark, tables_dir))
+    counts = window_counts_with_date(log_item_counts(spark, tables_dir))
     write_partitioned_counts(counts, out)
     return spark.read.parquet(out).select(*COUNT_COLUMNS, "window_date")
 
@@ -215,7 +219,7 @@ def item_activity_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counts are written to the full, purchase and view indices under stable
     ids (a rerun overwrites); the returned rows are the full index's content.
     """
-    counts = _item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
+    counts = log_item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
     store = FileIndexStore(new_run_dir(spark, "item_activity_backfill") + "/indices")
     store.write(documents.feed_documents(counts).select("index_name", "doc_id", "document"), batch_id=0)
     return store.window_counts(spark, settings.INDEX_FULL)

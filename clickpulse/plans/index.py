@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.operators import index_docs
-from clickpulse.plans.backfill import COUNT_COLUMNS, _item_counts
+from clickpulse.plans.backfill import COUNT_COLUMNS, log_item_counts
 from clickpulse.session import new_run_dir
 from clickpulse.sources.tables import read_index_documents
 
@@ -27,7 +27,7 @@ def reconcile_index_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compacted full-index documents against counts recomputed from the backfill files."""
     compacted = index_docs.compact_documents(read_index_documents(spark, tables_dir))
     full = index_docs.parse_sources(compacted.filter(F.col("index_name") == settings.INDEX_FULL))
-    return index_docs.reconcile(full, _item_counts(spark, tables_dir).select(*COUNT_COLUMNS))
+    return index_docs.reconcile(full, log_item_counts(spark, tables_dir).select(*COUNT_COLUMNS))
 
 
 def sql_item_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def index_upsert_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the same source.
     """
     merged = index_docs.upsert_full_index(
-        read_index_documents(spark, tables_dir), _item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
+        read_index_documents(spark, tables_dir), log_item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
     )
     path = new_run_dir(spark, "index_upsert_full") + "/" + settings.INDEX_FULL
     merged.select("doc_id", "source", "is_new").write.mode("overwrite").parquet(path)

@@ -30,7 +30,7 @@ def test_approx_distinct_users_within_error(spark, sf001):
 
 
 def test_approx_view_quantiles_within_rank_error(spark, sf001):
-    counts = backfill._item_counts(spark, sf001)
+    counts = backfill.log_item_counts(spark, sf001)
     per_window = {}
     for r in counts.filter("view_cnt > 0").select("window_start_ms", "view_cnt").collect():
         per_window.setdefault(r.window_start_ms, []).append(r.view_cnt)

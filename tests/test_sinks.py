@@ -88,7 +88,7 @@ def test_index_store_overwrites_by_id_and_replays(spark):
 
 def test_partitioned_counts_rerun_replaces_partitions(spark, sf0001):
     out = tempfile.mkdtemp(prefix="counts-") + "/c"
-    counts = backfill.window_counts_with_date(backfill._item_counts(spark, sf0001))
+    counts = backfill.window_counts_with_date(backfill.log_item_counts(spark, sf0001))
     write_partitioned_counts(counts, out)
     write_partitioned_counts(counts, out)
     stored = spark.read.parquet(out)
