@@ -123,3 +123,26 @@ def test_strict_decode_stop_report(spark, sf001):
     msgs = brute.decoded(brute.read_messages(sf001))
     first = min((m["kafka_partition"], m["kafka_offset"], e) for m, e, _ in msgs if e is not None)
     assert (report[0]["kafka_partition"], report[0]["kafka_offset"], report[0]["error"]) == first
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_encoded_events_decode_back_to_the_rows(spark, request, dataset):
+    from clickpulse.plans import backfill
+    from clickpulse.operators import filtering
+    from clickpulse.sources.tables import read_behavior_log
+
+    tables_dir = request.getfixturevalue(dataset)
+    encoded = backfill.encode_wire_events(spark, tables_dir)
+    as_messages = encoded.select(
+        F.lit("user_behavior").alias("topic"),
+        F.lit(0).alias("kafka_partition"),
+        F.lit(0).cast("long").alias("kafka_offset"),
+        F.current_timestamp().alias("broker_ts"),
+        F.col("message_key").cast("binary").alias("message_key"),
+        F.col("value").cast("binary").alias("value"),
+    )
+    decoded = decoding.decode_events(as_messages, keep=())
+    original = filtering.drop_incomplete(read_behavior_log(spark, tables_dir))
+    assert_same_rows(spark_rows(decoded), spark_rows(original), "round trip")
+    keys = encoded.select((F.col("message_key") == F.get_json_object("value", "$.item_id")).alias("k"))
+    assert keys.filter(~F.col("k")).count() == 0
