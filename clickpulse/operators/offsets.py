@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.operators.sizing import broadcast_if_small
+
 # Largest number of consumer groups the lag report expands over; group names
 # are configuration, not data, but the bound keeps the expansion honest.
 MAX_GROUPS = 10_000
@@ -27,12 +29,13 @@ def latest_commits(offsets: DataFrame, group: str | None = None) -> DataFrame:
 def unread_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's start offset (all records where no start is known).
 
-    ``starts`` has one row per partition, so Spark's adaptive planning
-    broadcasts it after measuring it and the records are filtered without a
-    shuffle.
+    ``starts`` has one row per partition; after a size check it is
+    broadcast, so the records are filtered where they are read, without a
+    shuffle (a topic has few partitions, so a shuffle on the partition
+    number would put each one in a single task).
     """
-    joined = messages.join(starts.select("kafka_partition", F.col("committed_offset").alias("_start")),
-                           "kafka_partition", "left")
+    small = starts.select("kafka_partition", F.col("committed_offset").alias("_start"))
+    joined = messages.join(broadcast_if_small(small), "kafka_partition", "left")
     return joined.filter(F.col("_start").isNull() | (F.col("kafka_offset") >= F.col("_start"))).drop("_start")
 
 
@@ -44,7 +47,7 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
     unread = (
         messages.select("kafka_partition", "kafka_offset")
-        .join(commits, "kafka_partition")
+        .join(broadcast_if_small(commits), "kafka_partition")
         .filter(F.col("kafka_offset") >= F.col("committed_offset"))
         .groupBy("consumer_group", "kafka_partition")
         .agg(F.count(F.lit(1)).alias("_unread"))

@@ -1,0 +1,20 @@
+"""Broadcasting a join side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a small side may have to be broadcast (each row is a few dozen bytes).
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``side`` has at most ``max_rows`` rows.
+
+    The count runs over ``side`` alone (typically an aggregate of a small
+    table).  A larger side is joined normally; adaptive execution then
+    splits skewed partitions of the other side (``skewJoin``).
+    """
+    rows = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if rows <= max_rows else side

@@ -47,9 +47,11 @@ def write_messages(folder, name, events, first_offset):
     pq.write_table(table, os.path.join(folder, name))
 
 
-def test_item_activity_stream_equals_batch_arrival_counts(spark, sf001):
-    streamed = streams.item_activity_stream(spark, sf001)
-    batch = topic.arrival_window_counts(spark, sf001)
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_item_activity_stream_equals_batch_arrival_counts(spark, request, dataset):
+    tables_dir = request.getfixturevalue(dataset)
+    streamed = streams.item_activity_stream(spark, tables_dir)
+    batch = topic.arrival_window_counts(spark, tables_dir)
     assert_same_rows(spark_rows(streamed), spark_rows(batch), "stream vs batch")
 
 
