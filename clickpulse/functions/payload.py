@@ -67,12 +67,14 @@ def string_field(parsed: Column, name: str) -> Column:
 def event_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as a UTC instant, else null.
 
-    The explicit ``Z`` zone makes the result independent of the session time
-    zone; impossible dates and times (30 February, hour 24) give null.
+    The pattern check admits only the exact layout; the cast then reads it
+    with Spark's own timestamp parser, and the explicit ``Z`` zone makes the
+    result independent of the session time zone.  Impossible dates and times
+    (30 February, hour 24, second 60) give null.
     """
     return F.when(
         F.regexp_like(text, F.lit(_EVENT_TIME_TEXT)),
-        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
+        F.concat(text, F.lit("Z")).try_cast("timestamp"),
     )
 
 
