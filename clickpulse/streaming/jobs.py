@@ -76,17 +76,14 @@ class FanoutJob:
 def publish_feeds(writer, indices=settings.COUNT_INDICES):
     """A ``foreachBatch`` function writing the three feeds of one micro-batch.
 
-    The micro-batch is persisted once so that the documents are built from a
-    single evaluation of the aggregate, then released.
+    All documents of a count row are generated in one pass over the
+    micro-batch (``explode``), so the aggregate is evaluated once without
+    caching it.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            docs = feed_documents(batch, indices=indices).select("index_name", "doc_id", "document")
-            writer.write(docs, batch_id)
-        finally:
-            batch.unpersist()
+        docs = feed_documents(batch, indices=indices).select("index_name", "doc_id", "document")
+        writer.write(docs, batch_id)
 
     return publish
 
