@@ -1,8 +1,8 @@
-"""Routing window counts to the purchase, view and drafted exclusive feeds.
+"""Routing window counts to the purchase, view and exclusive feeds.
 
 The live routes overlap: a window with both purchases and views reaches the
-purchase feed, the view feed and the full feed.  The drafted routes are
-exclusive and carry no window bounds.
+purchase feed, the view feed and the full feed.  The exclusive routes
+(purchases only, views only) carry no window bounds.
 """
 
 from __future__ import annotations

@@ -57,35 +57,35 @@ def viewed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def short_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts in the drafted 20 s windows every 10 s, without window bounds."""
+    """Counts in the short 20 s windows every 10 s, without window bounds."""
     counts = counting.window_counts(
         counted_events(spark, tables_dir),
         ("item_id",),
         "ts",
-        settings.DRAFT_WINDOW_SIZE,
-        settings.DRAFT_WINDOW_SLIDE,
+        settings.SHORT_WINDOW_SIZE,
+        settings.SHORT_WINDOW_SLIDE,
         bounds=False,
     )
     return counts.select("item_id", "buy_cnt", "view_cnt")
 
 
-def log_draft_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item counts in the drafted 20 s windows every 10 s."""
-    return log_item_counts(spark, tables_dir, settings.DRAFT_WINDOW_SIZE, settings.DRAFT_WINDOW_SLIDE)
+def log_short_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item counts in the short 20 s windows every 10 s."""
+    return log_item_counts(spark, tables_dir, settings.SHORT_WINDOW_SIZE, settings.SHORT_WINDOW_SLIDE)
 
 
 def purchase_only_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drafted exclusive route: 20 s windows with purchases and no views."""
-    return routing.purchase_only(log_draft_counts(spark, tables_dir))
+    """Exclusive route of the short windows: purchases and no views, as (item_id, cnt)."""
+    return routing.purchase_only(log_short_window_counts(spark, tables_dir))
 
 
 def view_only_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drafted exclusive route: 20 s windows with views and no purchases."""
-    return routing.view_only(log_draft_counts(spark, tables_dir))
+    """Exclusive route of the short windows: views and no purchases, as (item_id, cnt)."""
+    return routing.view_only(log_short_window_counts(spark, tables_dir))
 
 
 def keyed_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drafted documents ``{"<item>": purchases}`` for items bought but not viewed."""
+    """Keyed documents ``{"<item>": purchases}`` for short windows bought in but not viewed."""
     return documents.keyed_documents(purchase_only_items(spark, tables_dir))
 
 

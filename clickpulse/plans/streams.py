@@ -67,14 +67,14 @@ def wall_clock_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.window_counts(spark, settings.INDEX_FULL)
 
 
-def draft_purchase_only_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The drafted job: purchase-only 20 s arrival windows as keyed documents."""
-    run = new_run_dir(spark, "draft_purchase_only_stream")
+def purchase_only_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short-window feed: purchase-only 20 s arrival windows as keyed documents."""
+    run = new_run_dir(spark, "purchase_only_stream")
     store = FileIndexStore(f"{run}/indices")
-    jobs.start_draft_stream(
+    jobs.start_purchase_only_stream(
         topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
-    return store.read(spark, settings.INDEX_DRAFT).select("document")
+    return store.read(spark, settings.INDEX_PURCHASE_ONLY).select("document")
 
 
 def raw_message_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

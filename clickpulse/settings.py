@@ -1,7 +1,6 @@
 """Defaults of the counting job.
 
-These are the values the original streaming job was configured with; every
-operator takes them as parameters, so a caller can change any of them.
+Every operator takes these as parameters, so a caller can change any of them.
 """
 
 # Timestamp text layout of the wire events (read as UTC).
@@ -23,22 +22,22 @@ ALL_BEHAVIORS = ("pv", "cart", "fav", "buy")
 WINDOW_SIZE = "60 seconds"
 WINDOW_SLIDE = "30 seconds"
 
-# Sliding window of the drafted variant: 20 s long, every 10 s.
-DRAFT_WINDOW_SIZE = "20 seconds"
-DRAFT_WINDOW_SLIDE = "10 seconds"
+# Sliding window of the short-window variant: 20 s long, every 10 s.
+SHORT_WINDOW_SIZE = "20 seconds"
+SHORT_WINDOW_SLIDE = "10 seconds"
 
 # Bounded out-of-orderness of the event-time watermark.
 WATERMARK_DELAY = "100 milliseconds"
 
-# Search service and the index names of the three feeds (plus the drafted one).
+# Search service, the index names of the three feeds, and the purchase-only index.
 ELASTIC_HOST = "http://127.0.0.1:9200"
 INDEX_FULL = "idx_full"
 INDEX_BUY = "idx_bay"
 INDEX_VIEW = "idx_show"
-INDEX_DRAFT = "output_test"
+INDEX_PURCHASE_ONLY = "output_test"
 COUNT_INDICES = (INDEX_FULL, INDEX_BUY, INDEX_VIEW)
 
-# Bulk writes: the original job flushed after every action or 1000 ms.
+# Bulk writes: at most this many actions per request; flush interval of a live writer.
 BULK_MAX_ACTIONS = 1000
 BULK_FLUSH_INTERVAL_MS = 1000
 

@@ -158,7 +158,7 @@ def start_wall_clock_stream(
     available_now: bool = False,
     trigger_interval: str | None = "10 seconds",
 ) -> StreamingQuery:
-    """The original timing: windows of the reading machine's clock.
+    """Processing-time mode: windows of the reading machine's clock.
 
     Each record is stamped with the micro-batch's processing time, so all
     records of one micro-batch share a timestamp; results depend on when
@@ -175,8 +175,8 @@ def start_wall_clock_stream(
     return _trigger(w, available_now, trigger_interval).start()
 
 
-def publish_purchase_only(writer, index_name: str = settings.INDEX_DRAFT):
-    """``foreachBatch`` for the drafted feed: ``{"<item>": buys}`` for windows bought but not viewed.
+def publish_purchase_only(writer, index_name: str = settings.INDEX_PURCHASE_ONLY):
+    """``foreachBatch`` for the purchase-only feed: ``{"<item>": buys}`` for windows bought but not viewed.
 
     A window that gains a view after it was published is deleted from the
     index (a null document), so the index ends with exactly the windows
@@ -195,7 +195,7 @@ def publish_purchase_only(writer, index_name: str = settings.INDEX_DRAFT):
     return publish
 
 
-def start_draft_stream(
+def start_purchase_only_stream(
     messages: DataFrame,
     writer,
     checkpoint_dir: str,
@@ -203,8 +203,8 @@ def start_draft_stream(
     available_now: bool = False,
     trigger_interval: str | None = "5 seconds",
 ) -> StreamingQuery:
-    """The drafted job: 20 s windows every 10 s of arrival time, purchase-only items indexed."""
-    counts = arrival_counts(messages, settings.DRAFT_WINDOW_SIZE, settings.DRAFT_WINDOW_SLIDE, lateness)
+    """The short-window job: 20 s windows every 10 s of arrival time, purchase-only items indexed."""
+    counts = arrival_counts(messages, settings.SHORT_WINDOW_SIZE, settings.SHORT_WINDOW_SLIDE, lateness)
     w = (
         counts.writeStream.outputMode("update")
         .foreachBatch(publish_purchase_only(writer))

@@ -116,22 +116,22 @@ def test_event_time_stream_drops_late_rows_from_closed_windows(spark):
     assert got == {(10, -30, 0, 1), (10, 0, 0, 1), (10, 30, 1, 1), (10, 60, 1, 0)}
 
 
-def test_draft_stream_deletes_windows_that_gain_views(spark):
-    base = tempfile.mkdtemp(prefix="stream-draft-")
+def test_purchase_only_stream_deletes_windows_that_gain_views(spark):
+    base = tempfile.mkdtemp(prefix="stream-purchase-only-")
     src, ckpt = f"{base}/src", f"{base}/ckpt"
     os.makedirs(src)
     store = FileIndexStore(f"{base}/idx")
     write_messages(src, "a.parquet", [(7, "buy", 1, 1), (8, "buy", 1, 1)], 0)
-    jobs.start_draft_stream(replay_stream(spark, src), store, ckpt, available_now=True).awaitTermination()
+    jobs.start_purchase_only_stream(replay_stream(spark, src), store, ckpt, available_now=True).awaitTermination()
     write_messages(src, "b.parquet", [(8, "pv", 5, 5)], 2)
-    jobs.start_draft_stream(replay_stream(spark, src), store, ckpt, available_now=True).awaitTermination()
+    jobs.start_purchase_only_stream(replay_stream(spark, src), store, ckpt, available_now=True).awaitTermination()
     docs = sorted(json.dumps(json.loads(r["document"])) for r in store.read(spark, "output_test").collect())
     assert docs == ['{"7": 1}', '{"7": 1}']
 
 
-def test_draft_purchase_only_stream_matches_batch_rule(spark, sf001):
+def test_purchase_only_stream_matches_batch_rule(spark, sf001):
     got = Counter(json.dumps(json.loads(r["document"]), sort_keys=True)
-                  for r in streams.draft_purchase_only_stream(spark, sf001).collect())
+                  for r in streams.purchase_only_stream(spark, sf001).collect())
     from clickpulse.operators import counting, routing
     events = jobs.counted_events(spark.read.parquet(f"{sf001}/behavior_messages.parquet"))
     counts = counting.item_window_counts(events, "broker_ts", "20 seconds", "10 seconds")
