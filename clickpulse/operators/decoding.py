@@ -111,3 +111,19 @@ def error_summary(messages: DataFrame) -> DataFrame:
     """Rejected records per partition and reason."""
     rejected = rejected_messages(messages, keep=("kafka_partition",))
     return rejected.groupBy("kafka_partition", "error").agg(F.count(F.lit(1)).alias("n"))
+
+
+def error_rate_by_hour(messages: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: records, undecodable records and their share."""
+    decoded = with_decoded(messages)
+    hour = F.window("broker_ts", "1 hour")
+    rates = decoded.groupBy(hour.alias("h")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("error").isNotNull()).alias("invalid"),
+    )
+    return rates.select(
+        F.col("h.start").alias("hour_start"),
+        "records",
+        "invalid",
+        (F.col("invalid") / F.col("records")).alias("invalid_share"),
+    )

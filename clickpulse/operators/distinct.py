@@ -55,3 +55,19 @@ def approx_window_users(
         "item_id", window_start_ms().alias("window_start_ms"), window_end_ms().alias("window_end_ms"),
         "buyers", "viewers",
     )
+
+
+def behavior_funnel(events: DataFrame, behaviors=settings.ALL_BEHAVIORS) -> DataFrame:
+    """Per item, the distinct users at each behaviour step, and buyers per viewer.
+
+    Users are deduplicated per (item, behaviour) first -- a shuffle on all
+    three columns, pre-aggregated in each task -- so a hot item's users are
+    spread over many tasks before the per-item count.
+    """
+    steps = events.filter(F.col("behavior").isin(*behaviors)).select("item_id", "behavior", "user_id").dropDuplicates()
+    names = {"pv": "viewers", "cart": "carters", "fav": "favers", "buy": "buyers"}
+    funnel = steps.groupBy("item_id").agg(
+        *[F.count_if(F.col("behavior") == b).alias(names.get(b, f"{b}_users")) for b in behaviors]
+    )
+    rate = F.when(F.col("viewers") > 0, F.col("buyers").cast("double") / F.col("viewers"))
+    return funnel.withColumn("buyers_per_viewer", rate)

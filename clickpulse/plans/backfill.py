@@ -223,3 +223,11 @@ def item_activity_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = FileIndexStore(new_run_dir(spark, "item_activity_backfill") + "/indices")
     store.write(documents.feed_documents(counts).select("index_name", "doc_id", "document"), batch_id=0)
     return store.window_counts(spark, settings.INDEX_FULL)
+
+
+def item_behavior_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item over the backfill: distinct viewers, carters, favers and buyers, and buyers per viewer."""
+    events = filtering.drop_incomplete(read_behavior_log(spark, tables_dir))
+    return distinct.behavior_funnel(events).select(
+        "item_id", "viewers", "carters", "favers", "buyers", "buyers_per_viewer"
+    )

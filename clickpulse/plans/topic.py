@@ -142,3 +142,8 @@ def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item window, the purchases and views a 100 ms event-time watermark would drop."""
     drops = lateness.watermark_drops(_counted(_valid_events(spark, tables_dir)), delay_ms=100)
     return drops.select("item_id", "window_start_ms", "window_end_ms", "dropped_buy", "dropped_view", "dropped")
+
+
+def message_error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality trend: per arrival hour, records, undecodable records and their share."""
+    return decoding.error_rate_by_hour(read_messages(spark, tables_dir))

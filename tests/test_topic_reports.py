@@ -164,3 +164,14 @@ def test_watermark_dropped_rows_matches_arrival_order_replay(spark, topic_data):
         seen_max = e["ts"] if seen_max is None else max(seen_max, e["ts"])
     expected = Counter({(i, s, s + 60_000, b, v, b + v): 1 for (i, s), (b, v) in dropped.items()})
     assert_same_rows(spark_rows(topic.watermark_dropped_rows(spark, tables_dir)), expected, "watermark drops")
+
+
+def test_message_error_rate_by_hour(spark, topic_data):
+    tables_dir, msgs, _ = topic_data
+    per_hour = defaultdict(lambda: [0, 0])
+    for m in msgs:
+        hour = m["broker_us"] // 3_600_000_000 * 3_600_000_000
+        per_hour[hour][0] += 1
+        per_hour[hour][1] += brute.decode(m["value"])[0] is not None
+    expected = Counter({(h, n, bad, round(bad / n, 9)): 1 for h, (n, bad) in per_hour.items()})
+    assert_same_rows(spark_rows(topic.message_error_rate_by_hour(spark, tables_dir)), expected, "error rate")
