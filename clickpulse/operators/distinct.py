@@ -37,13 +37,14 @@ def approx_window_users(
     events: DataFrame,
     size: str = settings.WINDOW_SIZE,
     slide: str = settings.WINDOW_SLIDE,
-    rsd: float = 0.03,
+    rsd: float = 0.04,
 ) -> DataFrame:
     """HyperLogLog++ estimates of distinct buyers and viewers per item window.
 
-    Each group keeps a fixed-size sketch (about 2**11 registers at the default
-    3% relative standard deviation) however many users a hot item has, and
-    sketches merge across tasks.  A behaviour with no users estimates 0.
+    Each group keeps a fixed-size sketch (2**10 registers, under 1 KB, at the
+    default 4% relative standard deviation; 5% would still meet a 5% bound
+    but leaves no margin) however many users a hot item has, and sketches
+    merge across tasks.  A behaviour with no users estimates 0.
     """
     buyer = F.when(F.col("behavior") == settings.BEHAVIOR_BUY, F.col("user_id"))
     viewer = F.when(F.col("behavior") == settings.BEHAVIOR_VIEW, F.col("user_id"))

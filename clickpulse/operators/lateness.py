@@ -52,7 +52,7 @@ def arrival_delay_seconds(ts: Column, arrival: Column) -> Column:
     return (F.unix_micros(arrival) - F.unix_micros(ts)).cast("double") / F.lit(1_000_000.0)
 
 
-def arrival_delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def arrival_delay_quantiles(events: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per partition: valid records and approximate p50/p95/p99 of arrival delay."""
     delays = events.select("kafka_partition", arrival_delay_seconds(F.col("ts"), F.col("broker_ts")).alias("d"))
     agg = delays.groupBy("kafka_partition").agg(

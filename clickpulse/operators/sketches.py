@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def window_view_quantiles(counts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def window_view_quantiles(counts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per window: number of viewed items and approximate p50/p90/p99 of their view counts.
 
     ``percentile_approx`` keeps a Greenwald-Khanna sketch per window (rank
-    error about n/accuracy) and merges partial sketches across tasks.
+    error about n/accuracy, 0.1% by default, well inside a 1% budget) and
+    merges partial sketches across tasks.
     """
     viewed = counts.filter(F.col("view_cnt") > 0)
     agg = viewed.groupBy("window_start_ms", "window_end_ms").agg(

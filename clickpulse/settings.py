@@ -37,9 +37,8 @@ INDEX_VIEW = "idx_show"
 INDEX_PURCHASE_ONLY = "output_test"
 COUNT_INDICES = (INDEX_FULL, INDEX_BUY, INDEX_VIEW)
 
-# Bulk writes: at most this many actions per request; flush interval of a live writer.
+# Bulk writes: at most this many documents per request.
 BULK_MAX_ACTIONS = 1000
-BULK_FLUSH_INTERVAL_MS = 1000
 
 # Names of the SQL tables declared over the purchase and view indices.
 SQL_TABLE_PURCHASES = "t_ItemBay"
