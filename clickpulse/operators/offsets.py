@@ -26,6 +26,23 @@ def latest_commits(offsets: DataFrame, group: str | None = None) -> DataFrame:
     return latest.select("consumer_group", "kafka_partition", F.col("c.committed_offset").alias("committed_offset"))
 
 
+def committed_positions(
+    offsets: DataFrame, group: str, partitions: list[int] | None = None, max_partitions: int = 100_000
+) -> dict[int, int]:
+    """A group's latest committed offset per partition, as Kafka ``startingOffsets``.
+
+    One value per topic partition reaches the driver (a topic has at most
+    thousands).  ``partitions`` lists partitions to include even without a
+    commit; they start from the earliest offset (-2).
+    """
+    rows = latest_commits(offsets, group).limit(max_partitions + 1).collect()
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} partitions committed for {group!r}")
+    positions = {int(p): -2 for p in (partitions or [])}
+    positions.update({r["kafka_partition"]: r["committed_offset"] for r in rows})
+    return positions
+
+
 def unread_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's start offset (all records where no start is known).
 

@@ -85,3 +85,15 @@ def raw_message_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
         topic_replay(spark, tables_dir), landing, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return spark.read.parquet(landing).select(*RAW_COLUMNS)
+
+
+def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user sessions (30-minute gap) of the topic by event time, as the stream closes them."""
+    run = new_run_dir(spark, "user_session_stream")
+    path = f"{run}/sessions"
+    jobs.start_user_session_stream(
+        topic_replay(spark, tables_dir), path, f"{run}/checkpoint", available_now=True
+    ).awaitTermination()
+    return spark.read.schema(
+        "user_id int, session_start timestamp, session_end timestamp, events bigint, buy_cnt bigint, view_cnt bigint"
+    ).parquet(path)

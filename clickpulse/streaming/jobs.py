@@ -270,3 +270,44 @@ def start_resumed_stream(
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
     )
     return _trigger(w, available_now, trigger_interval).start()
+
+
+def start_user_session_stream(
+    messages: DataFrame,
+    sessions_path: str,
+    checkpoint_dir: str,
+    gap: str = "30 minutes",
+    lateness: str = "10 minutes",
+    available_now: bool = False,
+    trigger_interval: str | None = "1 minute",
+) -> StreamingQuery:
+    """Per-user activity sessions by event time, appended once each session closes.
+
+    Every valid record counts (any behaviour).  Spark's ``session_window``
+    merges a user's sessions in the state store as records arrive, also
+    when a late record bridges two sessions; a session is written once the
+    watermark (latest event time minus ``lateness``) passes its end.  The
+    Parquet sink records each micro-batch in its own log, so a restart
+    writes no session twice.
+    """
+    events = decoding.decode_events(messages, keep=()).withWatermark("ts", lateness)
+    sessions = events.groupBy("user_id", F.session_window("ts", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("behavior") == settings.BEHAVIOR_BUY).alias("buy_cnt"),
+        F.count_if(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("view_cnt"),
+    )
+    out = sessions.select(
+        "user_id",
+        F.col("s.start").alias("session_start"),
+        F.col("s.end").alias("session_end"),
+        "events",
+        "buy_cnt",
+        "view_cnt",
+    )
+    w = (
+        out.writeStream.format("parquet")
+        .option("path", sessions_path)
+        .option("checkpointLocation", f"{checkpoint_dir}/sessions")
+        .outputMode("append")
+    )
+    return _trigger(w, available_now, trigger_interval).start()

@@ -175,3 +175,22 @@ def test_message_error_rate_by_hour(spark, topic_data):
         per_hour[hour][1] += brute.decode(m["value"])[0] is not None
     expected = Counter({(h, n, bad, round(bad / n, 9)): 1 for h, (n, bad) in per_hour.items()})
     assert_same_rows(spark_rows(topic.message_error_rate_by_hour(spark, tables_dir)), expected, "error rate")
+
+
+def test_committed_positions_as_starting_offsets(spark):
+    import datetime as dt
+
+    from clickpulse.operators.offsets import committed_positions
+    from clickpulse.schemas import OFFSETS_SCHEMA
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up commit log: a rewind on partition 0 is the latest commit; a repeated row.
+    rows = [
+        ("g", "user_behavior", 0, 500, t, None),
+        ("g", "user_behavior", 0, 300, t + dt.timedelta(seconds=5), "reset"),
+        ("g", "user_behavior", 1, 70, t, None),
+        ("g", "user_behavior", 1, 70, t, None),
+        ("other", "user_behavior", 2, 9, t, None),
+    ]
+    commits = spark.createDataFrame(rows, OFFSETS_SCHEMA)
+    assert committed_positions(commits, "g", partitions=[0, 1, 2]) == {0: 300, 1: 70, 2: -2}
