@@ -18,8 +18,27 @@ from clickpulse.functions import payload as P
 EVENT_FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Spread an under-partitioned batch of records over the cluster's cores.
+
+    Decoding costs CPU per record.  A scan of a few large files (or a file
+    with a single row group) can yield fewer tasks than there are cores, and
+    Spark cannot split a row group; then the records are redistributed
+    round-robin first.  A scan with enough partitions -- any large input --
+    is left as it is, so no shuffle is added at scale.  Streams are left
+    alone (their parallelism is the source's).
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores)
+
+
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``error`` and the typed fields ``user_id`` .. ``ts`` to each record."""
+    messages = spread_for_decoding(messages)
     staged = messages.withColumn("_text", P.payload_text(F.col(value_col))).withColumn(
         "_json", P.parse_payload(F.col("_text"))
     )
