@@ -3,6 +3,8 @@
     python -m clickpulse list
     python -m clickpulse run item_window_counts --tables /data/store --out /out/counts
     python -m clickpulse run late_message_report --tables /data/store --show 20
+    python -m clickpulse stream --kafka broker:9092 --search http://search:9200 \
+        --checkpoint hdfs:///chk/item-activity --quarantine hdfs:///quarantine/user_behavior
 
 ``--out`` writes the result as Parquet (overwriting that folder); ``--show``
 prints rows instead.  Jobs that publish (indices, landing tables) write under
@@ -40,7 +42,23 @@ def main(argv=None) -> None:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    live = sub.add_parser("stream", help="run the live counting job until stopped")
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers of the topic")
+    source.add_argument("--replay", help="folder or glob of stored topic records (Parquet)")
+    live.add_argument("--topic", default="user_behavior")
+    target = live.add_mutually_exclusive_group(required=True)
+    target.add_argument("--search", help="search service URL for the bulk API")
+    target.add_argument("--index-store", help="folder for a file index store")
+    live.add_argument("--checkpoint", required=True)
+    live.add_argument("--quarantine", help="folder for undecodable records")
+    live.add_argument("--trigger", default="10 seconds")
+    live.add_argument("--once", action="store_true", help="process what is available, then stop")
+    live.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        run_stream(args)
+        return
     available = jobs()
     if args.command == "list":
         for name, fn in sorted(available.items()):
@@ -56,5 +74,28 @@ def main(argv=None) -> None:
         result.show(args.show or 20, truncate=False)
 
 
+def run_stream(args) -> None:
+    from clickpulse.sinks.elastic import BulkIndexWriter
+    from clickpulse.sinks.index_store import FileIndexStore
+    from clickpulse.sources.topic import kafka_stream, replay_stream
+    from clickpulse.streaming.jobs import start_item_activity_stream
+
+    spark = build_session("clickpulse-item-activity", args.master)
+    if args.kafka:
+        messages = kafka_stream(spark, args.kafka, args.topic)
+    else:
+        messages = replay_stream(spark, args.replay)
+    writer = BulkIndexWriter(args.search) if args.search else FileIndexStore(args.index_store)
+    job = start_item_activity_stream(
+        messages,
+        writer,
+        args.checkpoint,
+        args.quarantine,
+        available_now=args.once,
+        trigger_interval=args.trigger,
+    )
+    job.await_termination()
+
+
 if __name__ == "__main__":
     main()
