@@ -20,7 +20,7 @@ TABLES = ("behavior_log", "behavior_messages", "consumer_offsets", "index_docume
 def _canon(name: str, value):
     if value is None:
         return None
-    if name in JSON_COLUMNS or name == "value_json":
+    if name in JSON_COLUMNS:
         return json.dumps(json.loads(value), sort_keys=True)
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:

@@ -24,6 +24,7 @@ def test_bulk_body_and_chunking():
         calls.append((url, body))
         return _ok(url, body)
 
+    # Made-up action/source rows with placeholder ids.
     rows = [{"action": json.dumps({"index": {"_index": "idx_full", "_id": str(i)}}), "document": "{}"} for i in range(5)]
     sent = elastic.send_partition(rows, "http://search:9200/", 2, transport)
     assert sent == 5
@@ -113,6 +114,7 @@ def test_compaction_deletes_superseded_documents(spark, sf001):
 
 
 def test_bulk_delete_lines_have_no_source():
+    # Made-up bulk lines: one delete and one index action.
     rows = [{"action": '{"delete":{"_index":"idx_bay","_id":"1"}}', "document": None},
             {"action": '{"index":{"_index":"idx_bay","_id":"2"}}', "document": "{}"}]
     assert elastic.bulk_body([(r["action"], r["document"]) for r in rows]).decode().splitlines() == [
