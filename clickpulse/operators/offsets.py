@@ -72,7 +72,7 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     groups = [r[0] for r in offsets.select("consumer_group").distinct().limit(MAX_GROUPS + 1).collect()]
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} consumer groups; report per group instead")
-    groups_col = F.array(*[F.lit(g) for g in sorted(g for g in groups if g is not None)])
+    groups_col = F.array(*[F.lit(g) for g in sorted(g for g in groups if g is not None)]).cast("array<string>")
     pairs = per_partition.withColumn("consumer_group", F.explode(groups_col))
     report = pairs.join(commits, ["consumer_group", "kafka_partition"], "left").join(
         unread, ["consumer_group", "kafka_partition"], "left"

@@ -194,3 +194,21 @@ def test_committed_positions_as_starting_offsets(spark):
     ]
     commits = spark.createDataFrame(rows, OFFSETS_SCHEMA)
     assert committed_positions(commits, "g", partitions=[0, 1, 2]) == {0: 300, 1: 70, 2: -2}
+
+
+def test_consumer_lag_with_an_empty_commit_log(spark, sf001):
+    from clickpulse.operators.offsets import consumer_lag
+    from clickpulse.schemas import OFFSETS_SCHEMA
+    from clickpulse.sources.tables import read_messages
+
+    empty = spark.createDataFrame([], OFFSETS_SCHEMA)
+    report = consumer_lag(read_messages(spark, sf001), empty)
+    assert report.count() == 0
+    assert report.schema["consumer_group"].dataType.simpleString() == "string"
+
+
+def test_heavy_hitters_without_views(spark):
+    from clickpulse.operators.sketches import heavy_hitters
+
+    empty = spark.createDataFrame([], "item_id int")
+    assert heavy_hitters(empty, "item_id").count() == 0
