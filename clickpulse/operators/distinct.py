@@ -37,20 +37,22 @@ def approx_window_users(
     events: DataFrame,
     size: str = settings.WINDOW_SIZE,
     slide: str = settings.WINDOW_SLIDE,
-    rsd: float = 0.04,
+    lg_config_k: int = 12,
 ) -> DataFrame:
-    """HyperLogLog++ estimates of distinct buyers and viewers per item window.
+    """HyperLogLog estimates of distinct buyers and viewers per item window.
 
-    Each group keeps a fixed-size sketch (2**10 registers, under 1 KB, at the
-    default 4% relative standard deviation; 5% would still meet a 5% bound
-    but leaves no margin) however many users a hot item has, and sketches
+    Uses Spark's DataSketches HLL aggregate: a sketch holds a plain list of
+    hashes while a group is small (exact, and a few bytes for the typical
+    item window) and turns into a fixed array of ``2**lg_config_k`` registers
+    once it grows, so a hot item's state stays bounded (relative standard
+    error about 1.04 / sqrt(2**lg_config_k), 1.6% at the default).  Sketches
     merge across tasks.  A behaviour with no users estimates 0.
     """
     buyer = F.when(F.col("behavior") == settings.BEHAVIOR_BUY, F.col("user_id"))
     viewer = F.when(F.col("behavior") == settings.BEHAVIOR_VIEW, F.col("user_id"))
     counts = events.groupBy(sliding_window("ts", size, slide).alias("window"), "item_id").agg(
-        F.approx_count_distinct(buyer, rsd).alias("buyers"),
-        F.approx_count_distinct(viewer, rsd).alias("viewers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(buyer, lg_config_k)).alias("buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(viewer, lg_config_k)).alias("viewers"),
     )
     return counts.select(
         "item_id", window_start_ms().alias("window_start_ms"), window_end_ms().alias("window_end_ms"),

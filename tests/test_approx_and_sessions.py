@@ -88,3 +88,19 @@ def test_sessions_split_a_hot_user_across_buckets(spark, bucket_seconds):
     from collections import Counter
     assert_same_rows(spark_rows(got.select("user_id", "session_start", "session_end", "events", "buy_cnt", "view_cnt")),
                      Counter(expected), "sessions")
+
+
+def test_approx_distinct_users_on_a_hot_item(spark):
+    from clickpulse.operators.distinct import approx_window_users
+
+    # Made-up traffic: 20,000 distinct viewers and 300 buyers of one item within one window.
+    t0 = dt.datetime(2024, 3, 1, 0, 0, 5, tzinfo=dt.timezone.utc)
+    views = spark.range(20_000).select(
+        F.col("id").cast("int").alias("user_id"), F.lit(7).alias("item_id"), F.lit(1).alias("category_id"),
+        F.lit("pv").alias("behavior"), F.lit(t0).alias("ts"))
+    buys = views.limit(300).withColumn("behavior", F.lit("buy"))
+    got = approx_window_users(views.unionByName(buys)).collect()
+    assert len(got) == 2
+    for r in got:
+        assert abs(r.viewers - 20_000) <= 0.05 * 20_000
+        assert r.buyers == 300
