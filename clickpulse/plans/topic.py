@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse import settings
 from clickpulse.operators import counting, decoding, filtering, lateness, offsets, redelivery, sketches
 from clickpulse.plans.backfill import COUNT_COLUMNS
-from clickpulse.session import new_run_dir
+from clickpulse.session import materialize, new_run_dir
 from clickpulse.sinks.quarantine import write_quarantine
 from clickpulse.sources.tables import read_behavior_log, read_consumer_offsets, read_messages
 
@@ -140,7 +140,11 @@ def approx_heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item window, the purchases and views a 100 ms event-time watermark would drop."""
-    drops = lateness.watermark_drops(_counted(_valid_events(spark, tables_dir)), delay_ms=100)
+    events = _counted(_valid_events(spark, tables_dir)).select(
+        "item_id", "behavior", "ts", "kafka_partition", "kafka_offset", "broker_ts"
+    )
+    # The drop estimate scans the events twice (per-second maxima, then per record).
+    drops = lateness.watermark_drops(materialize(events), delay_ms=100)
     return drops.select("item_id", "window_start_ms", "window_end_ms", "dropped_buy", "dropped_view", "dropped")
 
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,3 +67,14 @@ def build_session(app_name: str = "clickpulse", master: str | None = None) -> Sp
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For results that later steps scan more than once: the work behind them
+    runs a single time, and the lineage is cut, so a lost executor costs a
+    re-read of the checkpoint rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
