@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clickpulse import settings
 from clickpulse.functions import documents as D
 
-FEED_COLUMNS = ["index_name", "doc_id", "item_id", "window_start_ms", "window_end_ms", "document"]
 
 
 def feed_documents(

@@ -9,7 +9,6 @@ root, and returns what the job published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.session import new_run_dir

@@ -1,5 +1,6 @@
 """Streaming jobs: equality with batch, restarts, late data, idempotent writes."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -35,9 +36,8 @@ def write_messages(folder, name, events, first_offset):
     """Write made-up topic records: events are (item, behaviour, event second, arrival second)."""
     rows = []
     for i, (item, behavior, ts_s, arrival_s) in enumerate(events):
-        payload = {"user_id": 1, "item_id": item, "category_id": 1, "behavior": behavior,
-                   "ts": __import__("datetime").datetime.fromtimestamp(T0 + ts_s, __import__("datetime").timezone.utc)
-                   .strftime("%Y-%m-%d %H:%M:%S")}
+        event_time = dt.datetime.fromtimestamp(T0 + ts_s, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        payload = {"user_id": 1, "item_id": item, "category_id": 1, "behavior": behavior, "ts": event_time}
         rows.append({
             "topic": "user_behavior", "kafka_partition": 0, "kafka_offset": first_offset + i,
             "broker_ts": (T0 + arrival_s) * 1_000_000, "message_key": str(item).encode(),
@@ -143,7 +143,6 @@ def test_purchase_only_stream_matches_batch_rule(spark, sf001):
 def test_resumed_stream_counts_only_uncommitted_records(spark):
     from clickpulse.operators.offsets import latest_commits
     from clickpulse.schemas import OFFSETS_SCHEMA
-    import datetime as dt
 
     base = tempfile.mkdtemp(prefix="stream-resume-")
     src, ckpt = f"{base}/src", f"{base}/ckpt"
@@ -165,7 +164,6 @@ def test_resumed_stream_counts_only_uncommitted_records(spark):
 
 def test_commit_rows_from_kafka_progress():
     from clickpulse.streaming.commits import commit_rows
-    import datetime as dt
 
     when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = commit_rows('{"user_behavior": {"1": 50, "0": 17}}', "g", when)
