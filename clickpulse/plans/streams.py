@@ -19,7 +19,7 @@ from clickpulse.streaming import jobs
 RAW_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "broker_ts", "message_key", "value"]
 
 
-def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored topic records as a stream, oldest files first."""
     return replay_stream(spark, f"{tables_dir.rstrip('/')}/behavior_messages*.parquet")
 
@@ -28,7 +28,7 @@ def _run_fanout(spark: SparkSession, tables_dir: str, job: str) -> FileIndexStor
     run = new_run_dir(spark, job)
     store = FileIndexStore(f"{run}/indices")
     handle = jobs.start_item_activity_stream(
-        topic_replay(spark, tables_dir), store, f"{run}/checkpoint", f"{run}/quarantine", available_now=True
+        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", f"{run}/quarantine", available_now=True
     )
     handle.await_termination()
     return store
@@ -51,7 +51,7 @@ def event_time_item_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "event_time_item_stream")
     store = FileIndexStore(f"{run}/indices")
     jobs.start_event_time_stream(
-        topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
+        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return store.window_counts(spark, settings.INDEX_FULL)
 
@@ -61,7 +61,7 @@ def wall_clock_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "wall_clock_item_counts")
     store = FileIndexStore(f"{run}/indices")
     jobs.start_wall_clock_stream(
-        topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
+        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return store.window_counts(spark, settings.INDEX_FULL)
 
@@ -71,7 +71,7 @@ def purchase_only_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "purchase_only_stream")
     store = FileIndexStore(f"{run}/indices")
     jobs.start_purchase_only_stream(
-        topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
+        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return store.read(spark, settings.INDEX_PURCHASE_ONLY).select("document")
 
@@ -81,7 +81,7 @@ def raw_message_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "raw_message_landing")
     landing = f"{run}/landing"
     jobs.start_raw_landing(
-        topic_replay(spark, tables_dir), landing, f"{run}/checkpoint", available_now=True
+        _topic_replay(spark, tables_dir), landing, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return spark.read.parquet(landing).select(*RAW_COLUMNS)
 
@@ -91,7 +91,7 @@ def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "user_session_stream")
     path = f"{run}/sessions"
     jobs.start_user_session_stream(
-        topic_replay(spark, tables_dir), path, f"{run}/checkpoint", available_now=True
+        _topic_replay(spark, tables_dir), path, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return spark.read.schema(
         "user_id int, session_start timestamp, session_end timestamp, events bigint, buy_cnt bigint, view_cnt bigint"
