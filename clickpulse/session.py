@@ -52,7 +52,11 @@ def build_session(app_name: str = "clickpulse", master: str | None = None) -> Sp
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
     skewed partitions; the RocksDB provider keeps streaming state off the heap
     so that state for millions of item windows does not pressure executors.
+    A session that is already running is returned unchanged.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
