@@ -27,7 +27,11 @@ from clickpulse.functions.documents import keyed_document, window_doc_id
 from clickpulse.operators import counting, decoding, filtering
 from clickpulse.operators.documents import feed_documents
 
-ARRIVAL_LATENESS = "2 minutes"
+# How far one topic partition's arrival times may trail the newest seen before
+# its records are dropped from windows already evicted from state.  Update mode
+# publishes every change, so this only bounds state; keep it above the largest
+# expected gap between partitions (for example while one catches up).
+ARRIVAL_LATENESS = "10 minutes"
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
