@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.operators import counting
+from clickpulse.operators.sizing import broadcast_if_small
+from clickpulse.session import materialize
 
 SLIDE_MS = 30_000
 SIZE_MS = 60_000
@@ -65,12 +69,39 @@ def arrival_delay_quantiles(events: DataFrame, accuracy: int = 1_000) -> DataFra
     )
 
 
+def _running_max_before():
+    """A ``mapInPandas`` function: per partition (one arrival range, sorted), the
+    greatest event time among the earlier records.
+
+    Built by a factory so that the function travels to executors by value.
+    """
+
+    def scan(batches):
+        best = None
+        for pdf in batches:
+            ts = pdf["_ts_us"].to_numpy(dtype="int64")
+            if len(ts) == 0:
+                pdf["_within"] = pd.Series([], dtype="Int64")
+                yield pdf
+                continue
+            running = np.maximum.accumulate(ts)
+            before = pd.Series(running, dtype="Int64").shift(1)
+            if best is not None:
+                before.iloc[0] = best
+                before = before.where(before > best, best).astype("Int64")
+            best = int(running[-1]) if best is None else max(best, int(running[-1]))
+            pdf["_within"] = before.to_numpy()
+            yield pdf
+
+    return scan
+
+
 def watermark_drops(
     events: DataFrame,
     delay_ms: int = 100,
     size_ms: int = SIZE_MS,
     slide_ms: int = SLIDE_MS,
-    bucket_seconds: int = 1,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Events an event-time stream with a ``delay_ms`` watermark drops, per item window.
 
@@ -80,29 +111,34 @@ def watermark_drops(
     is dropped from each of its windows whose end is at or before that
     watermark (it can still count in a later, open window).
 
-    The running maximum is a two-level prefix scan: per arrival bucket the
-    greatest event time (a small table, one row per bucket, scanned in
-    order), and within each bucket a running maximum over its own records.
-    No task holds more than one bucket of arrivals.
+    The running maximum is a distributed prefix scan.  Records are range
+    partitioned on the arrival order -- Spark samples the keys, so the ranges
+    hold similar numbers of records even when many arrive in the same
+    second -- and sorted within each range, then checkpointed with their
+    range number so both passes below see the same ranges.  Each range takes
+    a running maximum over its own records (a vectorised cumulative maximum
+    per partition: a window function would shuffle the ranges again) and
+    adds the maximum of all earlier ranges, from a table with one row per
+    range.  No task holds more than one range.
     """
-    ev = events.select(
-        "item_id",
-        "behavior",
-        "kafka_partition",
-        "kafka_offset",
-        "broker_ts",
-        F.unix_micros("ts").alias("_ts_us"),
-        F.floor(F.unix_micros("broker_ts") / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"),
+    spark = events.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["broker_ts", "kafka_partition", "kafka_offset"]
+    ev = materialize(
+        events.select("item_id", "behavior", *order, F.unix_micros("ts").alias("_ts_us"))
+        .repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_range", F.spark_partition_id())
     )
-    per_bucket = ev.groupBy("_bucket").agg(F.max("_ts_us").alias("_bucket_max"))
-    before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(before_bucket).alias("_before"))
-    earlier_in_bucket = (
-        Window.partitionBy("_bucket")
-        .orderBy("broker_ts", "kafka_partition", "kafka_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ev.groupBy("_range").agg(F.max("_ts_us").alias("_range_max"))
+    before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select("_range", F.max("_range_max").over(before_range).alias("_before"))
+    scanned = ev.mapInPandas(
+        _running_max_before(),
+        "item_id int, behavior string, broker_ts timestamp, kafka_partition int, kafka_offset long, "
+        "_ts_us long, _range int, _within long",
     )
-    ev = ev.withColumn("_within", F.max("_ts_us").over(earlier_in_bucket)).join(prefix, "_bucket", "left")
+    ev = scanned.join(broadcast_if_small(prefix), "_range", "left")
     watermark_us = F.greatest(F.col("_before"), F.col("_within")) - F.lit(delay_ms * 1000)
     first_start = F.floor(F.col("_ts_us") / F.lit(slide_ms * 1000)) * F.lit(slide_ms)
     starts = F.array(*[first_start - F.lit(k * slide_ms) for k in range(size_ms // slide_ms)])

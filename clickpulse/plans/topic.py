@@ -143,7 +143,7 @@ def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _counted(_valid_events(spark, tables_dir)).select(
         "item_id", "behavior", "ts", "kafka_partition", "kafka_offset", "broker_ts"
     )
-    # The drop estimate scans the events twice (per-second maxima, then per record).
+    # Decode once: range partitioning samples its input before it shuffles it.
     drops = lateness.watermark_drops(materialize(events), delay_ms=100)
     return drops.select("item_id", "window_start_ms", "window_end_ms", "dropped_buy", "dropped_view", "dropped")
 

@@ -212,3 +212,41 @@ def test_heavy_hitters_without_views(spark):
 
     empty = spark.createDataFrame([], "item_id int")
     assert heavy_hitters(empty, "item_id").count() == 0
+
+
+def test_watermark_drops_when_most_records_arrive_in_one_second(spark):
+    import datetime as dt
+    import random
+
+    from clickpulse.operators.lateness import watermark_drops
+
+    rng = random.Random(7)
+    t0 = 1_709_251_200  # 2024-03-01 00:00:00 UTC
+    rows = []
+    # Made-up arrivals: 3,000 records within one broker second, event times spread over
+    # ten minutes before it, then a trickle of later arrivals.
+    for k in range(3000):
+        rows.append((k % 17, "pv" if k % 5 else "buy", t0 + rng.randint(0, 600), 0, k,
+                     t0 + 900 + k / 10_000))
+    for k in range(200):
+        rows.append((k % 17, "pv", t0 + rng.randint(0, 1200), 1, k, t0 + 901 + k))
+    df = spark.createDataFrame(
+        [(i, b, dt.datetime.fromtimestamp(ts, dt.timezone.utc), p, o, dt.datetime.fromtimestamp(a, dt.timezone.utc))
+         for i, b, ts, p, o, a in rows],
+        "item_id int, behavior string, ts timestamp, kafka_partition int, kafka_offset long, broker_ts timestamp",
+    )
+    got = spark_rows(watermark_drops(df, 100, ranges=8).select(
+        "item_id", "window_start_ms", "window_end_ms", "dropped_buy", "dropped_view", "dropped"))
+    events = [{"item_id": i, "behavior": b, "ts": ts * 1_000_000, "broker_ts": round(a * 1_000_000),
+               "kafka_partition": p, "kafka_offset": o} for i, b, ts, p, o, a in rows]
+    events.sort(key=lambda e: (e["broker_ts"], e["kafka_partition"], e["kafka_offset"]))
+    seen, dropped = None, defaultdict(lambda: [0, 0])
+    for e in events:
+        if seen is not None:
+            for start in brute.window_starts(e["ts"]):
+                if (start + 60_000) * 1000 <= seen - 100_000:
+                    dropped[(e["item_id"], start)][0 if e["behavior"] == "buy" else 1] += 1
+        seen = e["ts"] if seen is None else max(seen, e["ts"])
+    expected = Counter({(i, s, s + 60_000, b, v, b + v): 1 for (i, s), (b, v) in dropped.items()})
+    assert expected
+    assert_same_rows(got, expected, "hot second")
