@@ -1,15 +1,18 @@
 """Per-user activity sessions split by a gap of inactivity.
 
 Sessionising needs each user's events in time order, and one very active user
-may produce a large share of all events.  The work is therefore done in two
-steps so that no task holds a whole user:
-
-1. Partial sessions per (user, time bucket) with Spark's ``session_window``;
-   a task holds one user's events of one bucket only.
-2. Per user, partial sessions in start order are chained: a partial starts a
+may produce a large share of all events -- even of a single minute.  The work
+is therefore done in steps so that no task holds a whole user:
+
+1. Events are range partitioned on (user, time).  Spark samples the keys, so
+   each range holds about the same number of events whatever the skew, and a
+   heavy user's history is cut into consecutive chunks.
+2. Partial sessions per (range, user): in time order, an event starts a new
+   partial session when it comes ``gap`` or more after the previous one.
+3. Per user, partial sessions in start order are chained: a partial starts a
    new session when it begins at or after the end (last event + gap) of the
-   previous one.  A user has at most a few partials per bucket, so this step
-   is small whatever the user's volume.
+   previous one.  A user has a handful of partials per range, so this step is
+   small whatever the user's volume.
 """
 
 from __future__ import annotations
@@ -20,27 +23,30 @@ from pyspark.sql import functions as F
 from clickpulse import settings
 
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 60) -> DataFrame:
+def user_sessions(events: DataFrame, gap_minutes: int = 30, ranges: int | None = None) -> DataFrame:
     """One row per session: user_id, session_start, session_end, events, buy_cnt, view_cnt.
 
     ``session_end`` is the last event time plus the gap.  Two consecutive
     events ``gap_minutes`` or more apart fall into different sessions.
+    ``ranges`` is the number of (user, time) ranges, by default the
+    session's shuffle partitions.
     """
-    gap = f"{gap_minutes} minutes"
-    bucketed = events.withColumn("_bucket", F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)))
-    partials = bucketed.groupBy("user_id", "_bucket", F.session_window("ts", gap).alias("s")).agg(
+    gap_us = gap_minutes * 60 * 1_000_000
+    ranges = ranges or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = events.repartitionByRange(ranges, "user_id", "ts").withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy("_range", "user_id").orderBy("ts")
+    since_previous = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_range))
+    flagged = ranged.withColumn("_new", F.coalesce((since_previous >= gap_us).cast("int"), F.lit(1)))
+    flagged = flagged.withColumn(
+        "_partial", F.sum("_new").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    partials = flagged.groupBy("_range", "user_id", "_partial").agg(
+        F.min("ts").alias("p_start"),
+        (F.max("ts") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("p_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("behavior") == settings.BEHAVIOR_BUY).alias("buy_cnt"),
         F.count_if(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("view_cnt"),
     )
-    partials = partials.select(
-        "user_id",
-        F.col("s.start").alias("p_start"),
-        F.col("s.end").alias("p_end"),
-        "events",
-        "buy_cnt",
-        "view_cnt",
-    )
     order = Window.partitionBy("user_id").orderBy("p_start", "p_end")
     starts_new = F.coalesce(F.col("p_start") >= F.lag("p_end").over(order), F.lit(True))
     chained = partials.withColumn("_new", starts_new.cast("int")).withColumn(

@@ -280,22 +280,29 @@ def start_user_session_stream(
     messages: DataFrame,
     sessions_path: str,
     checkpoint_dir: str,
-    gap: str = "30 minutes",
+    gap_minutes: int = 30,
     lateness: str = "10 minutes",
     available_now: bool = False,
     trigger_interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Per-user activity sessions by event time, appended once each session closes.
 
-    Every valid record counts (any behaviour).  Spark's ``session_window``
-    merges a user's sessions in the state store as records arrive, also
-    when a late record bridges two sessions; a session is written once the
-    watermark (latest event time minus ``lateness``) passes its end.  The
-    Parquet sink records each micro-batch in its own log, so a restart
-    writes no session twice.
+    Every valid record counts (any behaviour); two consecutive events
+    ``gap_minutes`` or more apart belong to different sessions.  Spark's
+    ``session_window`` merges a user's sessions in the state store as records
+    arrive, also when a late record bridges two sessions; a session is
+    written once the watermark (latest event time minus ``lateness``) passes
+    its end.  The Parquet sink records each micro-batch in its own log, so a
+    restart writes no session twice.
+
+    ``session_window`` joins sessions that merely touch, so it is given a gap
+    one microsecond shorter (events exactly ``gap_minutes`` apart then stay
+    apart) and the microsecond is added back to the session end.
     """
+    gap_us = gap_minutes * 60 * 1_000_000
     events = decoding.decode_events(messages, keep=()).withWatermark("ts", lateness)
-    sessions = events.groupBy("user_id", F.session_window("ts", gap).alias("s")).agg(
+    window = F.session_window("ts", f"{gap_us - 1} microseconds")
+    sessions = events.groupBy("user_id", window.alias("s")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("behavior") == settings.BEHAVIOR_BUY).alias("buy_cnt"),
         F.count_if(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("view_cnt"),
@@ -303,7 +310,7 @@ def start_user_session_stream(
     out = sessions.select(
         "user_id",
         F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
+        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "events",
         "buy_cnt",
         "view_cnt",

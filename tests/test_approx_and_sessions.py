@@ -66,8 +66,8 @@ def _brute_sessions(rows, gap_s=1800):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600])
-def test_sessions_split_a_hot_user_across_buckets(spark, bucket_seconds):
+@pytest.mark.parametrize("ranges", [1, 3, 16])
+def test_sessions_split_a_hot_user_across_ranges(spark, ranges):
     t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     rows = []
     # Made-up activity: a user active every 7 s for two hours (one long session crossing
@@ -79,7 +79,7 @@ def test_sessions_split_a_hot_user_across_buckets(spark, bucket_seconds):
     for k in (0, 1799, 3598, 5500):
         rows.append((2, t0 + dt.timedelta(seconds=k), "buy"))
     df = spark.createDataFrame([(u, 1, 1, b, ts) for u, ts, b in rows], EVENT_SCHEMA)
-    got = sessions.user_sessions(df, 30, bucket_seconds)
+    got = sessions.user_sessions(df, 30, ranges)
     expected = {}
     for s in _brute_sessions(rows):
         key = (s["u"], int(s["start"].timestamp() * 1e6), int((s["last"] + dt.timedelta(minutes=30)).timestamp() * 1e6),

@@ -178,13 +178,14 @@ def test_user_session_stream_matches_batch_sessions_once_closed(spark):
     src, ckpt, out = f"{base}/src", f"{base}/ckpt", f"{base}/sessions"
     os.makedirs(src)
     # Made-up activity of item 10 (user 1 for every record): two bursts, then a far-future record.
-    write_messages(src, "a.parquet", [(10, "pv", 0, 1), (10, "buy", 600, 601), (10, "pv", 1000, 1001)], 0)
+    write_messages(src, "a.parquet", [(10, "pv", 0, 1), (10, "buy", 600, 601), (10, "pv", 1000, 1001),
+                                      (10, "pv", 2800, 2801)], 0)
     jobs.start_user_session_stream(replay_stream(spark, src), out, ckpt, available_now=True).awaitTermination()
-    write_messages(src, "b.parquet", [(10, "pv", 5000, 5001), (10, "cart", 7000, 7001), (10, "pv", 100000, 100001)], 3)
+    write_messages(src, "b.parquet", [(10, "pv", 5000, 5001), (10, "cart", 7000, 7001), (10, "pv", 100000, 100001)], 4)
     jobs.start_user_session_stream(replay_stream(spark, src), out, ckpt, available_now=True).awaitTermination()
     jobs.start_user_session_stream(replay_stream(spark, src), out, ckpt, available_now=True).awaitTermination()
     streamed = spark.read.parquet(out)
     batch_events = decoding.decode_events(spark.read.parquet(src), keep=())
     batch = sessions.user_sessions(batch_events).filter(F.col("session_start") < F.timestamp_seconds(F.lit(T0 + 100000)))
     assert_same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)), "sessions")
-    assert streamed.count() == 3
+    assert streamed.count() == 4  # 2800 is exactly 30 minutes after 1000: a new session
