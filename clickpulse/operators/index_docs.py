@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse import settings
 from clickpulse.functions.documents import full_document, window_doc_id
+from clickpulse.operators.sizing import broadcast_if_small
 
 SOURCE_FIELDS = StructType(
     [StructField(name, StringType()) for name in ("itemId", "cnt", "bayCnt", "showCnt", "@timestamp", "to")]
@@ -48,15 +49,23 @@ def window_documents(docs: DataFrame, indices=settings.COUNT_INDICES) -> DataFra
 def duplicate_documents(docs: DataFrame) -> DataFrame:
     """Logical windows stored more than once, with all their ids (sorted).
 
-    Copies of one window come from writer restarts, so a group holds a
-    handful of ids; only keys seen twice or more reach the id lists.
+    Copies are counted first with a plain aggregate; only windows stored two
+    or more times are joined back to gather their ids, so no id list is built
+    for the (usually many) windows stored once.  The joined key set is
+    broadcast when its size allows.
     """
-    parsed = window_documents(docs)
-    grouped = parsed.groupBy(*LOGICAL_KEY).agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.sort_array(F.collect_list("doc_id")).alias("doc_ids"),
+    parsed = window_documents(docs).select(*LOGICAL_KEY, "doc_id")
+    repeated = (
+        parsed.groupBy(*LOGICAL_KEY)
+        .agg(F.count(F.lit(1)).alias("n_docs"))
+        .filter(F.col("n_docs") >= 2)
+        .select(*[F.col(k).alias(f"_r_{k}") for k in LOGICAL_KEY], "n_docs")
+    )
+    same_window = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in LOGICAL_KEY]
+    copies = parsed.join(broadcast_if_small(repeated), same_window).select(*LOGICAL_KEY, "n_docs", "doc_id")
+    return copies.groupBy(*LOGICAL_KEY).agg(
+        F.first("n_docs").alias("n_docs"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids")
     )
-    return grouped.filter(F.col("n_docs") >= 2)
 
 
 def compact_documents(docs: DataFrame) -> DataFrame:
