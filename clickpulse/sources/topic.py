@@ -31,11 +31,15 @@ def messages_from_kafka(raw: DataFrame) -> DataFrame:
     )
 
 
-def _kafka_reader(reader, bootstrap: str, topic: str, starting_offsets, options: dict | None):
+def starting_offsets_option(topic: str, starting_offsets) -> str:
+    """The ``startingOffsets`` option: a keyword, or JSON of partition -> next offset."""
     if isinstance(starting_offsets, dict):
-        starting_offsets = json.dumps(
-            {topic: {str(p): int(o) for p, o in starting_offsets.items()}}
-        )
+        return json.dumps({topic: {str(p): int(o) for p, o in sorted(starting_offsets.items())}})
+    return starting_offsets
+
+
+def _kafka_reader(reader, bootstrap: str, topic: str, starting_offsets, options: dict | None):
+    starting_offsets = starting_offsets_option(topic, starting_offsets)
     reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap)
