@@ -189,3 +189,22 @@ def test_user_session_stream_matches_batch_sessions_once_closed(spark):
     batch = sessions.user_sessions(batch_events).filter(F.col("session_start") < F.timestamp_seconds(F.lit(T0 + 100000)))
     assert_same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)), "sessions")
     assert streamed.count() == 4  # 2800 is exactly 30 minutes after 1000: a new session
+
+
+def test_wall_clock_counts_put_each_event_in_two_aligned_windows(spark, sf001):
+    counts = streams.wall_clock_item_counts(spark, sf001)
+    totals = counts.agg(F.sum("buy_cnt"), F.sum("view_cnt")).first()
+    events = jobs.counted_events(spark.read.parquet(f"{sf001}/behavior_messages.parquet"))
+    buys = events.filter(F.col("behavior") == "buy").count()
+    views = events.filter(F.col("behavior") == "pv").count()
+    assert (totals[0], totals[1]) == (2 * buys, 2 * views)
+    assert counts.filter((F.col("window_start_ms") % 30_000 != 0)
+                         | (F.col("window_end_ms") - F.col("window_start_ms") != 60_000)).count() == 0
+
+
+def test_event_time_stream_emits_the_closed_windows_of_a_replay(spark, sf001):
+    streamed = streams.event_time_item_stream(spark, sf001)
+    events = jobs.counted_events(spark.read.parquet(f"{sf001}/behavior_messages.parquet"))
+    watermark_ms = events.agg(F.max(F.unix_millis("ts"))).first()[0] - 100
+    closed = topic.replay_event_time_counts(spark, sf001).filter(F.col("window_end_ms") <= watermark_ms)
+    assert_same_rows(spark_rows(streamed), spark_rows(closed.select(*streamed.columns)), "closed windows")
