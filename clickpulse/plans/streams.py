@@ -24,25 +24,29 @@ def _topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_stream(spark, f"{tables_dir.rstrip('/')}/behavior_messages*.parquet")
 
 
-def _run_fanout(spark: SparkSession, tables_dir: str, job: str) -> FileIndexStore:
+def _run_fanout(spark: SparkSession, tables_dir: str, job: str, quarantine: bool) -> FileIndexStore:
     run = new_run_dir(spark, job)
     store = FileIndexStore(f"{run}/indices")
     handle = jobs.start_item_activity_stream(
-        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", f"{run}/quarantine", available_now=True
+        _topic_replay(spark, tables_dir),
+        store,
+        f"{run}/checkpoint",
+        f"{run}/quarantine" if quarantine else None,
+        available_now=True,
     )
     handle.await_termination()
     return store
 
 
 def item_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main job on the arrival clock; returns the full index's window counts."""
-    store = _run_fanout(spark, tables_dir, "item_activity_stream")
+    """The main job on the arrival clock, with quarantine; returns the full index's window counts."""
+    store = _run_fanout(spark, tables_dir, "item_activity_stream", quarantine=True)
     return store.window_counts(spark, settings.INDEX_FULL)
 
 
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One read and one aggregation feeding three indices; returns every stored document with its id."""
-    store = _run_fanout(spark, tables_dir, "stream_fanout")
+    store = _run_fanout(spark, tables_dir, "stream_fanout", quarantine=False)
     return store.read(spark).select("index_name", "doc_id", "document")
 
 
