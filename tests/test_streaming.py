@@ -208,3 +208,15 @@ def test_event_time_stream_emits_the_closed_windows_of_a_replay(spark, sf001):
     watermark_ms = events.agg(F.max(F.unix_millis("ts"))).first()[0] - 100
     closed = topic.replay_event_time_counts(spark, sf001).filter(F.col("window_end_ms") <= watermark_ms)
     assert_same_rows(spark_rows(streamed), spark_rows(closed.select(*streamed.columns)), "closed windows")
+
+
+def test_live_job_quarantines_every_rejected_record(spark, sf001):
+    from clickpulse.operators import decoding
+
+    base = tempfile.mkdtemp(prefix="stream-quarantine-")
+    store = FileIndexStore(f"{base}/idx")
+    source = replay_stream(spark, f"{sf001}/behavior_messages*.parquet")
+    jobs.start_item_activity_stream(source, store, f"{base}/ckpt", f"{base}/q", available_now=True).await_termination()
+    quarantined = spark.read.parquet(f"{base}/q").select("kafka_partition", "kafka_offset", "error", "value")
+    expected = decoding.rejected_messages(spark.read.parquet(f"{sf001}/behavior_messages.parquet"))
+    assert_same_rows(spark_rows(quarantined), spark_rows(expected), "quarantine")
