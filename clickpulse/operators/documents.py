@@ -71,3 +71,14 @@ def bulk_actions(documents: DataFrame) -> DataFrame:
 def keyed_documents(pairs: DataFrame) -> DataFrame:
     """``{"<item_id>": cnt}`` documents from (item_id, cnt) pairs."""
     return pairs.select(D.keyed_document().alias("document"))
+
+
+def publish_counts(counts: DataFrame, writer, batch_id: int = 0, indices: tuple[str, ...] = settings.COUNT_INDICES) -> None:
+    """Write the feeds of item window counts under stable ids.
+
+    ``writer`` is a bulk writer or a file index store.  Because ids are
+    ``item:start_ms:end_ms``, publishing corrected counts (for example the
+    windows late records touched) overwrites the earlier documents.
+    """
+    docs = feed_documents(counts, indices=indices).select("index_name", "doc_id", "document")
+    writer.write(docs, batch_id)

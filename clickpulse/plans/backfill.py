@@ -221,7 +221,7 @@ def item_activity_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     counts = log_item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
     store = FileIndexStore(new_run_dir(spark, "item_activity_backfill") + "/indices")
-    store.write(documents.feed_documents(counts).select("index_name", "doc_id", "document"), batch_id=0)
+    documents.publish_counts(counts, store, batch_id=0)
     return store.window_counts(spark, settings.INDEX_FULL)
 
 

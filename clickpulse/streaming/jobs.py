@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpulse import settings
 from clickpulse.functions.documents import keyed_document, window_doc_id
 from clickpulse.operators import counting, decoding, filtering
-from clickpulse.operators.documents import feed_documents
+from clickpulse.operators.documents import publish_counts
 
 # How far one topic partition's arrival times may trail the newest seen before
 # its records are dropped from windows already evicted from state.  Update mode
@@ -86,8 +86,7 @@ def publish_feeds(writer, indices=settings.COUNT_INDICES):
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        docs = feed_documents(batch, indices=indices).select("index_name", "doc_id", "document")
-        writer.write(docs, batch_id)
+        publish_counts(batch, writer, batch_id, indices)
 
     return publish
 

@@ -120,3 +120,20 @@ def test_bulk_delete_lines_have_no_source():
     assert elastic.bulk_body([(r["action"], r["document"]) for r in rows]).decode().splitlines() == [
         '{"delete":{"_index":"idx_bay","_id":"1"}}', '{"index":{"_index":"idx_bay","_id":"2"}}', "{}"
     ]
+
+
+def test_corrections_overwrite_published_windows(spark, sf001):
+    from clickpulse.operators import counting, decoding, filtering, lateness
+    from clickpulse.operators.documents import publish_counts
+    from clickpulse.plans import topic
+    from tests.compare import spark_rows
+
+    events = filtering.filter_behaviors(decoding.decode_events(
+        spark.read.parquet(f"{sf001}/behavior_messages.parquet"), keep=("broker_ts",)))
+    on_time = events.filter(~lateness.is_late(F.col("ts"), F.col("broker_ts")))
+    store = FileIndexStore(tempfile.mkdtemp(prefix="idx-corrections-"))
+    publish_counts(counting.item_window_counts(on_time), store, 0)  # what a stream published in time
+    publish_counts(topic.late_window_corrections(spark, sf001), store, 1)
+    full = store.window_counts(spark, "idx_full")
+    replay = topic.replay_event_time_counts(spark, sf001)
+    assert spark_rows(full) == spark_rows(replay.select(*full.columns))
