@@ -44,6 +44,17 @@ class FileIndexStore:
             "index_name", "doc_id", F.col("last.document").alias("document")
         )
 
+    def snapshot(self, spark: SparkSession, target_root: str) -> "FileIndexStore":
+        """Copy the current documents into a new store as a single batch.
+
+        Reads of a long-running store group over every batch ever written; a
+        snapshot starts a compact store with the same content.  Nothing is
+        deleted from this store.
+        """
+        target = FileIndexStore(target_root)
+        target.write(self.read(spark), batch_id=0)
+        return target
+
     def window_counts(self, spark: SparkSession, index_name: str) -> DataFrame:
         """The full index read back as item window counts."""
         docs = parse_sources(self.read(spark, index_name).withColumnRenamed("document", "source"))

@@ -137,3 +137,14 @@ def test_corrections_overwrite_published_windows(spark, sf001):
     full = store.window_counts(spark, "idx_full")
     replay = topic.replay_event_time_counts(spark, sf001)
     assert spark_rows(full) == spark_rows(replay.select(*full.columns))
+
+
+def test_snapshot_keeps_the_current_documents(spark):
+    root = tempfile.mkdtemp(prefix="idx-snap-")
+    store = FileIndexStore(f"{root}/live")
+    schema = "index_name string, doc_id string, document string"
+    store.write(spark.createDataFrame([("idx_full", "a", "1"), ("idx_full", "b", "1")], schema), 0)
+    store.write(spark.createDataFrame([("idx_full", "a", "2"), ("idx_full", "b", None)], schema), 1)
+    snap = store.snapshot(spark, f"{root}/snap")
+    assert {(r.doc_id, r.document) for r in snap.read(spark).collect()} == {("a", "2")}
+    assert spark.read.parquet(f"{root}/snap").select("batch").distinct().count() == 1
