@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse import settings
+from clickpulse.functions.documents import keyed_document, window_doc_id
 from clickpulse.functions.windows import ms_to_date
 from clickpulse.operators import counting, distinct, documents, filtering, ranking, routing, sessions
 from clickpulse.operators.encoding import encode_wire_events as _encode
@@ -46,14 +47,28 @@ def item_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
 
 
+def _published_feed(spark: SparkSession, tables_dir: str, index_name: str, job: str) -> DataFrame:
+    store = FileIndexStore(new_run_dir(spark, job) + "/indices")
+    documents.publish_counts(log_item_counts(spark, tables_dir), store, 0, indices=(index_name,))
+    return store.feed_rows(spark, index_name)
+
+
 def purchased_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The purchase feed: item windows with purchases, carrying the purchase count."""
-    return routing.purchased(log_item_counts(spark, tables_dir))
+    """The purchase feed: item windows with purchases, carrying the purchase count.
+
+    The feed is written to the purchase index (``idx_bay``) and read back.
+    ``routing.purchased`` gives the same rows without writing.
+    """
+    return _published_feed(spark, tables_dir, settings.INDEX_BUY, "purchased_items")
 
 
 def viewed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The view feed: item windows with page views, carrying the view count."""
-    return routing.viewed(log_item_counts(spark, tables_dir))
+    """The view feed: item windows with page views, carrying the view count.
+
+    The feed is written to the view index (``idx_show``) and read back.
+    ``routing.viewed`` gives the same rows without writing.
+    """
+    return _published_feed(spark, tables_dir, settings.INDEX_VIEW, "viewed_items")
 
 
 def short_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,8 +100,21 @@ def view_only_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed documents ``{"<item>": purchases}`` for short windows bought in but not viewed."""
-    return documents.keyed_documents(purchase_only_items(spark, tables_dir))
+    """Keyed documents ``{"<item>": purchases}`` for short windows bought in but not viewed.
+
+    The documents are written to the ``output_test`` index under window ids
+    and read back.
+    """
+    counts = log_short_window_counts(spark, tables_dir)
+    only = counts.filter((F.col("buy_cnt") > 0) & (F.col("view_cnt") == 0))
+    docs = only.select(
+        F.lit(settings.INDEX_PURCHASE_ONLY).alias("index_name"),
+        window_doc_id().alias("doc_id"),
+        keyed_document(cnt="buy_cnt").alias("document"),
+    )
+    store = FileIndexStore(new_run_dir(spark, "keyed_count_documents") + "/indices")
+    store.write(docs, 0)
+    return store.read(spark, settings.INDEX_PURCHASE_ONLY).select("document")
 
 
 def tumbling_hourly_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

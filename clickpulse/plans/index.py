@@ -9,6 +9,7 @@ from clickpulse import settings
 from clickpulse.operators import index_docs
 from clickpulse.plans.backfill import COUNT_COLUMNS, log_item_counts
 from clickpulse.session import new_run_dir
+from clickpulse.sinks.index_store import FileIndexStore
 from clickpulse.sources.tables import read_index_documents
 
 
@@ -19,8 +20,20 @@ def duplicate_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def compact_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The indices with one document per window: the latest written."""
-    return index_docs.compact_documents(read_index_documents(spark, tables_dir))
+    """The indices with one document per window: the latest written.
+
+    The stored documents are loaded into a file index store, the superseded
+    copies are deleted from it, and what remains is returned with its
+    original write time.
+    """
+    docs = read_index_documents(spark, tables_dir)
+    store = FileIndexStore(new_run_dir(spark, "compact_index_documents") + "/indices")
+    store.write(docs.select("index_name", "doc_id", F.col("source").alias("document")), 0)
+    index_docs.delete_superseded(docs, store, 1)
+    kept = store.read(spark).select("index_name", "doc_id")
+    return docs.join(kept, ["index_name", "doc_id"], "left_semi").select(
+        "index_name", "doc_id", "indexed_at", "source"
+    )
 
 
 def reconcile_index_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,11 @@ class FileIndexStore:
         target.write(self.read(spark), batch_id=0)
         return target
 
+    def feed_rows(self, spark: SparkSession, index_name: str) -> DataFrame:
+        """A purchase or view index read back as (item_id, cnt, window_start_ms, window_end_ms)."""
+        docs = parse_sources(self.read(spark, index_name).withColumnRenamed("document", "source"))
+        return docs.select("item_id", "cnt", "window_start_ms", "window_end_ms")
+
     def window_counts(self, spark: SparkSession, index_name: str) -> DataFrame:
         """The full index read back as item window counts."""
         docs = parse_sources(self.read(spark, index_name).withColumnRenamed("document", "source"))
