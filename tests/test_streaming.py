@@ -220,3 +220,24 @@ def test_live_job_quarantines_every_rejected_record(spark, sf001):
     quarantined = spark.read.parquet(f"{base}/q").select("kafka_partition", "kafka_offset", "error", "value")
     expected = decoding.rejected_messages(spark.read.parquet(f"{sf001}/behavior_messages.parquet"))
     assert_same_rows(spark_rows(quarantined), spark_rows(expected), "quarantine")
+
+
+def test_live_job_over_several_micro_batches_equals_batch(spark, sf001):
+    from pyspark.sql import Window
+
+    base = tempfile.mkdtemp(prefix="stream-multibatch-")
+    src = f"{base}/src"
+    messages = spark.read.parquet(f"{sf001}/behavior_messages.parquet")
+    arrival = Window.orderBy("broker_ts", "kafka_partition", "kafka_offset")
+    parts = messages.withColumn("_part", F.ntile(4).over(arrival)).cache()
+    for i in range(1, 5):  # one file per quarter of the arrivals, written in arrival order
+        parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(src)
+    parts.unpersist()
+    store = FileIndexStore(f"{base}/idx")
+    handle = jobs.start_item_activity_stream(
+        replay_stream(spark, src, max_files_per_trigger=1), store, f"{base}/ckpt", None, available_now=True
+    )
+    handle.await_termination()
+    assert len([p for p in handle.counts.recentProgress if p["numInputRows"] > 0]) == 4
+    assert_same_rows(spark_rows(store.window_counts(spark, "idx_full")),
+                     spark_rows(topic.arrival_window_counts(spark, sf001)), "multi-batch")
