@@ -222,17 +222,22 @@ def test_live_job_quarantines_every_rejected_record(spark, sf001):
     assert_same_rows(spark_rows(quarantined), spark_rows(expected), "quarantine")
 
 
-def test_live_job_over_several_micro_batches_equals_batch(spark, sf001):
+def split_by_arrival(spark, tables_dir, folder, files=4):
+    """Write the topic table as ``files`` Parquet files, one per slice of arrival order."""
     from pyspark.sql import Window
 
-    base = tempfile.mkdtemp(prefix="stream-multibatch-")
-    src = f"{base}/src"
-    messages = spark.read.parquet(f"{sf001}/behavior_messages.parquet")
+    messages = spark.read.parquet(f"{tables_dir}/behavior_messages.parquet")
     arrival = Window.orderBy("broker_ts", "kafka_partition", "kafka_offset")
-    parts = messages.withColumn("_part", F.ntile(4).over(arrival)).cache()
-    for i in range(1, 5):  # one file per quarter of the arrivals, written in arrival order
-        parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(src)
+    parts = messages.withColumn("_part", F.ntile(files).over(arrival)).cache()
+    for i in range(1, files + 1):
+        parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
     parts.unpersist()
+
+
+def test_live_job_over_several_micro_batches_equals_batch(spark, sf001):
+    base = tempfile.mkdtemp(prefix="stream-multibatch-")
+    src = f"{base}/src"
+    split_by_arrival(spark, sf001, src)
     store = FileIndexStore(f"{base}/idx")
     handle = jobs.start_item_activity_stream(
         replay_stream(spark, src, max_files_per_trigger=1), store, f"{base}/ckpt", None, available_now=True
@@ -241,3 +246,22 @@ def test_live_job_over_several_micro_batches_equals_batch(spark, sf001):
     assert len([p for p in handle.counts.recentProgress if p["numInputRows"] > 0]) == 4
     assert_same_rows(spark_rows(store.window_counts(spark, "idx_full")),
                      spark_rows(topic.arrival_window_counts(spark, sf001)), "multi-batch")
+
+
+def test_purchase_only_feed_over_several_micro_batches_matches_batch_rule(spark, sf001):
+    from clickpulse.operators import counting, routing
+
+    base = tempfile.mkdtemp(prefix="stream-multibatch-po-")
+    src = f"{base}/src"
+    split_by_arrival(spark, sf001, src)
+    store = FileIndexStore(f"{base}/idx")
+    jobs.start_purchase_only_stream(
+        replay_stream(spark, src, max_files_per_trigger=1), store, f"{base}/ckpt", available_now=True
+    ).awaitTermination()
+    got = Counter(json.dumps(json.loads(r["document"]), sort_keys=True)
+                  for r in store.read(spark, "output_test").collect())
+    events = jobs.counted_events(spark.read.parquet(f"{sf001}/behavior_messages.parquet"))
+    counts = counting.item_window_counts(events, "broker_ts", "20 seconds", "10 seconds")
+    expected = Counter(json.dumps({str(r["item_id"]): r["cnt"]}, sort_keys=True)
+                       for r in routing.purchase_only(counts).collect())
+    assert got == expected
