@@ -109,7 +109,9 @@ def watermark_drops(
     offset).  The watermark a record meets is the greatest event time among
     the counted records that arrived before it, minus the delay; the record
     is dropped from each of its windows whose end is at or before that
-    watermark (it can still count in a later, open window).
+    watermark (it can still count in a later, open window).  This is the
+    finest batching: a micro-batch run judges batch N against the event
+    times of batches up to N-2, so it drops at most what is counted here.
 
     The running maximum is a distributed prefix scan.  Records are range
     partitioned on the arrival order -- Spark samples the keys, so the ranges

@@ -265,3 +265,50 @@ def test_purchase_only_feed_over_several_micro_batches_matches_batch_rule(spark,
     expected = Counter(json.dumps({str(r["item_id"]): r["cnt"]}, sort_keys=True)
                        for r in routing.purchase_only(counts).collect())
     assert got == expected
+
+
+def test_event_time_job_over_several_micro_batches(spark, sf001):
+    """Per micro-batch watermarks, as Spark applies them to late rows.
+
+    Batch N drops a row from a window that ended at or before the previous
+    batch's eviction watermark, which holds event times up to batch N-2
+    (minus 100 ms); windows are emitted once the final watermark passes them.
+    """
+    import glob
+    from collections import defaultdict
+
+    from tests import brute
+
+    base = tempfile.mkdtemp(prefix="stream-multibatch-et-")
+    src = f"{base}/src"
+    split_by_arrival(spark, sf001, src)
+    store = FileIndexStore(f"{base}/idx")
+    jobs.start_event_time_stream(
+        replay_stream(spark, src, max_files_per_trigger=1), store, f"{base}/ckpt", available_now=True
+    ).awaitTermination()
+    got = spark_rows(store.window_counts(spark, "idx_full"))
+
+    files = sorted(glob.glob(f"{src}/*.parquet"), key=os.path.getmtime)
+    batch_maxima = []
+    counts = defaultdict(lambda: [0, 0])
+    for k, path in enumerate(files):
+        earlier = [m for m in batch_maxima[: max(k - 1, 0)] if m is not None]
+        watermark = max(earlier) - 100_000 if earlier else None
+        batch_max = None
+        for row in pq.read_table(path).to_pylist():
+            error, e = brute.decode(row["value"])
+            if error is not None or e["behavior"] not in ("buy", "pv"):
+                continue
+            for start in brute.window_starts(e["ts"]):
+                if watermark is not None and (start + 60_000) * 1000 <= watermark:
+                    continue
+                counts[(e["item_id"], start)][0 if e["behavior"] == "buy" else 1] += 1
+            batch_max = e["ts"] if batch_max is None else max(batch_max, e["ts"])
+        batch_maxima.append(batch_max)
+    watermark = max(m for m in batch_maxima if m is not None) - 100_000
+    expected = Counter({
+        (item, b, v, start, start + 60_000): 1
+        for (item, start), (b, v) in counts.items()
+        if (start + 60_000) * 1000 <= watermark
+    })
+    assert_same_rows(got, expected, "event time, several batches")
