@@ -312,3 +312,22 @@ def test_event_time_job_over_several_micro_batches(spark, sf001):
         if (start + 60_000) * 1000 <= watermark
     })
     assert_same_rows(got, expected, "event time, several batches")
+
+
+def test_session_job_over_several_micro_batches_equals_batch(spark, sf001):
+    """With a lateness above the topic's worst delay, the stream emits exactly the batch sessions it has closed."""
+    from clickpulse.operators import decoding, sessions
+
+    base = tempfile.mkdtemp(prefix="stream-multibatch-sessions-")
+    src, out = f"{base}/src", f"{base}/sessions"
+    split_by_arrival(spark, sf001, src)
+    jobs.start_user_session_stream(
+        replay_stream(spark, src, max_files_per_trigger=1), out, f"{base}/ckpt", lateness="7 hours",
+        available_now=True,
+    ).awaitTermination()
+    streamed = spark.read.parquet(out)
+    events = decoding.decode_events(spark.read.parquet(f"{sf001}/behavior_messages.parquet"), keep=())
+    final_watermark = events.agg(F.max("ts")).first()[0] - dt.timedelta(hours=7)
+    batch = sessions.user_sessions(events).filter(F.col("session_end") <= F.lit(final_watermark))
+    assert streamed.count() > 0
+    assert_same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)), "sessions, several batches")
