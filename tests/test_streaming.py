@@ -331,3 +331,31 @@ def test_session_job_over_several_micro_batches_equals_batch(spark, sf001):
     batch = sessions.user_sessions(events).filter(F.col("session_end") <= F.lit(final_watermark))
     assert streamed.count() > 0
     assert_same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)), "sessions, several batches")
+
+
+def test_raw_landing_across_a_restart_equals_the_topic(spark, sf001):
+    from pyspark.sql import Window
+
+    base = tempfile.mkdtemp(prefix="stream-landing-restart-")
+    src, landing, ckpt = f"{base}/src", f"{base}/landing", f"{base}/ckpt"
+    messages = spark.read.parquet(f"{sf001}/behavior_messages.parquet")
+    arrival = Window.orderBy("broker_ts", "kafka_partition", "kafka_offset")
+    parts = messages.withColumn("_part", F.ntile(4).over(arrival)).cache()
+
+    def arrive(i):
+        parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        jobs.start_raw_landing(replay_stream(spark, src, max_files_per_trigger=1), landing, ckpt,
+                               available_now=True).awaitTermination()
+
+    arrive(1)
+    arrive(2)
+    run()
+    arrive(3)
+    arrive(4)
+    run()
+    run()
+    parts.unpersist()
+    landed = spark.read.parquet(landing).select(*messages.columns)
+    assert_same_rows(spark_rows(landed), spark_rows(messages), "landing across restarts")
