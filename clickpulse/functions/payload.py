@@ -20,9 +20,9 @@ INT_FIELDS = ("user_id", "item_id", "category_id")
 ERROR_NOT_JSON = "not_json"
 
 # An integer in decimal, optionally with a zero fraction ("12", "-3", "12.0").
-_INTEGRAL_TEXT = r"^(-?[0-9]+)(?:\.0+)?$"
+_INTEGRAL_TEXT = r"^(-?[0-9]+)(?:\.0+)?\z"
 # The only accepted event-time layout: yyyy-MM-dd HH:mm:ss, every part padded.
-_EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # JSON insignificant whitespace before the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
@@ -33,17 +33,23 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null when it is not valid JSON.
+
+    Spark's parser ignores what follows a complete value, so the text is parsed
+    as the first element of an array that ends with a hash of the text: only a
+    single value leaves that hash in second place (see ``is_object``).
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when the text parsed and its top-level value is an object."""
-    return parsed.isNotNull() & F.regexp_like(text, F.lit(_OBJECT_START))
+    """True when the text is one JSON object and nothing else."""
+    alone = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text)
+    return F.coalesce(alone & F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False))
 
 
 def field_variant(parsed: Column, name: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+    return F.try_variant_get(parsed, f"$[0].{name}", "variant")
 
 
 def field_is_string(parsed: Column, name: str) -> Column:
@@ -54,14 +60,22 @@ def field_is_string(parsed: Column, name: str) -> Column:
 def int_field(parsed: Column, name: str) -> Column:
     """The field as INT, or null when missing, null, fractional, boolean,
     non-numeric text or outside 32 bits."""
-    text = F.try_variant_get(parsed, f"$.{name}", "string")
+    text = field_text(parsed, name)
+    # A number written with an exponent (1e7) is stored as a double.
+    number = F.try_variant_get(parsed, f"$[0].{name}", "double")
+    whole = F.when(~field_is_string(parsed, name) & (number == F.floor(number)), number.cast("decimal(38,0)").try_cast("int"))
     # The integer part of integral text; '' (no match) casts to null.
-    return F.regexp_extract(text, _INTEGRAL_TEXT, 1).try_cast("int")
+    return F.when(text.contains("E"), whole).otherwise(F.regexp_extract(text, _INTEGRAL_TEXT, 1).try_cast("int"))
+
+
+def field_text(parsed: Column, name: str) -> Column:
+    """The field's value as text, whatever its JSON type."""
+    return F.try_variant_get(parsed, f"$[0].{name}", "string")
 
 
 def string_field(parsed: Column, name: str) -> Column:
     """The field's text when it is a JSON string, else null."""
-    return F.when(field_is_string(parsed, name), F.try_variant_get(parsed, f"$.{name}", "string"))
+    return F.when(field_is_string(parsed, name), field_text(parsed, name))
 
 
 def event_time(text: Column) -> Column:

@@ -15,30 +15,12 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions import payload as P
 
+GATE_MESSAGE = "undecodable record"
 EVENT_FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
-def spread_for_decoding(messages: DataFrame) -> DataFrame:
-    """Spread an under-partitioned batch of records over the cluster's cores.
-
-    Decoding costs CPU per record.  A scan of a few large files (or a file
-    with a single row group) can yield fewer tasks than there are cores, and
-    Spark cannot split a row group; then the records are redistributed
-    round-robin first.  A scan with enough partitions -- any large input --
-    is left as it is, so no shuffle is added at scale.  Streams are left
-    alone (their parallelism is the source's).
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores)
-
-
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``error`` and the typed fields ``user_id`` .. ``ts`` to each record."""
-    messages = spread_for_decoding(messages)
     staged = messages.withColumn("_text", P.payload_text(F.col(value_col))).withColumn(
         "_json", P.parse_payload(F.col("_text"))
     )
@@ -48,9 +30,10 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         "item_id": P.int_field(parsed, "item_id"),
         "category_id": P.int_field(parsed, "category_id"),
         "behavior": P.string_field(parsed, "behavior"),
-        "ts": P.event_time(P.string_field(parsed, "ts")),
+        "ts_text": P.string_field(parsed, "ts"),
     }
     staged = staged.withColumns({f"_{name}": expr for name, expr in fields.items()})
+    staged = staged.withColumn("_ts", P.event_time(F.col("_ts_text")))
     error = F.when(~P.is_object(F.col("_text"), parsed), F.lit(P.ERROR_NOT_JSON))
     for name in P.FIELD_ORDER:
         error = error.when(F.col(f"_{name}").isNull(), F.lit(name))
@@ -100,7 +83,7 @@ def strict_decode(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition
     """
     decoded = with_decoded(messages)
     message = F.concat(
-        F.lit("undecodable record: partition "),
+        F.lit(f"{GATE_MESSAGE}: partition "),
         F.col("kafka_partition").cast("string"),
         F.lit(" offset "),
         F.col("kafka_offset").cast("string"),
@@ -121,7 +104,7 @@ def event_time_text(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partiti
     )
     parsed = F.col("_json")
     staged = staged.withColumn("_has_ts", P.is_object(F.col("_text"), parsed) & P.field_is_string(parsed, "ts"))
-    staged = staged.withColumn("ts_text", F.try_variant_get(parsed, "$.ts", "string"))
+    staged = staged.withColumn("ts_text", P.field_text(parsed, "ts"))
     staged = staged.withColumn("ts", P.event_time(F.col("ts_text")))
     return rows_where(staged, F.col("_has_ts"), [*keep, "ts_text", "ts"])
 

@@ -8,13 +8,14 @@ cast, so both spellings give the same integer.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse import settings
 from clickpulse.functions.documents import full_document, window_doc_id
-from clickpulse.operators.sizing import broadcast_if_small
 
 SOURCE_FIELDS = StructType(
     [StructField(name, StringType()) for name in ("itemId", "cnt", "bayCnt", "showCnt", "@timestamp", "to")]
@@ -49,23 +50,13 @@ def window_documents(docs: DataFrame, indices=settings.COUNT_INDICES) -> DataFra
 def duplicate_documents(docs: DataFrame) -> DataFrame:
     """Logical windows stored more than once, with all their ids (sorted).
 
-    Copies are counted first with a plain aggregate; only windows stored two
-    or more times are joined back to gather their ids, so no id list is built
-    for the (usually many) windows stored once.  The joined key set is
-    broadcast when its size allows.
+    One aggregate gathers ids and counts; the many windows stored once are
+    dropped after it.  A document without a readable item or window is a copy
+    of nothing.
     """
-    parsed = window_documents(docs).select(*LOGICAL_KEY, "doc_id")
-    repeated = (
-        parsed.groupBy(*LOGICAL_KEY)
-        .agg(F.count(F.lit(1)).alias("n_docs"))
-        .filter(F.col("n_docs") >= 2)
-        .select(*[F.col(k).alias(f"_r_{k}") for k in LOGICAL_KEY], "n_docs")
-    )
-    same_window = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in LOGICAL_KEY]
-    copies = parsed.join(broadcast_if_small(repeated), same_window).select(*LOGICAL_KEY, "n_docs", "doc_id")
-    return copies.groupBy(*LOGICAL_KEY).agg(
-        F.first("n_docs").alias("n_docs"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids")
-    )
+    parsed = window_documents(docs).select(*LOGICAL_KEY, "doc_id").dropna(subset=LOGICAL_KEY)
+    found = parsed.groupBy(*LOGICAL_KEY).agg(F.count(F.lit(1)).alias("n_docs"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+    return found.filter(F.col("n_docs") >= 2)
 
 
 def compact_documents(docs: DataFrame) -> DataFrame:
@@ -73,15 +64,19 @@ def compact_documents(docs: DataFrame) -> DataFrame:
 
     Ties on ``indexed_at`` go to the greatest ``doc_id``.  The winner is
     chosen with a ``max`` over (indexed_at, doc_id, source), which Spark
-    pre-aggregates in each task.  Documents of other indices are all kept.
+    pre-aggregates in each task.  Documents of other indices and those without a
+    readable item or window are all kept.
     """
     parsed = window_documents(docs)
-    latest = parsed.groupBy(*LOGICAL_KEY).agg(
+    complete = functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in LOGICAL_KEY])
+    unreadable = parsed.filter(~complete)
+    latest = parsed.filter(complete).groupBy(*LOGICAL_KEY).agg(
         F.max(F.struct("indexed_at", "doc_id", "source")).alias("w")
     )
     kept = latest.select("index_name", "w.doc_id", "w.indexed_at", "w.source")
     others = docs.filter(~F.col("index_name").isin(*settings.COUNT_INDICES) | F.col("index_name").isNull())
-    return kept.unionByName(others.select("index_name", "doc_id", "indexed_at", "source"))
+    columns = ["index_name", "doc_id", "indexed_at", "source"]
+    return kept.unionByName(others.select(*columns)).unionByName(unreadable.select(*columns))
 
 
 def documents_to_delete(docs: DataFrame) -> DataFrame:
@@ -155,11 +150,8 @@ def upsert_full_index(existing: DataFrame, counts: DataFrame, index_name: str =
     New documents replace stored ones with the same id; stored documents
     with other ids stay unchanged.  Returns doc_id, source, is_new.
     """
-    new_docs = counts.select(
-        window_doc_id().alias("doc_id"), full_document().alias("source"), F.lit(True).alias("is_new")
-    )
-    stored = existing.filter(F.col("index_name") == index_name).select(
-        "doc_id", "source", F.lit(False).alias("is_new")
+    new_docs = counts.select(window_doc_id().alias("doc_id"), full_document().alias("new_source"))
+    stored = existing.filter(F.col("index_name") == index_name).select("doc_id", "source")
+    return stored.join(new_docs, "doc_id", "full_outer").select(
+        "doc_id", F.coalesce("new_source", "source").alias("source"), F.col("new_source").isNotNull().alias("is_new")
     )
-    kept = stored.join(new_docs.select("doc_id"), "doc_id", "left_anti")
-    return new_docs.unionByName(kept)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.operators import counting
-from clickpulse.operators.sizing import broadcast_if_small
 from clickpulse.session import materialize
 
 SLIDE_MS = 30_000
@@ -140,7 +139,7 @@ def watermark_drops(
         "item_id int, behavior string, broker_ts timestamp, kafka_partition int, kafka_offset long, "
         "_ts_us long, _range int, _within long",
     )
-    ev = scanned.join(broadcast_if_small(prefix), "_range", "left")
+    ev = scanned.join(prefix, "_range", "left")
     watermark_us = F.greatest(F.col("_before"), F.col("_within")) - F.lit(delay_ms * 1000)
     first_start = F.floor(F.col("_ts_us") / F.lit(slide_ms * 1000)) * F.lit(slide_ms)
     starts = F.array(*[first_start - F.lit(k * slide_ms) for k in range(size_ms // slide_ms)])

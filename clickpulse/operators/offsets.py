@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.sizing import broadcast_if_small
-
-# Largest number of consumer groups the lag report expands over; group names
-# are configuration, not data, but the bound keeps the expansion honest.
-MAX_GROUPS = 10_000
-
 
 def latest_commits(offsets: DataFrame, group: str | None = None) -> DataFrame:
     """Each group's current position per partition: its latest commit.
@@ -26,18 +20,14 @@ def latest_commits(offsets: DataFrame, group: str | None = None) -> DataFrame:
     return latest.select("consumer_group", "kafka_partition", F.col("c.committed_offset").alias("committed_offset"))
 
 
-def committed_positions(
-    offsets: DataFrame, group: str, partitions: list[int] | None = None, max_partitions: int = 100_000
-) -> dict[int, int]:
+def committed_positions(offsets: DataFrame, group: str, partitions: list[int] | None = None) -> dict[int, int]:
     """A group's latest committed offset per partition, as Kafka ``startingOffsets``.
 
     One value per topic partition reaches the driver (a topic has at most
     thousands).  ``partitions`` lists partitions to include even without a
     commit; they start from the earliest offset (-2).
     """
-    rows = latest_commits(offsets, group).limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} partitions committed for {group!r}")
+    rows = latest_commits(offsets, group).collect()
     positions = {int(p): -2 for p in (partitions or [])}
     positions.update({r["kafka_partition"]: r["committed_offset"] for r in rows})
     return positions
@@ -46,13 +36,11 @@ def committed_positions(
 def unread_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's start offset (all records where no start is known).
 
-    ``starts`` has one row per partition; after a size check it is
-    broadcast, so the records are filtered where they are read, without a
-    shuffle (a topic has few partitions, so a shuffle on the partition
-    number would put each one in a single task).
+    ``starts`` has one row per topic partition, so adaptive execution copies it
+    to the tasks and the records are filtered where they are read.
     """
     small = starts.select("kafka_partition", F.col("committed_offset").alias("_start"))
-    joined = messages.join(broadcast_if_small(small), "kafka_partition", "left")
+    joined = messages.join(small, "kafka_partition", "left")
     return joined.filter(F.col("_start").isNull() | (F.col("kafka_offset") >= F.col("_start"))).drop("_start")
 
 
@@ -64,16 +52,13 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
     unread = (
         messages.select("kafka_partition", "kafka_offset")
-        .join(broadcast_if_small(commits), "kafka_partition")
+        .join(commits, "kafka_partition")
         .filter(F.col("kafka_offset") >= F.col("committed_offset"))
         .groupBy("consumer_group", "kafka_partition")
         .agg(F.count(F.lit(1)).alias("_unread"))
     )
-    groups = [r[0] for r in offsets.select("consumer_group").distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} consumer groups; report per group instead")
-    groups_col = F.array(*[F.lit(g) for g in sorted(g for g in groups if g is not None)]).cast("array<string>")
-    pairs = per_partition.withColumn("consumer_group", F.explode(groups_col))
+    groups = offsets.agg(F.collect_set("consumer_group").alias("groups")).scalar()
+    pairs = per_partition.withColumn("_groups", groups).withColumn("consumer_group", F.explode("_groups"))
     report = pairs.join(commits, ["consumer_group", "kafka_partition"], "left").join(
         unread, ["consumer_group", "kafka_partition"], "left"
     )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.session import materialize
+
 QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -77,14 +79,8 @@ def heavy_hitters(
     ``share`` and none below ``share - 2 * error``.
     """
     capacity = int(round(1.0 / error))
-    summaries = values.select(key).mapInPandas(
-        _misra_gries(key, capacity), f"{key} long, est long"
-    )
+    summaries = materialize(values.select(key).mapInPandas(_misra_gries(key, capacity), f"{key} long, est long"))
     merged = summaries.groupBy(key).agg(F.sum("est").alias("est"))
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col(key).isNull(), F.col("est"))).over(everything)
-    with_total = merged.withColumn("_total", total)
-    hits = with_total.filter(
-        F.col(key).isNotNull() & (F.col("est") >= F.lit(share - error) * F.col("_total"))
-    )
+    total = summaries.filter(F.col(key).isNull()).agg(F.sum("est")).scalar()
+    hits = merged.filter(F.col(key).isNotNull() & (F.col("est") >= F.lit(share - error) * total))
     return hits.select(F.col(key).cast("int").alias(key), F.col("est").alias(estimate_col))

@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.decoding import rejected_messages, strict_decode
+from clickpulse.operators.decoding import GATE_MESSAGE, rejected_messages, strict_decode
+
 
 def first_rejected(messages: DataFrame) -> DataFrame:
     """The earliest undecodable record by (partition, offset), as a one-row aggregate."""
@@ -28,7 +29,9 @@ def run_strict_gate(messages: DataFrame) -> DataFrame:
     try:
         strict_decode(messages).write.format("noop").mode("overwrite").save()
     except PySparkException as exc:
-        message = str(exc).splitlines()[0][:1000]
+        if GATE_MESSAGE not in str(exc):
+            raise
+        message = str(exc)
     return first_rejected(messages).select(
         F.lit(message is not None).alias("stopped"),
         "kafka_partition",

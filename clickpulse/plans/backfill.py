@@ -17,7 +17,7 @@ from clickpulse.operators import counting, distinct, documents, filtering, ranki
 from clickpulse.operators.encoding import encode_wire_events as _encode
 from clickpulse.operators.profiling import behavior_profile
 from clickpulse.operators.sketches import window_view_quantiles
-from clickpulse.sinks.files import write_partitioned_counts
+from clickpulse.sinks.files import read_written, write_partitioned_counts
 from clickpulse.sinks.index_store import FileIndexStore
 from clickpulse.session import new_run_dir
 from clickpulse.sources.tables import read_behavior_log
@@ -238,7 +238,7 @@ def window_counts_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "window_counts_to_files") + "/counts"
     counts = window_counts_with_date(log_item_counts(spark, tables_dir))
     write_partitioned_counts(counts, out)
-    return spark.read.parquet(out).select(*COUNT_COLUMNS, "window_date")
+    return read_written(spark, out, counts.schema.simpleString()[7:-1].replace(":", " ")).select(*COUNT_COLUMNS, "window_date")
 
 
 def item_activity_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

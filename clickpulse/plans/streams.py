@@ -11,17 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse import settings
+from clickpulse.schemas import MESSAGE_SCHEMA
 from clickpulse.session import new_run_dir
 from clickpulse.sinks.index_store import FileIndexStore
+from clickpulse.sinks.files import read_written
+from clickpulse.sources.tables import table_path
 from clickpulse.sources.topic import replay_stream
 from clickpulse.streaming import jobs
 
+# Stored files that a replay takes into one micro-batch.
+FILES_PER_BATCH = 64
 RAW_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "broker_ts", "message_key", "value"]
 
 
 def _topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored topic records as a stream, oldest files first."""
-    return replay_stream(spark, f"{tables_dir.rstrip('/')}/behavior_messages*.parquet")
+    return replay_stream(spark, table_path(tables_dir, "behavior_messages"), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _run_fanout(spark: SparkSession, tables_dir: str, job: str, quarantine: bool) -> FileIndexStore:
@@ -87,7 +92,7 @@ def raw_message_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.start_raw_landing(
         _topic_replay(spark, tables_dir), landing, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
-    return spark.read.parquet(landing).select(*RAW_COLUMNS)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(landing).select(*RAW_COLUMNS)
 
 
 def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +102,5 @@ def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.start_user_session_stream(
         _topic_replay(spark, tables_dir), path, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
-    return spark.read.schema(
-        "user_id int, session_start timestamp, session_end timestamp, events bigint, buy_cnt bigint, view_cnt bigint"
-    ).parquet(path)
+    columns = "user_id int, session_start timestamp, session_end timestamp, events bigint, buy_cnt bigint, view_cnt bigint"
+    return read_written(spark, path, columns)

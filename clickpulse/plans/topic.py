@@ -14,6 +14,7 @@ from clickpulse import settings
 from clickpulse.operators import counting, decoding, filtering, lateness, offsets, redelivery, sketches
 from clickpulse.plans.backfill import COUNT_COLUMNS
 from clickpulse.session import materialize, new_run_dir
+from clickpulse.sinks.files import read_written
 from clickpulse.sinks.quarantine import write_quarantine
 from clickpulse.operators.strictness import run_strict_gate
 from clickpulse.schemas import EVENT_COLUMNS
@@ -43,7 +44,8 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = decoding.rejected_messages(read_messages(spark, tables_dir))
     path = new_run_dir(spark, "validate_events") + "/quarantine"
     write_quarantine(rejected, path, batch_id=0)
-    return spark.read.parquet(path).select("kafka_partition", "kafka_offset", "error", "value")
+    columns = "kafka_partition int, kafka_offset long, error string, value binary"
+    return read_written(spark, path, columns).select("kafka_partition", "kafka_offset", "error", "value")
 
 
 def message_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

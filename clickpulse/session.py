@@ -9,7 +9,6 @@ folder; a cluster session without it is a configuration error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,12 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark)
-    path = f"{root}/clickpulse/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh path under the checkpoint root for one run of ``job``; writers create it."""
+    return f"{checkpoint_root(spark)}/clickpulse/{job}/{uuid.uuid4().hex}"
 
 
 def build_session(app_name: str = "clickpulse", master: str | None = None) -> SparkSession:

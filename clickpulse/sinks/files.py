@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,12 +11,11 @@ def write_partitioned_counts(counts: DataFrame, path: str, partition_col: str =
 
     Dynamic partition overwrite makes a rerun (or a retried job) replace the
     dates it produces and leave other dates alone, so no rows are duplicated.
-    Rows are clustered by the partition column first so each task writes few
-    files per date.
+    Rows are brought together by date first so each task writes few files; a
+    date larger than a task's share is split over several.
     """
     (
-        counts.repartition(partition_col)
-        .sortWithinPartitions(partition_col)
+        counts.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -24,6 +23,14 @@ def write_partitioned_counts(counts: DataFrame, path: str, partition_col: str =
     )
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a table that a job wrote; no rows when it had none to write."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch under ``batch=<id>``; a replayed batch replaces its own files."""
     (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.index_docs import parse_sources
-from clickpulse.sinks.files import write_batch_partition
+from clickpulse.sinks.files import read_written, write_batch_partition
 
 
 class FileIndexStore:
@@ -34,7 +34,7 @@ class FileIndexStore:
 
     def read(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
         """Current documents: the latest write of each id."""
-        stored = spark.read.parquet(self.root)
+        stored = read_written(spark, self.root, "doc_id string, document string, index_name string, batch long")
         if index_name is not None:
             stored = stored.filter(F.col("index_name") == index_name)
         latest = stored.groupBy("index_name", "doc_id").agg(

@@ -88,10 +88,16 @@ def replay_stream(
 ) -> DataFrame:
     """Replay stored topic records (Parquet) as a stream.
 
-    ``path`` is a folder or a glob of Parquet files with the message columns.
-    Files are taken oldest first, like offsets from the earliest position.
+    ``path`` is a file, a folder or a glob of Parquet files with the message
+    columns.  Files are taken oldest first, like offsets from the earliest position.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # A stream source lists folders; a name filter makes one file or folder of them.
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if "*" not in path and files.exists(target) and files.getFileStatus(target).isFile():
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

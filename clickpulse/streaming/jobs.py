@@ -5,13 +5,11 @@ Every job takes a streaming DataFrame of topic records (from
 :func:`~clickpulse.sources.topic.replay_stream`) and a checkpoint folder, so
 a restart resumes where the last committed micro-batch ended.
 
-Counting runs in *update* mode and publishes through ``foreachBatch``:
-each micro-batch writes the item windows whose counts changed, under the
-stable id ``item:start_ms:end_ms``.  A later update of a window overwrites
-its document, the last windows are published as soon as their records are
-processed (nothing waits for the next record to close them), and a replayed
-micro-batch rewrites the same ids.  The watermark only bounds state: windows
-older than it are dropped from the state store.
+Arrival-time counting adds up stored partial counts: each micro-batch counts
+its own records, stores those counts under its batch id, and publishes the sums
+of the item windows it touched under the stable id ``item:start_ms:end_ms``.  No
+record is ever too late, whatever order topic partitions are read in; a replayed
+micro-batch replaces its own partial counts and rewrites the same ids.
 """
 
 from __future__ import annotations
@@ -24,14 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse import settings
 from clickpulse.functions.documents import keyed_document, window_doc_id
+from clickpulse.functions.windows import ms_to_date
 from clickpulse.operators import counting, decoding, filtering
 from clickpulse.operators.documents import publish_counts
+from clickpulse.operators.offsets import unread_from
+from clickpulse.sinks.files import write_batch_partition
+from clickpulse.sinks.quarantine import write_quarantine
 
-# How far one topic partition's arrival times may trail the newest seen before
-# its records are dropped from windows already evicted from state.  Update mode
-# publishes every change, so this only bounds state; keep it above the largest
-# expected gap between partitions (for example while one catches up).
-ARRIVAL_LATENESS = "10 minutes"
+PARTIAL_COUNTS = "item_id int, buy_cnt long, view_cnt long, window_start_ms long, window_end_ms long, batch long, window_date date"
+WINDOW_KEY = ["item_id", "window_start_ms", "window_end_ms"]
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -48,33 +47,58 @@ def counted_events(messages: DataFrame, allowed=settings.COUNTED_BEHAVIORS) -> D
     return filtering.filter_behaviors(events, allowed)
 
 
-def arrival_counts(
-    messages: DataFrame,
+def counting_batches(
+    publish,
+    partials_path: str,
     size: str = settings.WINDOW_SIZE,
     slide: str = settings.WINDOW_SLIDE,
-    lateness: str = ARRIVAL_LATENESS,
-) -> DataFrame:
-    """Item window counts on the arrival clock, with a watermark that bounds state."""
-    events = counted_events(messages).withWatermark("broker_ts", lateness)
-    return counting.item_window_counts(events, "broker_ts", size, slide)
+    quarantine_path: str | None = None,
+):
+    """A ``foreachBatch`` function that counts records and publishes running item window counts.
+
+    Records are decoded once, for the counts and the quarantine.  ``publish``
+    receives the complete counts of every window that the micro-batch touched.
+    Partial counts are filed by window date, so only the dates in question are
+    read again.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = decoding.with_decoded(batch).persist()
+        try:
+            if quarantine_path:
+                write_quarantine(decoded.filter(F.col("error").isNotNull()), quarantine_path, batch_id)
+            counts = counting.item_window_counts(decoded.filter(F.col("error").isNull()), "broker_ts", size, slide)
+            dated = counts.withColumn("window_date", ms_to_date(F.col("window_start_ms")))
+            write_batch_partition(dated, partials_path, batch_id, ("window_date",))
+        finally:
+            decoded.unpersist()
+        stored = spark.read.schema(PARTIAL_COUNTS).parquet(partials_path)
+        touched = stored.filter(F.col("batch") == batch_id)
+        dates = [r.window_date for r in touched.select("window_date").distinct().collect()]
+        sums = (
+            stored.filter(F.col("window_date").isin(dates) & (F.col("batch") <= batch_id))
+            .join(touched.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
+            .groupBy(*WINDOW_KEY)
+            .agg(F.sum("buy_cnt").alias("buy_cnt"), F.sum("view_cnt").alias("view_cnt"))
+        )
+        publish(sums, batch_id)
+
+    return run
 
 
 @dataclass
 class FanoutJob:
-    """Handles of the counting and quarantine queries of the live job."""
+    """Handle of the live job."""
 
     counts: StreamingQuery
-    quarantine: StreamingQuery | None
 
     def await_termination(self) -> None:
         self.counts.awaitTermination()
-        if self.quarantine is not None:
-            self.quarantine.awaitTermination()
 
     def stop(self) -> None:
-        for q in (self.counts, self.quarantine):
-            if q is not None and q.isActive:
-                q.stop()
+        if self.counts.isActive:
+            self.counts.stop()
 
 
 def publish_feeds(writer, indices=settings.COUNT_INDICES):
@@ -98,7 +122,6 @@ def start_item_activity_stream(
     quarantine_path: str | None = None,
     size: str = settings.WINDOW_SIZE,
     slide: str = settings.WINDOW_SLIDE,
-    lateness: str = ARRIVAL_LATENESS,
     available_now: bool = False,
     trigger_interval: str | None = "10 seconds",
 ) -> FanoutJob:
@@ -106,28 +129,13 @@ def start_item_activity_stream(
 
     ``writer`` is a :class:`~clickpulse.sinks.elastic.BulkIndexWriter` or a
     :class:`~clickpulse.sinks.index_store.FileIndexStore`.  Records that fail
-    decoding go to ``quarantine_path`` (Parquet, exactly once through the
-    file sink's own log) with their reason.  Keep the trigger interval well
-    below the slide so arrival windows close promptly.
+    decoding go to ``quarantine_path`` (Parquet, one partition per micro-batch)
+    with their reason.  Keep the trigger interval well below the slide so
+    arrival windows close promptly.
     """
-    counts = arrival_counts(messages, size, slide, lateness)
-    count_writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(publish_feeds(writer))
-        .option("checkpointLocation", f"{checkpoint_dir}/counts")
-    )
-    counts_query = _trigger(count_writer, available_now, trigger_interval).start()
-    quarantine_query = None
-    if quarantine_path:
-        rejected = decoding.rejected_messages(messages)
-        q_writer = (
-            rejected.writeStream.format("parquet")
-            .option("path", quarantine_path)
-            .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-            .outputMode("append")
-        )
-        quarantine_query = _trigger(q_writer, available_now, trigger_interval).start()
-    return FanoutJob(counts_query, quarantine_query)
+    run = counting_batches(publish_feeds(writer), f"{checkpoint_dir}/partial-counts", size, slide, quarantine_path)
+    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/counts")
+    return FanoutJob(_trigger(w, available_now, trigger_interval).start())
 
 
 def start_event_time_stream(
@@ -187,8 +195,8 @@ def publish_purchase_only(writer, index_name: str = settings.INDEX_PURCHASE_ONLY
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        only = (F.col("buy_cnt") > 0) & (F.col("view_cnt") == 0)
-        docs = batch.select(
+        only = F.col("view_cnt") == 0
+        docs = batch.filter("buy_cnt > 0").select(  # a window without purchases was never published
             F.lit(index_name).alias("index_name"),
             window_doc_id().alias("doc_id"),
             F.when(only, keyed_document(cnt="buy_cnt")).alias("document"),
@@ -202,17 +210,14 @@ def start_purchase_only_stream(
     messages: DataFrame,
     writer,
     checkpoint_dir: str,
-    lateness: str = ARRIVAL_LATENESS,
     available_now: bool = False,
     trigger_interval: str | None = "5 seconds",
 ) -> StreamingQuery:
     """The short-window job: 20 s windows every 10 s of arrival time, purchase-only items indexed."""
-    counts = arrival_counts(messages, settings.SHORT_WINDOW_SIZE, settings.SHORT_WINDOW_SLIDE, lateness)
-    w = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(publish_purchase_only(writer))
-        .option("checkpointLocation", f"{checkpoint_dir}/counts")
+    run = counting_batches(
+        publish_purchase_only(writer), f"{checkpoint_dir}/partial-counts", settings.SHORT_WINDOW_SIZE, settings.SHORT_WINDOW_SLIDE
     )
+    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/counts")
     return _trigger(w, available_now, trigger_interval).start()
 
 
@@ -247,7 +252,6 @@ def start_resumed_stream(
     checkpoint_dir: str,
     size: str = settings.WINDOW_SIZE,
     slide: str = settings.WINDOW_SLIDE,
-    lateness: str = ARRIVAL_LATENESS,
     available_now: bool = False,
     trigger_interval: str | None = "10 seconds",
 ) -> StreamingQuery:
@@ -263,15 +267,8 @@ def start_resumed_stream(
     even fetched, and register an :class:`OffsetCommitter` to record new
     positions after each written batch.
     """
-    from clickpulse.operators.offsets import unread_from
-
-    resumed = unread_from(messages, starts)
-    counts = arrival_counts(resumed, size, slide, lateness)
-    w = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(publish_feeds(writer))
-        .option("checkpointLocation", f"{checkpoint_dir}/counts")
-    )
+    run = counting_batches(publish_feeds(writer), f"{checkpoint_dir}/partial-counts", size, slide)
+    w = unread_from(messages, starts).writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/counts")
     return _trigger(w, available_now, trigger_interval).start()
 
 
@@ -280,7 +277,7 @@ def start_user_session_stream(
     sessions_path: str,
     checkpoint_dir: str,
     gap_minutes: int = 30,
-    lateness: str = "10 minutes",
+    lateness: str = "7 hours",
     available_now: bool = False,
     trigger_interval: str | None = "1 minute",
 ) -> StreamingQuery:
@@ -291,7 +288,8 @@ def start_user_session_stream(
     ``session_window`` merges a user's sessions in the state store as records
     arrive, also when a late record bridges two sessions; a session is
     written once the watermark (latest event time minus ``lateness``) passes
-    its end.  The Parquet sink records each micro-batch in its own log, so a
+    its end.  ``lateness`` must exceed the longest delay of an event (clients
+    send up to six hours late); events later than that open no session.  The Parquet sink records each micro-batch in its own log, so a
     restart writes no session twice.
 
     ``session_window`` joins sessions that merely touch, so it is given a gap
