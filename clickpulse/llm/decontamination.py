@@ -13,11 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.llm.texts import small_side
 from clickpulse.session import materialize
 
-#: Sketches up to this many rows (16 bytes each) are copied to every executor.
-BROADCAST_ROWS = 1_000_000
-
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters, marks and digits."""
@@ -62,9 +60,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
     shorter than one shingle leak nowhere; rows that share an id are judged as
     one text.
     """
-    sketch = materialize(item_sketches(items, shingle_words, threshold))
-    if sketch.count() <= BROADCAST_ROWS:
-        sketch = F.broadcast(sketch)
+    sketch = small_side(item_sketches(items, shingle_words, threshold))
     hashed = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("w"))
     shingled = hashed.select("doc_id", F.explode(_shingle_hashes(F.col("w"), shingle_words)).alias("h"))
     candidates = materialize(shingled.join(sketch, "h").select("doc_id", "item_id").distinct())
@@ -72,7 +68,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
     item_words = items.select("item_id", words(F.col("text")).alias("w"))
     item_shingles = item_words.select("item_id", F.explode(_shingle_texts(F.col("w"), shingle_words)).alias("shingle")).distinct()
     sizes = item_shingles.groupBy("item_id").agg(F.count("*").alias("shingles"))
-    suspects = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("w"))
+    suspects = docs.join(small_side(candidates.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("w"))
     doc_shingles = suspects.select("doc_id", F.explode(F.array_distinct(_shingle_texts(F.col("w"), shingle_words))).alias("shingle"))
     shared = doc_shingles.join(item_shingles, "shingle").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"))
     return (
@@ -86,4 +82,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
 def drop_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs``, all columns, whose text contains no benchmark item."""
     leaks = find_leaks(docs, items, shingle_words, threshold)
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small_side(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.texts import Adam, keep_texts, score_texts
+from clickpulse.llm.texts import Adam, keep_texts, score_texts, some_rows
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -80,8 +80,8 @@ def sample_windows(labelled: DataFrame, most: int = SAMPLE_TEXTS) -> list[tuple[
     """One window from a random place of each of up to ``most`` texts, with its ``lang``."""
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int")
     cut = F.substring(F.col("text"), place + 1, F.lit(WINDOW)).cast("binary")
-    chosen = labelled.where("text is not null and lang is not null").select(F.xxhash64("doc_id").alias("order"), "doc_id", cut.alias("cut"), "lang")
-    return [(bytes(r.cut)[:WINDOW], r.lang) for r in chosen.orderBy("order", "doc_id").limit(most).collect()]
+    chosen = some_rows(labelled.where("text is not null and lang is not null"), most)
+    return [(bytes(r.cut)[:WINDOW], r.lang) for r in chosen.select(cut.alias("cut"), "lang").collect()]
 
 
 def train_language_model(samples: list[tuple[bytes, str]], epochs: int = 4, seed: int = 7) -> LanguageModel:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
+from clickpulse.llm.texts import small_side
 from clickpulse.session import materialize
 
 BITS = 64
@@ -83,7 +84,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs``, all columns, without those whose group of near copies has a smaller doc_id."""
     groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    later = small_side(groups.where("doc_id != component_id").select("doc_id"))
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def _bits(fp: np.ndarray) -> np.ndarray:

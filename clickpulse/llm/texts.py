@@ -9,8 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.session import materialize
+
 #: Text bytes a task handles in one go.
 BATCH_BYTES = 8_000_000
+#: Rows of a few numbers (some 20 MB) that may be copied to every task.
+BROADCAST_ROWS = 1_000_000
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -53,6 +57,26 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def some_rows(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows, chosen by a hash of doc_id, so at random and repeatably.
+
+    A share of all rows is filtered where they are read, so tasks send the
+    driver no more than it keeps, however many tasks there are.
+    """
+    share = min(1.0, 1.1 * most / max(rows.count(), 1))
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < int(share * (1 << 31)) + 1)
+    return drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def small_side(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A side of a join with narrow rows, marked for copying to all tasks if it has up to ``most`` of them.
+
+    The rows are written once and counted; a larger side is joined by a shuffle.
+    """
+    written = materialize(rows)
+    return F.broadcast(written) if written.count() <= most else written
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> list[tuple[bytes, int]]:
     """Texts and labels of up to ``most`` labelled documents, for fitting on the driver.
 
@@ -62,8 +86,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .select("doc_id", F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
+    chosen = some_rows(chosen, most)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")  # at most ``most`` rows
     found = rows.where("text is not null").select("doc_id", "text", "label").collect()
     return [(bytes(r.text), r.label) for r in sorted(found, key=lambda r: r.doc_id)]
