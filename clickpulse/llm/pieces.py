@@ -33,7 +33,10 @@ UNIGRAM, BPE = 1, 2
 NORMAL, CONTROL, BYTE = 1, 3, 6
 UNKNOWN_PENALTY = 10.0
 #: Encoded words a task keeps for later batches.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 250_000
+#: Judged pairs of pieces that a task keeps.
+CACHE_PAIRS = 250_000
+BATCH_BYTES = 4_000_000
 
 
 @lru_cache(maxsize=2)
@@ -90,6 +93,8 @@ class PieceModel:
         cut = [self.marked_words(t) for t in texts]
         if len(self._words) > CACHE_WORDS:
             self._words = {}
+        if len(self._pairs) > CACHE_PAIRS:
+            self._pairs = {}
         self._encode_words(sorted(set().union(*cut).difference(self._words)))
         return [b"".join(map(self._words.__getitem__, words)) for words in cut]
 
@@ -161,7 +166,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model)
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, BATCH_BYTES):
             coded = pieces.encode(t or "" for t in batch.column(1).to_pylist())
             counts = np.fromiter((len(c) // 4 for c in coded), np.int32, len(coded))
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
@@ -177,8 +182,8 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 ids = part.column(1)
                 texts = [pieces.decode(i.values.to_numpy(zero_copy_only=False).tolist()) if i.is_valid else "" for i in ids]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
