@@ -6,7 +6,8 @@ distinct words are visited in sorted order, which is a depth-first walk of
 their trie: the forward pass of a word starts from the states already computed
 for the prefix it shares with the word before.
 
-For a UNIGRAM model the forward score is the sum of piece scores. For a BPE
+For a UNIGRAM model the forward score is the sum of piece scores; the result can
+differ from that of the sentencepiece library. For a BPE
 model a piece may follow another only if merging the two joined texts gives
 back exactly that pair; a sequence whose neighbours all pass is the BPE
 encoding, so one path survives and equals what merging the whole word gives.
