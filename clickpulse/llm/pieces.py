@@ -16,13 +16,13 @@ encoding, so one path survives and equals what merging the whole word gives.
 from __future__ import annotations
 
 import math
-import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -34,10 +34,12 @@ UNIGRAM, BPE = 1, 2
 NORMAL, CONTROL, BYTE = 1, 3, 6
 UNKNOWN_PENALTY = 10.0
 #: Encoded words a task keeps for later batches.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 600_000
 #: Judged pairs of pieces that a task keeps.
-CACHE_PAIRS = 250_000
-BATCH_BYTES = 4_000_000
+CACHE_PAIRS = 500_000
+BATCH_BYTES = 1_000_000
+#: Rows of ids decoded in one go.
+DECODE_ROWS = 200
 
 
 @lru_cache(maxsize=2)
@@ -65,15 +67,26 @@ class PieceModel:
             raise ValueError("a piece of this model crosses a word mark")
         if any(p.type not in (NORMAL, 2, CONTROL, BYTE) for p in proto.pieces) or not train.byte_fallback:
             raise ValueError("user-defined symbols and models without byte fallback are not supported")
-        self.byte_ids = [i for i, p in enumerate(proto.pieces) if p.type == BYTE]
+        # Each piece, and each single byte, as the four bytes of its id.
+        self.coded: dict[str | int, bytes] = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
+        self.coded |= {int(p.piece[3:5], 16): i.to_bytes(4, "little") for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.longest = max(map(len, self.ids))
+        sizes: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 2:
+                sizes.setdefault(piece[-3:], set()).add(len(piece))
+        self.endings = {end: (*sorted(found, reverse=True), 2, 1) for end, found in sizes.items()}  # lengths of the pieces that end so
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
-        self.surfaces = [
-            bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b""
-            for p in proto.pieces
-        ]
+        self.surfaces = pa.array(
+            [
+                bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b""
+                for p in proto.pieces
+            ],
+            pa.binary(),
+        )
         self.word = self._word_pattern()
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._characters = len(proto.pieces)  # characters outside the vocabulary are numbered from here
+        self._pairs: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
 
     def _word_pattern(self) -> re.Pattern:
@@ -99,15 +112,24 @@ class PieceModel:
         self._encode_words(sorted(set().union(*cut).difference(self._words)))
         return [b"".join(map(self._words.__getitem__, words)) for words in cut]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.surfaces.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of piece ids; a null list gives an empty text."""
+        found = self.surfaces.take(ids.flatten())
+        cuts = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(found), 0).to_numpy()))
+        cuts = cuts[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))]
+        data = memoryview(found.buffers()[2] or b"")
+        return [bytes(data[a:b]).removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
 
     def _encode_words(self, ordered: list[str]) -> None:
         forward = self._best if self.kind == UNIGRAM else self._merged
-        states: list = [(0.0, "")]  # for each prefix: score, last piece
+        states: list = [(0, "")]  # for each prefix: score (BPE: number of the last piece), last piece
         before = ""
         for word in ordered:
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del states[shared + 1 :]
             forward(word, states)
             self._words[word] = self._walk_back(word, states)
@@ -124,17 +146,22 @@ class PieceModel:
             states.append(best)
 
     def _merged(self, word: str, states: list) -> None:
-        ids, pairs, longest = self.ids, self._pairs, self.longest
+        ids, pairs, endings = self.ids, self._pairs, self.endings
+        numbers = self._characters + 0x110000
         for end in range(len(states), len(word) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                piece = word[start:end]
-                if piece in ids or start == end - 1:
-                    pair = (states[start][1], piece)
+            for size in endings.get(word[end - 3 : end], (2, 1)) if end > 2 else range(end, 0, -1):
+                if size > end:
+                    continue
+                piece = word[end - size : end]
+                number = ids.get(piece) or (self._characters + ord(piece) if size == 1 else None)
+                if number:
+                    before = states[end - size]
+                    pair = before[0] * numbers + number
                     fits = pairs.get(pair)
                     if fits is None:
-                        fits = pairs[pair] = self.merge(pair[0] + piece) == [p for p in pair if p]
+                        fits = pairs[pair] = self.merge(before[1] + piece) == [p for p in (before[1], piece) if p]
                     if fits:
-                        states.append((0.0, piece))
+                        states.append((number, piece))
                         break
 
     def merge(self, text: str) -> list[str]:
@@ -149,13 +176,13 @@ class PieceModel:
         return parts
 
     def _walk_back(self, word: str, states: list) -> bytes:
-        out, end = [], len(word)
+        out, end, coded = [], len(word), self.coded
         while end:
             piece = states[end][1]
-            found = self.ids.get(piece)
-            out += [found] if found is not None else [self.byte_ids[b] for b in reversed(piece.encode())]
+            out.append(coded.get(piece) or b"".join(coded[b] for b in piece.encode()))
             end -= len(piece)
-        return np.array(out[::-1], "<i4").tobytes()
+        out.reverse()
+        return b"".join(out)
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -183,11 +210,10 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                ids = part.column(1)
-                texts = [pieces.decode(i.values.to_numpy(zero_copy_only=False).tolist()) if i.is_valid else "" for i in ids]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+            for at in range(0, batch.num_rows, DECODE_ROWS):
+                part = batch.slice(at, DECODE_ROWS)
+                texts = pa.array(pieces.decode(part.column(1)), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "text"])
 
     rows = encoded.select("doc_id", "token_ids", "n_tokens")
     return rows.mapInArrow(run, "doc_id long, token_ids array<int>, n_tokens int, text string")
