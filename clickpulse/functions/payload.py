@@ -42,10 +42,14 @@ def parse_payload(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
+def is_alone(text: Column, parsed: Column) -> Column:
+    """True when the text is one JSON value and nothing else."""
+    return F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text)
+
+
 def is_object(text: Column, parsed: Column) -> Column:
     """True when the text is one JSON object and nothing else."""
-    alone = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text)
-    return F.coalesce(alone & F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False))
+    return F.coalesce(is_alone(text, parsed) & F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False))
 
 
 def field_variant(parsed: Column, name: str) -> Column:

@@ -10,7 +10,9 @@ use a half-decoded record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import payload as P
@@ -19,8 +21,8 @@ GATE_MESSAGE = "undecodable record"
 EVENT_FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
-def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``error`` and the typed fields ``user_id`` .. ``ts`` to each record."""
+def with_decoded(messages: DataFrame, value_col: str = "value", event_time: Callable[[Column], Column] = P.event_time) -> DataFrame:
+    """Add ``error`` and the typed fields ``user_id`` .. ``ts`` to each record; ``event_time`` reads the text of ``ts``."""
     staged = messages.withColumn("_text", P.payload_text(F.col(value_col))).withColumn(
         "_json", P.parse_payload(F.col("_text"))
     )
@@ -33,7 +35,7 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
         "ts_text": P.string_field(parsed, "ts"),
     }
     staged = staged.withColumns({f"_{name}": expr for name, expr in fields.items()})
-    staged = staged.withColumn("_ts", P.event_time(F.col("_ts_text")))
+    staged = staged.withColumn("_ts", event_time(F.col("_ts_text")))
     error = F.when(~P.is_object(F.col("_text"), parsed), F.lit(P.ERROR_NOT_JSON))
     for name in P.FIELD_ORDER:
         error = error.when(F.col(f"_{name}").isNull(), F.lit(name))

@@ -16,11 +16,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse import settings
 from clickpulse.functions.documents import full_document, window_doc_id
+from clickpulse.functions.windows import ms_to_date
 
 SOURCE_FIELDS = StructType(
     [StructField(name, StringType()) for name in ("itemId", "cnt", "bayCnt", "showCnt", "@timestamp", "to")]
 )
-_DIGITS = r"^-?[0-9]+$"
+_DIGITS = r"^-?[0-9]+\z"
 LOGICAL_KEY = ["index_name", "item_id", "window_start_ms", "window_end_ms"]
 
 
@@ -155,3 +156,29 @@ def upsert_full_index(existing: DataFrame, counts: DataFrame, index_name: str =
     return stored.join(new_docs, "doc_id", "full_outer").select(
         "doc_id", F.coalesce("new_source", "source").alias("source"), F.col("new_source").isNotNull().alias("is_new")
     )
+
+
+def daily_rollup(docs: DataFrame, index_name: str = settings.INDEX_FULL, window_ms: int = 60_000) -> DataFrame:
+    """Purchases and views per item and UTC day from the documents of the full index.
+
+    Windows overlap by half; those that start on a multiple of their length
+    cover each moment once, and only they are added up. Of documents for the
+    same item and window the latest written counts.
+    """
+    key = ["item_id", "window_start_ms", "window_end_ms"]
+    parsed = parse_sources(docs.filter(F.col("index_name") == index_name)).dropna(subset=[*key, "bay_cnt", "show_cnt"])
+    side_by_side = parsed.filter((F.col("window_end_ms") - F.col("window_start_ms") == window_ms) & (F.col("window_start_ms") % window_ms == 0))
+    latest = side_by_side.groupBy(*key).agg(F.max(F.struct("indexed_at", "doc_id", "bay_cnt", "show_cnt")).alias("last"))
+    return latest.groupBy("item_id", ms_to_date(F.col("window_start_ms")).alias("day")).agg(
+        F.sum("last.bay_cnt").alias("buy_cnt"), F.sum("last.show_cnt").alias("view_cnt")
+    )
+
+
+def daily_documents(rollup: DataFrame, index_name: str = settings.INDEX_DAILY) -> DataFrame:
+    """One document per item and day, under the stable id ``item:day``."""
+    text = {"itemId": "item_id", "day": "day", "bayCnt": "buy_cnt", "showCnt": "view_cnt"}
+    return rollup.select(
+        F.lit(index_name).alias("index_name"),
+        F.concat_ws(":", F.col("item_id").cast("string"), F.col("day").cast("string")).alias("doc_id"),
+        F.to_json(F.struct(*(F.col(c).cast("string").alias(name) for name, c in text.items()))).alias("document"),
+    )

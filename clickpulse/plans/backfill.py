@@ -17,9 +17,11 @@ from clickpulse.operators import counting, distinct, documents, filtering, ranki
 from clickpulse.operators.encoding import encode_wire_events as _encode
 from clickpulse.operators.profiling import behavior_profile
 from clickpulse.operators.sketches import window_view_quantiles
+from clickpulse.sinks.elastic import BulkIndexWriter
 from clickpulse.sinks.files import read_written, write_partitioned_counts
 from clickpulse.sinks.index_store import FileIndexStore
-from clickpulse.session import new_run_dir
+from clickpulse.sinks.topic_files import FileTopic
+from clickpulse.session import materialize, new_run_dir
 from clickpulse.sources.tables import read_behavior_log
 
 COUNT_COLUMNS = ["item_id", "buy_cnt", "view_cnt", "window_start_ms", "window_end_ms"]
@@ -189,8 +191,16 @@ def full_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulk_index_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bulk-request action and source lines for all three feeds, with stable ids."""
-    return documents.bulk_actions(documents.feed_documents(log_item_counts(spark, tables_dir)))
+    """Bulk-request action and source lines for all three feeds, with stable ids.
+
+    The documents go to the search service named by ``clickpulse.elastic.host``
+    in the session, or else to a file index store.
+    """
+    docs = materialize(documents.feed_documents(log_item_counts(spark, tables_dir)))
+    host = spark.conf.get("clickpulse.elastic.host", None)
+    writer = BulkIndexWriter(host) if host else FileIndexStore(new_run_dir(spark, "bulk_index_actions") + "/indices")
+    writer.write(docs, 0)
+    return documents.bulk_actions(docs)
 
 
 def behavior_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,9 +209,11 @@ def behavior_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_wire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill events as keyed wire messages for replay through the topic."""
+    """Backfill events published as keyed wire messages, for replay through the topic."""
     events = filtering.drop_incomplete(read_behavior_log(spark, tables_dir))
-    return _encode(events).select("message_key", "value")
+    topic = FileTopic(new_run_dir(spark, "encode_wire_events") + "/topic")
+    topic.publish(_encode(events))
+    return topic.read(spark).select(F.col("message_key").cast("string"), F.col("value").cast("string"))
 
 
 def exact_distinct_users_per_item_window(spark: SparkSession, tables_dir: str) -> DataFrame:

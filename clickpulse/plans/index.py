@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse import settings
 from clickpulse.operators import index_docs
 from clickpulse.plans.backfill import COUNT_COLUMNS, log_item_counts
-from clickpulse.session import new_run_dir
+from clickpulse.session import materialize, new_run_dir
 from clickpulse.sinks.index_store import FileIndexStore
 from clickpulse.sources.tables import read_index_documents
 
@@ -75,3 +75,11 @@ def index_upsert_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "index_upsert_full") + "/" + settings.INDEX_FULL
     merged.select("doc_id", "source", "is_new").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def index_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full index rolled up to one document per item and day, written to the daily index."""
+    rollup = materialize(index_docs.daily_rollup(read_index_documents(spark, tables_dir)))
+    store = FileIndexStore(new_run_dir(spark, "index_daily_rollup") + "/indices")
+    store.write(index_docs.daily_documents(rollup), 0)
+    return rollup

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse import settings
-from clickpulse.operators import counting, decoding, filtering, lateness, offsets, redelivery, sketches
+from clickpulse.operators import counting, decoding, documents, filtering, history, lateness, offsets, redelivery, repair, sketches
+from clickpulse.operators.encoding import encode_wire_events
 from clickpulse.plans.backfill import COUNT_COLUMNS
 from clickpulse.session import materialize, new_run_dir
-from clickpulse.sinks.files import read_written
+from clickpulse.sinks.files import read_written, write_partitioned_counts
+from clickpulse.sinks.index_store import FileIndexStore
 from clickpulse.sinks.quarantine import write_quarantine
+from clickpulse.sinks.topic_files import FileTopic
 from clickpulse.operators.strictness import run_strict_gate
 from clickpulse.schemas import EVENT_COLUMNS
 from clickpulse.sources.tables import read_behavior_log, read_consumer_offsets, read_messages
@@ -123,13 +126,17 @@ def restart_from_committed_offsets(spark: SparkSession, tables_dir: str) -> Data
     """Counts of the records the counting group had not yet processed.
 
     Each partition resumes at the group's latest committed offset (from the
-    first record when it has none); the rest is the arrival-time count.
+    first record when it has none); the rest is the arrival-time count.  The
+    counts are published first, then the group's new positions are committed.
     """
+    run = new_run_dir(spark, "restart_from_committed_offsets")
+    store = FileIndexStore(f"{run}/indices")
     commits = offsets.latest_commits(read_consumer_offsets(spark, tables_dir), settings.COUNTING_CONSUMER_GROUP)
     unread = offsets.unread_from(read_messages(spark, tables_dir), commits)
     events = decoding.decode_events(unread, keep=("kafka_partition", "kafka_offset", "broker_ts"))
-    counts = counting.item_window_counts(_counted(events), "broker_ts")
-    return counts.select(*COUNT_COLUMNS)
+    documents.publish_counts(counting.item_window_counts(_counted(events), "broker_ts"), store, 0, indices=(settings.INDEX_FULL,))
+    offsets.next_positions(unread, settings.COUNTING_CONSUMER_GROUP).write.parquet(f"{run}/consumer_offsets")
+    return store.window_counts(spark, settings.INDEX_FULL)
 
 
 def approx_heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,3 +158,41 @@ def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_error_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality trend: per arrival hour, records, undecodable records and their share."""
     return decoding.error_rate_by_hour(read_messages(spark, tables_dir))
+
+
+def event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill files and topic as one history: each event once, filed by UTC date.
+
+    Records and rows that can't be used are quarantined with the reason.
+    """
+    run, log = new_run_dir(spark, "event_history"), read_behavior_log(spark, tables_dir)
+    decoded = materialize(decoding.with_decoded(read_messages(spark, tables_dir).select("kafka_partition", "kafka_offset", "value")))
+    write_quarantine(decoded.where("error is not null"), f"{run}/rejected-records", 0)
+    history.incomplete_rows(log).write.parquet(f"{run}/rejected-rows")
+    events = history.distinct_events(filtering.drop_incomplete(log), decoded.where("error is null"))
+    write_partitioned_counts(events, f"{run}/events", "event_date")
+    columns = "user_id int, item_id int, category_id int, behavior string, ts timestamp, copies long, event_date date"
+    return read_written(spark, f"{run}/events", columns).select(*EVENT_COLUMNS, "event_date", "copies")
+
+
+def purchase_last_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each purchase, when the buyer last viewed the item, over backfill files and topic."""
+    log = filtering.drop_incomplete(read_behavior_log(spark, tables_dir)).select(*EVENT_COLUMNS)
+    live = _valid_events(spark, tables_dir, keep=()).select(*EVENT_COLUMNS)
+    return history.last_view_before_purchase(log.unionByName(live))
+
+
+def repair_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records that a repair makes valid; they go back to the topic, the others stay in quarantine."""
+    run = new_run_dir(spark, "repair_rejected_messages")
+    rejected = decoding.rejected_messages(read_messages(spark, tables_dir))
+    tried = materialize(repair.repair_rejected(materialize(rejected)))
+    repaired = tried.where("repaired")
+    FileTopic(f"{run}/topic").publish(encode_wire_events(repaired))
+    write_quarantine(tried.where("not repaired"), f"{run}/quarantine", 0)
+    return repaired.select("kafka_partition", "kafka_offset", "error", *EVENT_COLUMNS)
+
+
+def processing_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long records waited until each consumer group had committed past them, by hour of arrival."""
+    return offsets.processing_delay_by_hour(read_messages(spark, tables_dir), read_consumer_offsets(spark, tables_dir))

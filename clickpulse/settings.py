@@ -35,6 +35,8 @@ INDEX_FULL = "idx_full"
 INDEX_BUY = "idx_bay"
 INDEX_VIEW = "idx_show"
 INDEX_PURCHASE_ONLY = "output_test"
+# Daily totals of the full index.
+INDEX_DAILY = "idx_daily"
 COUNT_INDICES = (INDEX_FULL, INDEX_BUY, INDEX_VIEW)
 
 # Bulk writes: at most this many documents per request.
