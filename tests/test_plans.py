@@ -1,5 +1,6 @@
 """Physical plans: one shuffle for the core count, pruned scans, no Python in hot paths."""
 
+from clickpulse.operators.documents import feed_documents
 from clickpulse.plans import backfill, index, topic
 
 
@@ -46,7 +47,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
 
 
 def test_feed_documents_scan_once(spark, sf001):
-    plan = backfill.bulk_index_actions(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    plan = feed_documents(backfill.log_item_counts(spark, sf001))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == 1
     assert "Generate" in plan
 
