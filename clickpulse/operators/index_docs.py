@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse import settings
-from clickpulse.functions.documents import full_document, window_doc_id
 from clickpulse.functions.windows import ms_to_date
 
 SOURCE_FIELDS = StructType(
@@ -145,19 +144,6 @@ def reconcile(index_full: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select(*key, "index_buy", "index_view", "log_buy", "log_view", status.alias("status"))
 
 
-def upsert_full_index(existing: DataFrame, counts: DataFrame, index_name: str = settings.INDEX_FULL) -> DataFrame:
-    """The full index after writing recomputed counts under stable ids.
-
-    New documents replace stored ones with the same id; stored documents
-    with other ids stay unchanged.  Returns doc_id, source, is_new.
-    """
-    new_docs = counts.select(window_doc_id().alias("doc_id"), full_document().alias("new_source"))
-    stored = existing.filter(F.col("index_name") == index_name).select("doc_id", "source")
-    return stored.join(new_docs, "doc_id", "full_outer").select(
-        "doc_id", F.coalesce("new_source", "source").alias("source"), F.col("new_source").isNotNull().alias("is_new")
-    )
-
-
 def daily_rollup(docs: DataFrame, index_name: str = settings.INDEX_FULL, window_ms: int = 60_000) -> DataFrame:
     """Purchases and views per item and UTC day from the documents of the full index.
 

@@ -10,9 +10,12 @@ is therefore done in steps so that no task holds a whole user:
 2. Partial sessions per (range, user): in time order, an event starts a new
    partial session when it comes ``gap`` or more after the previous one.
 3. Per user, partial sessions in start order are chained: a partial starts a
-   new session when it begins at or after the end (last event + gap) of the
-   previous one.  A user has a handful of partials per range, so this step is
+   new session when it begins at or after the end (last event + gap) of all
+   earlier ones.  A user has a handful of partials per range, so this step is
    small whatever the user's volume.
+
+The live job takes steps 1 and 2 for each micro-batch and stores the partials;
+step 3 joins them when sessions are read.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from pyspark.sql import functions as F
 from clickpulse import settings
 
 
+PARTIAL_SESSIONS = "user_id int, p_start timestamp, p_end timestamp, events long, buy_cnt long, view_cnt long"
+
+
 def user_sessions(events: DataFrame, gap_minutes: int = 30, ranges: int | None = None) -> DataFrame:
     """One row per session: user_id, session_start, session_end, events, buy_cnt, view_cnt.
 
@@ -31,6 +37,11 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30, ranges: int | None =
     ``ranges`` is the number of (user, time) ranges, by default the
     session's shuffle partitions.
     """
+    return join_partial_sessions(partial_sessions(events, gap_minutes, ranges))
+
+
+def partial_sessions(events: DataFrame, gap_minutes: int = 30, ranges: int | None = None) -> DataFrame:
+    """Sessions within each (user, time) range of ``events``, with the columns of ``PARTIAL_SESSIONS``."""
     gap_us = gap_minutes * 60 * 1_000_000
     ranges = ranges or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = events.repartitionByRange(ranges, "user_id", "ts").withColumn("_range", F.spark_partition_id())
@@ -40,15 +51,20 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30, ranges: int | None =
     flagged = flagged.withColumn(
         "_partial", F.sum("_new").over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    partials = flagged.groupBy("_range", "user_id", "_partial").agg(
+    return flagged.groupBy("_range", "user_id", "_partial").agg(
         F.min("ts").alias("p_start"),
         (F.max("ts") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("p_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("behavior") == settings.BEHAVIOR_BUY).alias("buy_cnt"),
         F.count_if(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("view_cnt"),
-    )
+    ).drop("_range", "_partial")
+
+
+def join_partial_sessions(partials: DataFrame) -> DataFrame:
+    """Whole sessions from partial ones, which may overlap and come from any split of the events."""
     order = Window.partitionBy("user_id").orderBy("p_start", "p_end")
-    starts_new = F.coalesce(F.col("p_start") >= F.lag("p_end").over(order), F.lit(True))
+    end_before = F.max("p_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_new = F.coalesce(F.col("p_start") >= end_before, F.lit(True))
     chained = partials.withColumn("_new", starts_new.cast("int")).withColumn(
         "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )

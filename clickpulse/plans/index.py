@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.operators import index_docs
+from clickpulse.operators.documents import publish_counts
 from clickpulse.plans.backfill import COUNT_COLUMNS, log_item_counts
 from clickpulse.session import materialize, new_run_dir
 from clickpulse.sinks.index_store import FileIndexStore
@@ -61,20 +62,24 @@ def sql_item_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(index_docs.ITEM_ACTIVITY_TOTALS_SQL)
 
 
-def index_upsert_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge recomputed full documents into the stored full index and write it back.
+def merge_full_documents(store: FileIndexStore, counts: DataFrame, batch_id: int) -> DataFrame:
+    """Write recomputed counts into the full index of ``store`` and return the index.
 
-    The merged index is written as a new version of the index (Parquet,
-    overwritten as a whole), then read back; running the merge again on
-    its own output changes nothing, since every new id is already there
-    with the same source.
+    Ids are stable, so a new document replaces the stored one of the same id,
+    other documents stay, and a rerun leaves the index as it was.  ``is_new``
+    marks the documents that batch ``batch_id`` wrote.
     """
-    merged = index_docs.upsert_full_index(
-        read_index_documents(spark, tables_dir), log_item_counts(spark, tables_dir).select(*COUNT_COLUMNS)
-    )
-    path = new_run_dir(spark, "index_upsert_full") + "/" + settings.INDEX_FULL
-    merged.select("doc_id", "source", "is_new").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    publish_counts(counts, store, batch_id, indices=(settings.INDEX_FULL,))
+    merged = store.read_batches(counts.sparkSession, settings.INDEX_FULL)
+    return merged.select("doc_id", F.col("document").alias("source"), (F.col("batch") == batch_id).alias("is_new"))
+
+
+def index_upsert_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored full index, loaded into a file index store, after merging in the recomputed counts."""
+    stored = read_index_documents(spark, tables_dir).filter(F.col("index_name") == settings.INDEX_FULL)
+    store = FileIndexStore(new_run_dir(spark, "index_upsert_full") + "/indices")
+    store.write(stored.select("index_name", "doc_id", F.col("source").alias("document")), 0)
+    return merge_full_documents(store, log_item_counts(spark, tables_dir), 1)
 
 
 def index_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

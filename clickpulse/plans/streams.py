@@ -14,7 +14,6 @@ from clickpulse import settings
 from clickpulse.schemas import MESSAGE_SCHEMA
 from clickpulse.session import new_run_dir
 from clickpulse.sinks.index_store import FileIndexStore
-from clickpulse.sinks.files import read_written
 from clickpulse.sources.tables import table_path
 from clickpulse.sources.topic import replay_stream
 from clickpulse.streaming import jobs
@@ -96,11 +95,10 @@ def raw_message_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-user sessions (30-minute gap) of the topic by event time, as the stream closes them."""
+    """Per-user sessions (30-minute gap) of the topic by event time, gathered by a stream."""
     run = new_run_dir(spark, "user_session_stream")
     path = f"{run}/sessions"
     jobs.start_user_session_stream(
         _topic_replay(spark, tables_dir), path, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
-    columns = "user_id int, session_start timestamp, session_end timestamp, events bigint, buy_cnt bigint, view_cnt bigint"
-    return read_written(spark, path, columns)
+    return jobs.read_user_sessions(spark, path)

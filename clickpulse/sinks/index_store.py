@@ -34,6 +34,10 @@ class FileIndexStore:
 
     def read(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
         """Current documents: the latest write of each id."""
+        return self.read_batches(spark, index_name).drop("batch")
+
+    def read_batches(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
+        """Current documents, each with the ``batch`` that wrote it last."""
         stored = read_written(spark, self.root, "doc_id string, document string, index_name string, batch long")
         if index_name is not None:
             stored = stored.filter(F.col("index_name") == index_name)
@@ -41,7 +45,7 @@ class FileIndexStore:
             F.max(F.struct("batch", "document")).alias("last")
         )
         return latest.filter(F.col("last.document").isNotNull()).select(
-            "index_name", "doc_id", F.col("last.document").alias("document")
+            "index_name", "doc_id", F.col("last.document").alias("document"), F.col("last.batch").alias("batch")
         )
 
     def snapshot(self, spark: SparkSession, target_root: str) -> "FileIndexStore":

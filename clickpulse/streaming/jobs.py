@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,8 @@ from clickpulse.functions.windows import ms_to_date
 from clickpulse.operators import counting, decoding, filtering
 from clickpulse.operators.documents import publish_counts
 from clickpulse.operators.offsets import unread_from
-from clickpulse.sinks.files import write_batch_partition
+from clickpulse.operators.sessions import PARTIAL_SESSIONS, join_partial_sessions, partial_sessions
+from clickpulse.sinks.files import read_written, write_batch_partition
 from clickpulse.sinks.quarantine import write_quarantine
 
 PARTIAL_COUNTS = "item_id int, buy_cnt long, view_cnt long, window_start_ms long, window_end_ms long, batch long, window_date date"
@@ -277,45 +278,30 @@ def start_user_session_stream(
     sessions_path: str,
     checkpoint_dir: str,
     gap_minutes: int = 30,
-    lateness: str = "7 hours",
     available_now: bool = False,
     trigger_interval: str | None = "1 minute",
 ) -> StreamingQuery:
-    """Per-user activity sessions by event time, appended once each session closes.
+    """Per-user activity sessions by event time; :func:`read_user_sessions` reads them.
 
     Every valid record counts (any behaviour); two consecutive events
-    ``gap_minutes`` or more apart belong to different sessions.  Spark's
-    ``session_window`` merges a user's sessions in the state store as records
-    arrive, also when a late record bridges two sessions; a session is
-    written once the watermark (latest event time minus ``lateness``) passes
-    its end.  ``lateness`` must exceed the longest delay of an event (clients
-    send up to six hours late); events later than that open no session.  The Parquet sink records each micro-batch in its own log, so a
-    restart writes no session twice.
-
-    ``session_window`` joins sessions that merely touch, so it is given a gap
-    one microsecond shorter (events exactly ``gap_minutes`` apart then stay
-    apart) and the microsecond is added back to the session end.
+    ``gap_minutes`` or more apart belong to different sessions.  Each
+    micro-batch stores the partial sessions of its own records under its batch
+    id, and they are joined when read.  A record may therefore come at any time
+    and in any order, also one that bridges two sessions; a replayed micro-batch
+    replaces its own partial sessions.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    events = decoding.decode_events(messages, keep=()).withWatermark("ts", lateness)
-    window = F.session_window("ts", f"{gap_us - 1} microseconds")
-    sessions = events.groupBy("user_id", window.alias("s")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("behavior") == settings.BEHAVIOR_BUY).alias("buy_cnt"),
-        F.count_if(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("view_cnt"),
-    )
-    out = sessions.select(
-        "user_id",
-        F.col("s.start").alias("session_start"),
-        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-        "events",
-        "buy_cnt",
-        "view_cnt",
-    )
-    w = (
-        out.writeStream.format("parquet")
-        .option("path", sessions_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/sessions")
-        .outputMode("append")
-    )
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        events = decoding.decode_events(batch, keep=()).persist()  # sampled for its ranges, then read
+        try:
+            write_batch_partition(partial_sessions(events, gap_minutes), sessions_path, batch_id)
+        finally:
+            events.unpersist()
+
+    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/sessions")
     return _trigger(w, available_now, trigger_interval).start()
+
+
+def read_user_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
+    """The sessions of all records that the session job has taken so far, the latest ones still open."""
+    return join_partial_sessions(read_written(spark, sessions_path, PARTIAL_SESSIONS))

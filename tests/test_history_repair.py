@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import decoding, history, index_docs, offsets, repair
 from clickpulse.operators.encoding import encode_wire_events
+from clickpulse.plans.index import merge_full_documents
+from clickpulse.sinks.index_store import FileIndexStore
 from clickpulse.sinks.topic_files import FileTopic
 
 EVENT = "user_id int, item_id int, category_id int, behavior string, ts timestamp"
@@ -125,9 +127,14 @@ def test_daily_rollup_counts_each_moment_once(spark):
     assert {r.doc_id for r in index_docs.daily_documents(rollup).collect()} == {"7:2024-03-05", "7:2024-03-06"}
 
 
-def test_upserting_twice_changes_nothing(spark):
-    stored = spark.createDataFrame([("idx_full", "old", "{}"), ("idx_full", "7:0:60000", "{}")], "index_name string, doc_id string, source string")
+def test_merging_twice_into_one_index_changes_nothing(spark, tmp_path):
+    store = FileIndexStore(str(tmp_path / "indices"))
+    stored = [("idx_full", "old", "{}"), ("idx_full", "7:0:60000", "{}"), ("idx_bay", "7:0:60000", "{}")]
+    store.write(spark.createDataFrame(stored, "index_name string, doc_id string, document string"), 0)
     counts = spark.createDataFrame([(7, 1, 2, 0, 60_000)], "item_id int, buy_cnt long, view_cnt long, window_start_ms long, window_end_ms long")
-    once = index_docs.upsert_full_index(stored, counts)
-    twice = index_docs.upsert_full_index(once.withColumn("index_name", F.lit("idx_full")), counts)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) and once.count() == 2
+    source = {"itemId": "7", "bayCnt": "1", "showCnt": "2", "@timestamp": "0", "to": "60000"}
+    for batch_id in (1, 2):
+        merged = merge_full_documents(store, counts, batch_id)
+        assert {r.doc_id: (json.loads(r.source), r.is_new) for r in merged.collect()} == {"old": ({}, False), "7:0:60000": (source, True)}
+        assert merged.count() == 2
+    assert [r.document for r in store.read(spark, "idx_bay").collect()] == ["{}"]

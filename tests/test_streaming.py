@@ -171,24 +171,25 @@ def test_commit_rows_from_kafka_progress():
     assert commit_rows({"logOffset": 3}, "g", when) == []
 
 
-def test_user_session_stream_matches_batch_sessions_once_closed(spark):
-    from clickpulse.operators import decoding, sessions
-
+def test_late_records_join_sessions_of_earlier_micro_batches(spark):
     base = tempfile.mkdtemp(prefix="stream-sessions-")
     src, ckpt, out = f"{base}/src", f"{base}/ckpt", f"{base}/sessions"
     os.makedirs(src)
-    # Made-up activity of item 10 (user 1 for every record): two bursts, then a far-future record.
-    write_messages(src, "a.parquet", [(10, "pv", 0, 1), (10, "buy", 600, 601), (10, "pv", 1000, 1001),
-                                      (10, "pv", 2800, 2801)], 0)
-    jobs.start_user_session_stream(replay_stream(spark, src), out, ckpt, available_now=True).awaitTermination()
-    write_messages(src, "b.parquet", [(10, "pv", 5000, 5001), (10, "cart", 7000, 7001), (10, "pv", 100000, 100001)], 4)
-    jobs.start_user_session_stream(replay_stream(spark, src), out, ckpt, available_now=True).awaitTermination()
-    jobs.start_user_session_stream(replay_stream(spark, src), out, ckpt, available_now=True).awaitTermination()
-    streamed = spark.read.parquet(out)
-    batch_events = decoding.decode_events(spark.read.parquet(src), keep=())
-    batch = sessions.user_sessions(batch_events).filter(F.col("session_start") < F.timestamp_seconds(F.lit(T0 + 100000)))
-    assert_same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)), "sessions")
-    assert streamed.count() == 4  # 2800 is exactly 30 minutes after 1000: a new session
+
+    def sessions_after(name, events, offset):
+        if events:
+            write_messages(src, name, events, offset)
+        jobs.start_user_session_stream(replay_stream(spark, src), out, ckpt, available_now=True).awaitTermination()
+        found = jobs.read_user_sessions(spark, out).select(F.unix_seconds("session_start") - T0, F.unix_seconds("session_end") - T0, "events", "buy_cnt", "view_cnt")
+        return sorted(map(tuple, found.collect()))
+
+    # Made-up activity of user 1; 2800 is exactly 30 minutes after 1000, so it starts a session.
+    assert sessions_after("a", [(10, "pv", 0, 1), (10, "buy", 1000, 1001), (10, "pv", 2800, 2801), (10, "pv", 900000, 900000)], 0) == [
+        (0, 2800, 2, 1, 1), (2800, 4600, 1, 0, 1), (900000, 901800, 1, 0, 1),
+    ]
+    bridged = [(0, 4600, 4, 1, 2), (900000, 901800, 1, 0, 1)]
+    assert sessions_after("b", [(10, "cart", 1500, 900001)], 4) == bridged  # ten days late
+    assert sessions_after("c", [], 5) == bridged
 
 
 def test_wall_clock_counts_put_each_event_in_two_aligned_windows(spark, sf001):
@@ -314,22 +315,23 @@ def test_event_time_job_over_several_micro_batches(spark, sf001):
     assert_same_rows(got, expected, "event time, several batches")
 
 
-def test_session_job_over_several_micro_batches_equals_batch(spark, sf001):
-    """With a lateness above the topic's worst delay, the stream emits exactly the batch sessions it has closed."""
+def test_session_job_over_one_file_per_topic_partition_equals_batch(spark, sf001):
+    """Partitions that are read one after the other bring most records hours late."""
     from clickpulse.operators import decoding, sessions
 
     base = tempfile.mkdtemp(prefix="stream-multibatch-sessions-")
     src, out = f"{base}/src", f"{base}/sessions"
-    split_by_arrival(spark, sf001, src)
-    jobs.start_user_session_stream(
-        replay_stream(spark, src, max_files_per_trigger=1), out, f"{base}/ckpt", lateness="7 hours",
-        available_now=True,
-    ).awaitTermination()
-    streamed = spark.read.parquet(out)
-    events = decoding.decode_events(spark.read.parquet(f"{sf001}/behavior_messages.parquet"), keep=())
-    final_watermark = events.agg(F.max("ts")).first()[0] - dt.timedelta(hours=7)
-    batch = sessions.user_sessions(events).filter(F.col("session_end") <= F.lit(final_watermark))
-    assert streamed.count() > 0
+    messages = spark.read.parquet(f"{sf001}/behavior_messages.parquet")
+    partitions = [r[0] for r in messages.select("kafka_partition").distinct().collect()]
+    for p in partitions:
+        messages.filter(F.col("kafka_partition") == p).coalesce(1).write.mode("append").parquet(src)
+    query = jobs.start_user_session_stream(
+        replay_stream(spark, src, max_files_per_trigger=1), out, f"{base}/ckpt", available_now=True
+    )
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == len(partitions) > 1
+    streamed = jobs.read_user_sessions(spark, out)
+    batch = sessions.user_sessions(decoding.decode_events(messages, keep=()))
     assert_same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns)), "sessions, several batches")
 
 
