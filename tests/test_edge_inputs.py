@@ -21,7 +21,6 @@ WRITING_JOBS = [
     topic.validate_events, backfill.purchased_items, backfill.viewed_items, backfill.keyed_count_documents,
     backfill.item_activity_backfill, backfill.window_counts_to_files, streams.event_time_item_stream,
     streams.item_activity_stream, streams.stream_fanout, streams.purchase_only_stream, streams.wall_clock_item_counts,
-    streams.user_session_stream,
 ]
 
 
@@ -51,6 +50,11 @@ def test_jobs_that_write_return_no_rows_when_nothing_counts(spark, empty_tables,
     assert job(spark, cart_tables).collect() == []
 
 
+def test_session_stream_counts_events_of_every_behaviour(spark, empty_tables, cart_tables):
+    assert streams.user_session_stream(spark, empty_tables).collect() == []
+    assert [(r.events, r.buy_cnt, r.view_cnt) for r in streams.user_session_stream(spark, cart_tables).collect()] == [(1, 0, 0)]
+
+
 def test_index_jobs_on_empty_tables(spark, empty_tables):
     for job in (index.compact_index_documents, index.duplicate_index_documents, index.index_upsert_full, topic.consumer_lag_report):
         assert job(spark, empty_tables).collect() == []
