@@ -9,12 +9,13 @@ root, and returns what the job published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.schemas import MESSAGE_SCHEMA
 from clickpulse.session import new_run_dir
 from clickpulse.sinks.index_store import FileIndexStore
-from clickpulse.sources.tables import table_path
+from clickpulse.sources.tables import read_messages, table_path
 from clickpulse.sources.topic import replay_stream
 from clickpulse.streaming import jobs
 
@@ -28,6 +29,28 @@ def _topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_stream(spark, table_path(tables_dir, "behavior_messages"), max_files_per_trigger=FILES_PER_BATCH)
 
 
+def _arrival_replay(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """The stored topic records as a stream in order of arrival, for jobs that drop late records.
+
+    Stored files can each span the whole period, so a topic of several
+    micro-batches is first written anew under ``run``. A file stream takes files
+    by age; therefore the records of one micro-batch are written after those of
+    the one before it.
+    """
+    messages = read_messages(spark, tables_dir)
+    files = len(messages.inputFiles())
+    if files <= FILES_PER_BATCH:
+        return _topic_replay(spark, tables_dir)
+    ranges = messages.repartitionByRange(files, "broker_ts", "kafka_partition", "kafka_offset")
+    step = F.floor(F.spark_partition_id() / FILES_PER_BATCH)
+    ranges.withColumn("step", step).write.partitionBy("step").parquet(f"{run}/ranges")
+    steps = spark.read.parquet(f"{run}/ranges").select("step").distinct().collect()
+    for k in sorted(r.step for r in steps):
+        records = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run}/ranges/step={k}")
+        records.coalesce(FILES_PER_BATCH).write.mode("append").parquet(f"{run}/topic")
+    return replay_stream(spark, f"{run}/topic", max_files_per_trigger=FILES_PER_BATCH)
+
+
 def _run_fanout(spark: SparkSession, tables_dir: str, job: str, quarantine: bool) -> FileIndexStore:
     run = new_run_dir(spark, job)
     store = FileIndexStore(f"{run}/indices")
@@ -59,7 +82,7 @@ def event_time_item_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "event_time_item_stream")
     store = FileIndexStore(f"{run}/indices")
     jobs.start_event_time_stream(
-        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
+        _arrival_replay(spark, tables_dir, run), store, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return store.window_counts(spark, settings.INDEX_FULL)
 

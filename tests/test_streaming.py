@@ -211,6 +211,19 @@ def test_event_time_stream_emits_the_closed_windows_of_a_replay(spark, sf001):
     assert_same_rows(spark_rows(streamed), spark_rows(closed.select(*streamed.columns)), "closed windows")
 
 
+def test_event_time_stream_loses_nothing_when_files_are_out_of_order(spark, monkeypatch):
+    """Files that each span the whole period, one per micro-batch; no record came late."""
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    base = tempfile.mkdtemp(prefix="stream-unordered-")
+    src = f"{base}/behavior_messages.parquet"
+    os.makedirs(src)
+    for k in range(6):
+        write_messages(src, f"{k}.parquet", [(k, "pv", s, s) for s in range(k, 600, 20)], 100 * k)
+    streamed = streams.event_time_item_stream(spark, base)
+    closed = topic.replay_event_time_counts(spark, base).filter(F.col("window_end_ms") <= (T0 + 585) * 1000 - 100)
+    assert_same_rows(spark_rows(streamed), spark_rows(closed.select(*streamed.columns)), "files out of order")
+
+
 def test_live_job_quarantines_every_rejected_record(spark, sf001):
     from clickpulse.operators import decoding
 
