@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickpulse.llm.components import connected_components
 from clickpulse.llm.texts import small_side
@@ -54,13 +55,19 @@ def text_fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id`` and ``fp`` (the fingerprint as a signed long) of every row of ``docs``."""
+    return _with_fingerprint(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), shingle_words)
+
+
+def _with_fingerprint(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """The first column of ``rows`` as it is, and ``fp`` of the UTF-8 text in the second."""
+    kept = rows.schema[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], [kept.name, "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fp long")
+    return rows.mapInArrow(run, StructType([kept, StructField("fp", LongType())]))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -69,23 +76,46 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per row of ``docs``: ``doc_id``, ``fp`` and ``component_id``, the
     smallest doc_id reachable over links. Null, empty and blank texts have
-    fingerprint 0 and are linked like any other; rows with a null doc_id form
-    no groups of their own (component_id is null unless others share the text).
+    fingerprint 0 and are linked like any other; so are rows with a null or
+    repeated doc_id. component_id is null in a group without any doc_id.
+    """
+    prints, groups = _groups(docs, shingle_words, max_bits)
+    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all rows; and of each one its group (``near``) with the smallest doc_id there.
+
+    Fingerprints are linked, not ids, which may be null or stand for several texts.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("rep")))
-    moments = bit_moments(distinct)
-    plan = plan_parts(*moments, max_bits)
-    linked = connected_components(close_pairs(distinct, plan, max_bits))
-    labels = distinct.join(linked, F.col("rep") == F.col("node"), "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
-    return prints.join(labels, "fp").select("doc_id", "fp", "component_id")
+    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    plan = plan_parts(*bit_moments(distinct), max_bits)
+    linked = connected_components(close_pairs(distinct.select("fp", F.col("fp").alias("rep")), plan, max_bits))
+    members = distinct.join(linked, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("component", "fp").alias("near"))
+    several = members.groupBy("near").agg(F.min("first_id").alias("smallest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = members.join(small_side(several), "near", "left").select("fp", "near", F.coalesce("smallest", "first_id").alias("component_id"))
+    return prints, groups
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs``, all columns, without those whose group of near copies has a smaller doc_id."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    later = small_side(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs``, all columns, of each group of near copies: that with the smallest doc_id.
+
+    Rows are judged one by one. Where an id is null or repeated, it doesn't tell
+    which row is meant, so those rows are looked up by their fingerprint.
+    """
+    prints, groups = _groups(docs, shingle_words, max_bits)
+    unclear = materialize(prints.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("id")))
+    later = prints.join(groups, "fp").where("doc_id != component_id").select(F.col("doc_id").alias("id"))
+    if unclear.isEmpty():
+        later = small_side(later)
+        return docs.join(later, docs["doc_id"] == later["id"], "left_anti")
+    settled, unclear = small_side(later.union(unclear).distinct()), small_side(unclear)
+    clear = docs.join(settled, docs["doc_id"].eqNullSafe(settled["id"]), "left_anti")
+    rows = docs.join(unclear, docs["doc_id"].eqNullSafe(unclear["id"]), "left_semi").select(F.struct(*docs.columns).alias("row"), F.col("text").cast("binary"))
+    first = _with_fingerprint(rows, shingle_words).join(groups, "fp").where(F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+    one = first.groupBy("near").agg(F.min_by("row", F.struct("fp", F.xxhash64("row.text"))).alias("row"))
+    return clear.unionByName(one.select("row.*"))
 
 
 def _bits(fp: np.ndarray) -> np.ndarray:

@@ -75,6 +75,16 @@ def test_near_duplicates_equal_brute_force(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    own, other, lone = (" ".join(np.random.default_rng(k).choice(WORDS, 300)) for k in (11, 12, 13))
+    bits = lambda text: (simhash.text_fingerprint(lone.encode()) ^ simhash.text_fingerprint(text.encode())).bit_count()
+    near = next(text for text in (f"{lone} {w}" for w in WORDS) if 0 < bits(text) <= 4)
+    rows = [(1, BASE), (5, own), (5, BASE), (6, other), (6, other), (None, BASE), (None, lone), (None, lone), (None, near), (7, LONG)]
+    frame = spark.createDataFrame([(*r, "z") for r in rows], "doc_id long, text string, fp string").repartition(3)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(frame).collect()]
+    assert {(i, lone if t == near else t) for i, t in kept} == {(1, BASE), (5, own), (6, other), (None, lone), (7, LONG)} and len(kept) == 5
+
+
 def test_every_plan_finds_all_close_fingerprints(spark):
     """Unequal thresholds, tiles and stars lose no link, whatever the plan."""
     centre = RNG.integers(0, 1 << 63, 12)
