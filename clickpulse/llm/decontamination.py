@@ -51,6 +51,11 @@ def item_sketches(items: DataFrame, shingle_words: int, threshold: float) -> Dat
     )
 
 
+def _document(docs: DataFrame) -> Column:
+    """What tells documents apart: the id, or the text where there is none. Never null, so it can be joined on."""
+    return F.struct(docs["doc_id"], F.when(docs["doc_id"].isNull(), F.md5(docs["text"].cast("binary"))).alias("text_md5"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Documents that contain a benchmark item.
 
@@ -58,28 +63,34 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
     Returns one row per leak: ``doc_id``, ``item_id``, ``shared`` and
     ``shingles`` (of the item), ``containment``. Null and empty texts and items
     shorter than one shingle leak nowhere; rows that share an id are judged as
-    one text.
+    one text, and rows with a null id each by their own.
     """
+    return _leaks(docs, items, shingle_words, threshold).select("doc.doc_id", "item_id", "shared", "shingles", "containment")
+
+
+def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The leaks with ``doc`` as :func:`_document` gives it."""
+    docs = docs.select(_document(docs).alias("doc"), "text")
     sketch = small_side(item_sketches(items, shingle_words, threshold))
-    hashed = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("w"))
-    shingled = hashed.select("doc_id", F.explode(_shingle_hashes(F.col("w"), shingle_words)).alias("h"))
-    candidates = materialize(shingled.join(sketch, "h").select("doc_id", "item_id").distinct())
+    hashed = docs.select("doc", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("w"))
+    shingled = hashed.select("doc", F.explode(_shingle_hashes(F.col("w"), shingle_words)).alias("h"))
+    candidates = materialize(shingled.join(sketch, "h").select("doc", "item_id").distinct())
 
     item_words = items.select("item_id", words(F.col("text")).alias("w"))
     item_shingles = item_words.select("item_id", F.explode(_shingle_texts(F.col("w"), shingle_words)).alias("shingle")).distinct()
     sizes = item_shingles.groupBy("item_id").agg(F.count("*").alias("shingles"))
-    suspects = docs.join(small_side(candidates.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("w"))
-    doc_shingles = suspects.select("doc_id", F.explode(F.array_distinct(_shingle_texts(F.col("w"), shingle_words))).alias("shingle"))
-    shared = doc_shingles.join(item_shingles, "shingle").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"))
+    suspects = docs.join(small_side(candidates.select("doc").distinct()), "doc", "left_semi").select("doc", words(F.col("text")).alias("w"))
+    doc_shingles = suspects.select("doc", F.explode(F.array_distinct(_shingle_texts(F.col("w"), shingle_words))).alias("shingle"))
+    shared = doc_shingles.join(item_shingles, "shingle").distinct().groupBy("doc", "item_id").agg(F.count("*").alias("shared"))
     return (
-        shared.join(candidates, ["doc_id", "item_id"], "left_semi")
+        shared.join(candidates, ["doc", "item_id"], "left_semi")
         .join(sizes, "item_id")
         .where(F.col("shared") >= F.col("shingles") * threshold - 1e-9)
-        .select("doc_id", "item_id", "shared", "shingles", (F.col("shared") / F.col("shingles")).alias("containment"))
+        .select("doc", "item_id", "shared", "shingles", (F.col("shared") / F.col("shingles")).alias("containment"))
     )
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs``, all columns, whose text contains no benchmark item."""
-    leaks = find_leaks(docs, items, shingle_words, threshold)
-    return docs.join(small_side(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    leaks = small_side(_leaks(docs, items, shingle_words, threshold).select("doc").distinct())
+    return docs.join(leaks, _document(docs) == leaks["doc"], "left_anti")

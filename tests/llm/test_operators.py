@@ -129,6 +129,14 @@ def test_leaks_equal_exact_containment(spark, docs, no_docs):
     assert decontamination.find_leaks(no_docs, spark.createDataFrame([(1, BASE)], "item_id long, text string")).count() == 0
 
 
+def test_leaks_in_documents_without_id(spark):
+    item, clean = LONG[:400], "none of the words of an item is in here"
+    frame = spark.createDataFrame([(None, item), (None, clean), (1, clean), (2, item)], "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert sorted(r.doc_id or 0 for r in decontamination.find_leaks(frame, items).collect()) == [0, 2]
+    assert sorted((r.doc_id or 0, r.text) for r in decontamination.drop_leaks(frame, items).collect()) == [(0, clean), (1, clean)]
+
+
 def test_shards_are_even_gapless_and_move_little(spark, docs, no_docs):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ü"), (F.col("id") % 97).cast("int")).alias("text"))
     path = tempfile.mkdtemp(prefix="slots-") + "/map"
