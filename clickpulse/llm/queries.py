@@ -76,11 +76,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_fold(scored, 3, 1, "score").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A toxicity model from a sample of the labelled documents that has enough of both labels."""
+    sample = texts.labelled_sample(docs, labels, "toxic", toxicity.SAMPLE_TEXTS, toxicity.LEAST_TEXTS)
+    return toxicity.fit_to_texts(sample, labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0])
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity and offending spans of every document; a fifth of the documents is never trained on."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    sample = texts.labelled_sample(docs, labels.where(texts.fold(F.col("doc_id"), 5) != 0), "toxic", toxicity.SAMPLE_TEXTS)
-    scored = toxicity.tag_toxic(docs, toxicity.fit_to_texts(sample))
+    scored = toxicity.tag_toxic(docs, fit_toxicity(docs, labels.where(texts.fold(F.col("doc_id"), 5) != 0)))
     return _with_fold(scored, 5, 0, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 

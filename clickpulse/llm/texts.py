@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,23 @@ def some_rows(rows: DataFrame, most: int) -> DataFrame:
     return drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
+def quotas(sizes: dict, most: int, least: int) -> dict:
+    """How many rows of each class (``sizes`` has their numbers) make up a sample of about ``most``.
+
+    The sample follows the sizes, but has ``least`` rows of a rare class, or all
+    of them. With many classes that minimum is an equal share, one row at least.
+    """
+    floor = {k: min(n, max(1, min(least, most // len(sizes)))) for k, n in sizes.items()}
+    fixed: dict = {}
+    while free := {k: n for k, n in sizes.items() if k not in fixed}:
+        share = min(1.0, (most - sum(fixed.values())) / sum(free.values()))
+        low = {k: floor[k] for k, n in free.items() if n * share < floor[k]}
+        if not low:
+            return fixed | {k: int(n * share) for k, n in free.items()}
+        fixed |= low
+    return fixed
+
+
 def small_side(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """A side of a join with narrow rows, marked for copying to all tasks if it has up to ``most`` of them.
 
@@ -77,17 +95,20 @@ def small_side(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(written) if written.count() <= most else written
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> list[tuple[bytes, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, least: int = 0) -> list[tuple[bytes, int]]:
     """Texts and labels of up to ``most`` labelled documents, for fitting on the driver.
 
     The choice is by a hash of the id, so it is random and repeatable. Rows
-    without a label or a text are left out.
+    without a label or a text are left out. With ``least``, each label gets its
+    part by :func:`quotas`.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .select("doc_id", F.col(label).cast("int").alias("label"))
     )
-    chosen = some_rows(chosen, most)
+    sizes = dict(chosen.groupBy("label").count().collect()) if least else {}
+    parts = [some_rows(chosen.where(F.col("label") == k), n) for k, n in quotas(sizes, most, least).items()]
+    chosen = reduce(DataFrame.union, parts) if parts else some_rows(chosen, most)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")  # at most ``most`` rows
     found = rows.where("text is not null").select("doc_id", "text", "label").collect()
     return [(bytes(r.text), r.label) for r in sorted(found, key=lambda r: r.doc_id)]

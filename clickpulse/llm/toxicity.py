@@ -23,6 +23,8 @@ from clickpulse.llm.texts import Adam, score_texts
 
 #: Bound on the labelled texts that the field is fitted to.
 SAMPLE_TEXTS = 2_500
+#: Texts of each label among them, where there are so many: a tenth, enough for words to stand out.
+LEAST_TEXTS = 250
 SEGMENT = 32
 CACHE_WORDS = 400_000
 #: Lengths of the word beginnings that are features of their own.
@@ -132,11 +134,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def mark_tokens(samples: list[tuple[bytes, int]], error: float = 0.01) -> set[str]:
+def mark_tokens(samples: list[tuple[bytes, int]], toxic_share: float | None = None, error: float = 0.01) -> set[str]:
     """Word forms and beginnings that mark toxic texts, to turn text labels into token labels.
 
-    One counts if texts with it are toxic so much more often than texts at
-    large that chance would do this to less than ``error`` of all of them.
+    One counts if texts with it are toxic so much more often than the samples at
+    large that chance would do this to less than ``error`` of all of them, and
+    if most texts with it are toxic. For the latter, samples that hold more
+    toxic texts than there are (a share of ``toxic_share``) are weighted back.
     """
     seen, toxic = Counter(), Counter()
     for text, label in samples:
@@ -146,13 +150,14 @@ def mark_tokens(samples: list[tuple[bytes, int]], error: float = 0.01) -> set[st
             toxic.update(forms)
     share = min(max(sum(label for _, label in samples) / max(len(samples), 1), 1e-6), 1 - 1e-6)
     tested = sum(n > 2 for n in seen.values())
+    rarer = 1.0 if toxic_share is None else toxic_share * (1 - share) / (share * max(1 - toxic_share, 1e-6))
 
     def surprise(k: int, n: int) -> float:
         """Chernoff bound on the log-chance of k or more toxic among n texts."""
         p = k / n
         return 0.0 if p <= share else -n * (p * np.log(p / share) + ((1 - p) * np.log((1 - p) / (1 - share)) if p < 1 else 0))
 
-    return {f for f, k in toxic.items() if 2 * k > seen[f] and surprise(k, seen[f]) < np.log(error / max(tested, 1))}
+    return {f for f, k in toxic.items() if k * rarer > seen[f] - k and surprise(k, seen[f]) < np.log(error / max(tested, 1))}
 
 
 def train_toxicity_model(sequences: Iterable[tuple[bytes, np.ndarray]], steps: int = 150, seed: int = 3) -> ToxicityModel:
@@ -209,9 +214,14 @@ def train_toxicity_model(sequences: Iterable[tuple[bytes, np.ndarray]], steps: i
     return model
 
 
-def fit_to_texts(samples: list[tuple[bytes, int]]) -> ToxicityModel:
-    """Fit to whole texts labelled toxic (1) or clean (0): marking words label the tokens."""
-    marks = mark_tokens(samples)
+def fit_to_texts(samples: list[tuple[bytes, int]], toxic_share: float | None = None) -> ToxicityModel:
+    """Fit to whole texts labelled toxic (1) or clean (0): marking words label the tokens.
+
+    ``toxic_share`` is that of all texts, if the samples have another. The bias
+    needs no correction for it: the field is fitted to a fixed number of clean
+    segments for each toxic one.
+    """
+    marks = mark_tokens(samples, toxic_share)
     return train_toxicity_model((t, np.array([label and any(m in marks for m in traits(word_form(w))) for w in t.split()])) for t, label in samples)
 
 

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, embeddings, language, language_model, pieces, quality, sharding, simhash, texts, toxicity, url_filter
+from clickpulse.llm import decontamination, embeddings, language, language_model, pieces, quality, queries, sharding, simhash, texts, toxicity, url_filter
 from clickpulse.llm.components import connected_components
 
 RNG = np.random.default_rng(1)
@@ -254,6 +254,18 @@ def test_toxic_spans_of_unseen_texts(docs, no_docs):
     assert toxicity.tag_toxic(docs, fitted).count() == len(TEXTS) and toxicity.tag_toxic(no_docs, fitted).count() == 0
 
 
+def test_rare_toxic_labels_are_learned(spark):
+    """Made-up texts, one in 3,000 with an insult; an even sample would have one of them or none."""
+    rng = np.random.default_rng(4)
+    text = lambda i: " ".join(rng.choice(WORDS, 12)) + (" grobwort" if i % 3000 == 0 else "")
+    rows = [(i, text(i), int(i % 3000 == 0)) for i in range(30_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = texts.labelled_sample(frame, frame, "toxic", toxicity.SAMPLE_TEXTS, toxicity.LEAST_TEXTS)
+    assert len(sample) <= toxicity.SAMPLE_TEXTS and sum(y for _, y in sample) == 10
+    scores = queries.fit_toxicity(frame, frame).score([b"balan grobwort kivo", b"balan muvo kivo"])[0]
+    assert scores[0] >= 0.5 > scores[1]
+
+
 def test_marginals_equal_enumeration():
     odds, chain = RNG.normal(size=7), np.array([0.0, -1.0, 0.7])
     sizes, at = np.array([3, 0, 4]), 0
