@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.texts import Adam, keep_texts, score_texts, some_rows
+from clickpulse.llm.texts import Adam, keep_texts, quotas, score_texts
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -25,6 +25,8 @@ TAPS = max(WIDTHS)
 UNKNOWN = "und"
 #: Bound on the training sample: so many texts, one window of each.
 SAMPLE_TEXTS = 12_000
+#: Texts of each language among them, where there are so many.
+LEAST_TEXTS = 300
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -77,11 +79,29 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def sample_windows(labelled: DataFrame, most: int = SAMPLE_TEXTS) -> list[tuple[bytes, str]]:
-    """One window from a random place of each of up to ``most`` texts, with its ``lang``."""
+    """One window from a random place of each of up to ``most`` texts, with its ``lang``.
+
+    Every language has its part of the sample by :func:`~clickpulse.llm.texts.quotas`,
+    so none is left out (with more than ``most`` languages, each has one text). Texts
+    are drawn where they are read, a few more than needed, by a hash of doc_id.
+    """
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int")
     cut = F.substring(F.col("text"), place + 1, F.lit(WINDOW)).cast("binary")
-    chosen = some_rows(labelled.where("text is not null and lang is not null"), most)
-    return [(bytes(r.cut)[:WINDOW], r.lang) for r in chosen.select(cut.alias("cut"), "lang").collect()]
+    usable = labelled.where("text is not null and lang is not null")
+    sizes = dict(usable.groupBy("lang").count().collect())
+    if not sizes:
+        return []
+    left = quotas(sizes, most, LEAST_TEXTS)
+    shares = [(lang, min(1.0, (n + 4 * n**0.5 + 20) / sizes[lang])) for lang, n in left.items()]
+    share = F.create_map(*(F.lit(x) for pair in shares for x in pair))[F.col("lang")]
+    place_in_line = F.xxhash64("doc_id")
+    drawn = usable.where(F.pmod(place_in_line, F.lit(1 << 31)) / (1 << 31) <= share)
+    samples = []
+    for r in sorted(drawn.select(place_in_line.alias("at"), "doc_id", cut.alias("cut"), "lang").collect(), key=lambda r: (r.at, r.doc_id or 0)):
+        if left[r.lang]:
+            left[r.lang] -= 1
+            samples.append((bytes(r.cut)[:WINDOW], r.lang))
+    return samples
 
 
 def train_language_model(samples: list[tuple[bytes, str]], epochs: int = 4, seed: int = 7) -> LanguageModel:

@@ -235,6 +235,14 @@ def test_language_of_unseen_texts(docs, no_docs):
     assert language.train_language_model([]).predict([b"text"])[0] == ["und"]
 
 
+def test_every_language_is_sampled(spark):
+    lang = F.when(F.col("id") % 25_000 == 7, "rare").when(F.col("id") % 100 == 1, "some").otherwise("main")
+    frame = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), lang.alias("lang"))
+    assert Counter(lang for _, lang in language.sample_windows(frame, 2000)) == {"rare": 4, "some": 300, "main": 1696}
+    assert set(lang for _, lang in language.sample_windows(frame, 3)) == {"rare", "some", "main"}
+    assert language.sample_windows(frame.limit(0)) == []
+
+
 def test_quality_of_unseen_texts(docs, no_docs):
     junk = lambda: " ".join(w + "$$$" for w in sentence("aa").split())
     fitted = quality.train_quality_model([(f().encode(), y) for _ in range(80) for f, y in ((lambda: sentence("aa"), 1), (junk, 0))])
