@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, embeddings, language, language_model, pieces, quality, sharding, simhash, texts, toxicity, url_filter
+from clickpulse.llm import (
+    decontamination, embeddings, infill, language, language_model, pieces, quality, secret_scan, sharding, simhash, texts, toxicity, url_filter,
+)
 from clickpulse.session import new_run_dir
 from clickpulse.sources.tables import read_table
 
@@ -111,6 +113,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_fold(language.identify_languages(docs, fit_languages(docs)), 4, 2, "lang_pred", "score")
 
 
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for learning to fill in its middle, and of the text restored from that."""
+    rows = infill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    prefix, middle = infill.part_lengths(F.col("output"), F.col("form"))
+    return rows.select(
+        "doc_id", "n", "form", prefix.alias("prefix_chars"), middle.alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the number and the places of the credentials in it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan_versions(docs, new_run_dir(spark, "secret-scan") + "/ledger")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
+
+
 def prepare_corpus_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled documents have."""
     return language.keep_identified(docs, fit_languages(read_table(spark, tables_dir, "documents")))

@@ -95,6 +95,21 @@ def small_side(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(written) if written.count() <= most else written
 
 
+def join_groups(rows: DataFrame, facts: DataFrame, key: str, hot_keys: int = 1000) -> DataFrame:
+    """All ``rows``, with the columns of ``facts`` (one row a key) where there is one.
+
+    A key that holds more than one in ``hot_keys`` of the rows would fill a task
+    of its own. There are at most that many, so their facts are copied to all
+    tasks, and only the other rows are shuffled. ``rows`` are read several times
+    and ``key`` is never null.
+    """
+    sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("n")))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(sizes.where(F.col("n") > max(total / hot_keys, 1)).select(key))
+    few = rows.join(hot, key, "left_anti").join(facts, key, "left")
+    return few.unionByName(rows.join(hot, key, "left_semi").join(F.broadcast(facts.join(hot, key, "left_semi")), key, "left"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, least: int = 0) -> list[tuple[bytes, int]]:
     """Texts and labels of up to ``most`` labelled documents, for fitting on the driver.
 
