@@ -52,8 +52,8 @@ def item_sketches(items: DataFrame, shingle_words: int, threshold: float) -> Dat
 
 
 def _document(docs: DataFrame) -> Column:
-    """What tells documents apart: the id, or the text where there is none. Never null, so it can be joined on."""
-    return F.struct(docs["doc_id"], F.when(docs["doc_id"].isNull(), F.md5(docs["text"].cast("binary"))).alias("text_md5"))
+    """What tells documents apart: the id, which may be null or repeated, and the text. Never null, so it can be joined on."""
+    return F.struct(docs["doc_id"], F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary")).alias("text_md5"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -62,8 +62,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, thresh
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
     Returns one row per leak: ``doc_id``, ``item_id``, ``shared`` and
     ``shingles`` (of the item), ``containment``. Null and empty texts and items
-    shorter than one shingle leak nowhere; rows that share an id are judged as
-    one text, and rows with a null id each by their own.
+    shorter than one shingle leak nowhere. Each row is judged by its own text, also
+    where its id is null or repeated; rows that are equal in both count once.
     """
     return _leaks(docs, items, shingle_words, threshold).select("doc.doc_id", "item_id", "shared", "shingles", "containment")
 

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ from clickpulse.session import materialize
 
 #: Expected vectors of a tile; a task compares two tiles.
 TILE_ROWS = 4096
+#: Vectors that the principal axes are fitted to.
+AXES_ROWS = 10_000
 STRIP = 256
 LEADING = (12, 32)
 ROUNDING = 1e-9
@@ -39,40 +40,33 @@ def distinct_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(usable & finite & nonzero).withColumn("v", plain).groupBy("v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
 
 
-def unit_rows(column: pa.Array | pd.Series) -> np.ndarray:
-    rows = np.array(column.to_pylist() if isinstance(column, pa.Array) else column.tolist(), float)
+def unit_rows(column: pd.Series) -> np.ndarray:
+    rows = np.array(column.tolist(), float)
     rows /= np.abs(rows).max(1, keepdims=True)  # so that squares neither overflow nor vanish
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """Orthonormal axes of all vectors, by falling share of their squared length; one column each.
+    """Orthonormal axes by falling share of the squared length of the vectors; one column each.
 
-    Each task sends one matrix of products, summed by Spark cell by cell.
+    They are fitted to a sample of up to about ``AXES_ROWS`` vectors of the most
+    common length, since they steer only the cost of a comparison.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: np.ndarray | None = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, TILE_ROWS):
-                unit = unit_rows(batch.column(0).slice(at, TILE_ROWS))
-                total = unit.T @ unit + (0 if total is None else total)
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "x"])
-
-    cells = vectors.select("v").mapInArrow(run, "cell long, x double").groupBy("cell").agg(F.sum("x").alias("x")).collect()
-    moments = np.zeros(len(cells))
-    for cell, x in cells:
-        moments[cell] = x
-    side = int(round(len(cells) ** 0.5))
-    return np.linalg.eigh(moments.reshape(side, side))[1][:, ::-1].copy() if side else np.zeros((0, 0))
+    lengths = vectors.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if lengths is None:
+        return np.zeros((0, 0))
+    share = int(min(1.0, AXES_ROWS / lengths["count"]) * (1 << 31))
+    sample = vectors.where((F.size("v") == lengths["size"]) & (F.pmod(F.xxhash64("rep"), F.lit(1 << 31)) <= share)).select("v").toPandas()
+    unit = unit_rows(sample["v"]) if len(sample) else np.eye(lengths["size"])
+    return np.linalg.eigh(unit.T @ unit)[1][:, ::-1].copy()
 
 
 def with_tile_pairs(vectors: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     """Each vector once per pair of tiles that it takes part in.
 
     Linked vectors lie within a fixed distance, so with cells of that width
-    along the first axis only a cell and the next one need comparing. Cells are
+    along the first axis only a cell and the next one need comparing. (Vectors of
+    another length than the axes all go to cell 0.) Cells are
     cut into tiles by a hash, as many as their number of vectors asks for.
     """
     width = max((2 - 2 * threshold) ** 0.5, 0.05) * (1 + 1e-9)
@@ -95,7 +89,7 @@ def with_tile_pairs(vectors: DataFrame, axes: np.ndarray, threshold: float) -> D
 
     pairs = F.concat(partners(0), partners(1), partners(-1))
     return placed.select("rep", "copies", "v", F.col("cell").alias("own_cell"), own.alias("own_tile"), F.explode(pairs).alias("pair")).select(
-        "rep", "copies", "v", "pair.*", ((F.col("own_cell") == F.col("pair.cell")) & (F.col("own_tile") == F.col("pair.t1"))).alias("left_side")
+        "rep", "copies", "v", F.size("v").alias("size"), "pair.*", ((F.col("own_cell") == F.col("pair.cell")) & (F.col("own_tile") == F.col("pair.t1"))).alias("left_side")
     )
 
 
@@ -127,7 +121,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked
     directly), ``component_id`` (smallest vec_id reachable) and ``kept``. Null,
     empty and zero vectors and those with null or non-finite components link
-    with nothing. Vectors must have one length. Equal vectors are compared once
+    with nothing, and so do vectors of different length. Equal vectors are compared once
     and counted as often as they occur.
     """
     found = materialize(distinct_vectors(embeddings))
@@ -137,12 +131,13 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         unit, copies, rep = unit_rows(rows["v"]), rows["copies"].to_numpy(), rows["rep"].to_numpy()
-        same_tile = key[1] == 0 and key[2] == key[3]
+        same_tile = key[2] == 0 and key[3] == key[4]
+        own_axes = axes if unit.shape[1] == len(axes) else np.eye(unit.shape[1])
         side = np.ones(len(rows), bool) if same_tile else rows["left_side"].to_numpy()
         left, right = np.flatnonzero(side), np.flatnonzero(side if same_tile else ~side)
         links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
         if len(left) and len(right):
-            for i, j in compare_tiles(unit[left], unit[right], axes, threshold):
+            for i, j in compare_tiles(unit[left], unit[right], own_axes, threshold):
                 i, j = left[i], right[j]
                 apart = i != j
                 i, j = i[apart], j[apart]
@@ -154,7 +149,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Da
         return pd.DataFrame({"rep": rep[hit], "links": links[hit], "to": rep[labels][hit]})
 
     pairs = with_tile_pairs(found, axes, threshold)
-    partial = materialize(pairs.groupBy("cell", "next", "t1", "t2").applyInPandas(run, "rep long, links long, to long"))
+    partial = materialize(pairs.groupBy("size", "cell", "next", "t1", "t2").applyInPandas(run, "rep long, links long, to long"))
     totals = partial.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = connected_components(partial.select(F.col("rep").alias("a"), F.col("to").alias("b")))
     judged = (

@@ -8,7 +8,6 @@ which are averaged over the windows of the whole text.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,6 @@ UNKNOWN = "und"
 SAMPLE_TEXTS = 12_000
 #: Texts of each language among them, where there are so many.
 LEAST_TEXTS = 300
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -54,7 +52,7 @@ class LanguageModel:
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], np.ndarray]:
         """Language and its probability for each text; ``und`` and 0 for texts that are null or have no letter."""
-        usable = [t is not None and bool(LETTER.search(t.decode("utf-8", "replace"))) for t in texts]
+        usable = [t is not None and any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         at = np.flatnonzero(usable)
         if not len(at) or not self.languages:

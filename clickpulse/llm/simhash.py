@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from clickpulse.session import materialize
 
 BITS = 64
 SHINGLE_SEED = 42
+#: Shingles of a text whose votes are added up in one go.
+VOTES_AT_ONCE = 1 << 16
 #: Rows of one signature that are compared in one go; larger groups are cut into tiles.
 TILE_ROWS = 8192
 #: Cost of comparing one candidate pair, in units of moving one signature row.
@@ -48,8 +50,10 @@ def text_fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
         return xxhash.xxh64_intdigest(b" ".join(words), SHINGLE_SEED)
     shingles = map(b" ".join([b"%b"] * shingle_words).__mod__, zip(*(words[i:] for i in range(shingle_words))))
     n = len(words) - shingle_words + 1
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64, n)
-    votes = np.ones(n, np.float32) @ _bits(hashes).astype(np.float32)  # whole numbers, exact up to 2**24 shingles
+    hashes, votes = map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.zeros(BITS)
+    for at in range(0, n, VOTES_AT_ONCE):
+        part = np.fromiter(islice(hashes, VOTES_AT_ONCE), np.uint64)
+        votes += np.ones(len(part), np.float32) @ _bits(part).astype(np.float32)  # whole numbers, exact up to 2**24 of them
     return int(np.packbits(2 * votes > n, bitorder="little").view(np.uint64)[0])
 
 

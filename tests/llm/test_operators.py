@@ -137,6 +137,15 @@ def test_leaks_in_documents_without_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in decontamination.drop_leaks(frame, items).collect()) == [(0, clean), (1, clean)]
 
 
+def test_rows_with_a_repeated_id_are_judged_one_by_one(spark):
+    item, clean = LONG[:400], "none of the words of an item is in here"
+    half = len(item) // 2
+    frame = spark.createDataFrame([(5, item), (5, clean), (6, item[:half]), (6, item[half:]), (7, item), (7, item)], "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert sorted(tuple(r) for r in decontamination.drop_leaks(frame, items).collect()) == sorted([(5, clean), (6, item[:half]), (6, item[half:])])
+    assert sorted(r.doc_id for r in decontamination.find_leaks(frame, items).collect()) == [5, 7]
+
+
 def test_shards_are_even_gapless_and_move_little(spark, docs, no_docs):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ü"), (F.col("id") % 97).cast("int")).alias("text"))
     path = tempfile.mkdtemp(prefix="slots-") + "/map"
@@ -178,9 +187,10 @@ def test_embedding_links_equal_brute_force(spark):
     centres = RNG.normal(size=(20, 40))
     vectors = [(c + RNG.normal(size=40) * s).tolist() for c in centres for s in (0, 0.05, 0.2, 0.24, 0.3, 0.5)]
     vectors += [vectors[0], vectors[0], [3 * x for x in vectors[1]], None, [], [0.0] * 40, [math.nan] * 40, [None] * 40, [math.inf] * 40]
+    vectors += [[1.0, 2.0], [1.0, 2.01], vectors[0][:30], vectors[0] + [0.0]]  # other lengths
     rows = {r.vec_id: r for r in embeddings.near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()}
     unit = [np.array(v) / np.linalg.norm(v) if v and all(x is not None and math.isfinite(x) for x in v) and any(v) else None for v in vectors]
-    linked = lambda i, j: i != j and unit[i] is not None and unit[j] is not None and unit[i] @ unit[j] >= 0.95
+    linked = lambda i, j: i != j and unit[i] is not None and unit[j] is not None and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.95
     n = len(vectors)
     assert [rows[i].n_links for i in range(n)] == [sum(linked(i, j) for j in range(n)) for i in range(n)]
     assert [rows[i].component_id for i in range(n)] == groups(n, linked)
@@ -232,6 +242,7 @@ def test_language_of_unseen_texts(docs, no_docs):
     kept = language.keep_identified(docs, fitted, 0.0)
     assert kept.columns == docs.columns and kept.count() == len(TEXTS) - 4
     assert language.identify_languages(no_docs, fitted).count() == 0
+    assert fitted.predict(["½ ² 12 _".encode(), "½ a".encode()])[0][0] == "und"
     assert language.train_language_model([]).predict([b"text"])[0] == ["und"]
 
 
