@@ -49,7 +49,8 @@ def is_alone(text: Column, parsed: Column) -> Column:
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when the text is one JSON object and nothing else."""
-    return F.coalesce(is_alone(text, parsed) & F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False))
+    starts = text.startswith("{") | F.regexp_like(text, F.lit(_OBJECT_START))
+    return F.coalesce(is_alone(text, parsed) & starts, F.lit(False))
 
 
 def field_variant(parsed: Column, name: str) -> Column:
@@ -61,13 +62,23 @@ def field_is_string(parsed: Column, name: str) -> Column:
     return F.coalesce(F.schema_of_variant(field_variant(parsed, name)) == "STRING", F.lit(False))
 
 
-def int_field(parsed: Column, name: str) -> Column:
-    """The field as INT, or null when missing, null, fractional, boolean,
-    non-numeric text or outside 32 bits."""
-    text = field_text(parsed, name)
+def int_field(parsed: Column, name: str, text: Column) -> Column:
+    """The field, whose ``field_text`` is ``text``, as INT, or null when missing, null,
+    fractional, boolean, non-numeric text or outside 32 bits.
+
+    Most ids are plain decimal text, which reads back as it was. The others go
+    through a function of an array, which keeps the code that Spark generates for
+    every record small enough for the JVM to compile.
+    """
+    plain = text.try_cast("int")
+    unusual = F.transform(F.array(field_variant(parsed, name)), _unusual_int)
+    return F.when(plain.cast("string") == text, plain).when(text.isNotNull(), F.get(unusual, F.lit(0)))
+
+
+def _unusual_int(value: Column) -> Column:
+    text, number = (F.try_variant_get(value, "$", kind) for kind in ("string", "double"))
     # A number written with an exponent (1e7) is stored as a double.
-    number = F.try_variant_get(parsed, f"$[0].{name}", "double")
-    whole = F.when(~field_is_string(parsed, name) & (number == F.floor(number)), number.cast("decimal(38,0)").try_cast("int"))
+    whole = F.when((F.schema_of_variant(value) != "STRING") & (number == F.floor(number)), number.cast("decimal(38,0)").try_cast("int"))
     # The integer part of integral text; '' (no match) casts to null.
     return F.when(text.contains("E"), whole).otherwise(F.regexp_extract(text, _INTEGRAL_TEXT, 1).try_cast("int"))
 

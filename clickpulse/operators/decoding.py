@@ -27,10 +27,9 @@ def with_decoded(messages: DataFrame, value_col: str = "value", event_time: Call
         "_json", P.parse_payload(F.col("_text"))
     )
     parsed = F.col("_json")
+    staged = staged.withColumns({f"_{name}_text": P.field_text(parsed, name) for name in P.INT_FIELDS})
     fields = {
-        "user_id": P.int_field(parsed, "user_id"),
-        "item_id": P.int_field(parsed, "item_id"),
-        "category_id": P.int_field(parsed, "category_id"),
+        **{name: P.int_field(parsed, name, F.col(f"_{name}_text")) for name in P.INT_FIELDS},
         "behavior": P.string_field(parsed, "behavior"),
         "ts_text": P.string_field(parsed, "ts"),
     }

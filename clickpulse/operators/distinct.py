@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse import settings
@@ -74,3 +74,20 @@ def behavior_funnel(events: DataFrame, behaviors=settings.ALL_BEHAVIORS) -> Data
     )
     rate = F.when(F.col("viewers") > 0, F.col("buyers").cast("double") / F.col("viewers"))
     return funnel.withColumn("buyers_per_viewer", rate)
+
+
+def visitors_since_midnight(events: DataFrame, minutes: int = 10) -> DataFrame:
+    """Distinct users, and distinct buyers, from midnight UTC to the end of each slot of ``minutes`` that has an event.
+
+    A user counts in the slot of their first event of the day, and those numbers
+    are summed up through the day. ``minutes`` must divide a day.
+    """
+    slot_s = minutes * 60
+    slot, per_day = F.floor(F.unix_micros("ts") / (slot_s * 1_000_000)), 86_400 // slot_s
+    seen = events.groupBy("user_id", slot.alias("slot")).agg(F.bool_or(F.col("behavior") == settings.BEHAVIOR_BUY).alias("bought"))
+    seen = seen.withColumn("day", F.floor(F.col("slot") / per_day))
+    users = Window.partitionBy("user_id", "day")
+    first = {"is_new": F.min("slot").over(users) == F.col("slot"), "buys_first": F.min(F.when(F.col("bought"), F.col("slot"))).over(users) == F.col("slot")}
+    new = seen.withColumns(first).groupBy("day", "slot").agg(F.count_if("is_new").alias("visitors"), F.count_if("buys_first").alias("buyers"))
+    so_far = Window.partitionBy("day").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return new.select(F.timestamp_seconds((F.col("slot") + 1) * slot_s).alias("slot_end"), *(F.sum(c).over(so_far).alias(c) for c in ("visitors", "buyers")))

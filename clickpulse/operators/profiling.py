@@ -1,11 +1,13 @@
-"""Profile of the behaviour values found in event data."""
+"""Profiles of what producers send: behaviour values, and the fields of payloads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse import settings
+from clickpulse.functions import payload as P
+from clickpulse.operators.decoding import rows_where
 
 
 def behavior_profile(events: DataFrame, allowed=settings.COUNTED_BEHAVIORS) -> DataFrame:
@@ -14,3 +16,26 @@ def behavior_profile(events: DataFrame, allowed=settings.COUNTED_BEHAVIORS) -> D
         F.count(F.lit(1)).alias("n")
     )
     return counts.withColumn("counted", F.col("behavior").isin(*allowed))
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Fields and JSON types in the payloads of each UTC hour of arrival, with the first record of each.
+
+    Payloads that are not one JSON object are skipped; fields inside of others
+    don't count. ``is_new`` tells that no earlier hour has the field with that type.
+    """
+    text, parsed = F.col("_text"), F.col("_json")
+    staged = messages.withColumn("_text", P.payload_text(F.col("value"))).withColumn("_json", P.parse_payload(text))
+    staged = staged.withColumns({"_object": F.try_variant_get(parsed, "$[0]", "variant"), "_is_object": P.is_object(text, parsed)})
+    objects = rows_where(staged, F.col("_is_object"), ["kafka_partition", "kafka_offset", "broker_ts", "_object"])
+    fields = objects.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("_object").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    named = F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind)).when(kind == "VOID", "null").otherwise("number")
+    hour = F.floor(F.unix_micros("broker_ts") / 3_600_000_000)
+    found = fields.select(hour.alias("hour"), F.col("key").alias("field"), named.alias("json_type"), F.struct("broker_ts", "kafka_partition", "kafka_offset").alias("place"))
+    counts = found.groupBy("hour", "field", "json_type").agg(F.count("*").alias("records"), F.min("place").alias("first"))
+    first_hour = F.min("hour").over(Window.partitionBy("field", "json_type"))
+    return counts.select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "field", "json_type", "records",
+        F.col("first.kafka_partition").alias("first_partition"), F.col("first.kafka_offset").alias("first_offset"), (F.col("hour") == first_hour).alias("is_new"),
+    )

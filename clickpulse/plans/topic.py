@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse import settings
-from clickpulse.operators import counting, decoding, documents, filtering, history, lateness, offsets, redelivery, repair, sketches
+from clickpulse.operators import corrections, counting, decoding, documents, filtering, history, lateness, offsets, profiling, redelivery, repair, sketches
 from clickpulse.operators.encoding import encode_wire_events
 from clickpulse.plans.backfill import COUNT_COLUMNS
 from clickpulse.session import materialize, new_run_dir
@@ -196,3 +196,19 @@ def repair_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processing_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long records waited until each consumer group had committed past them, by hour of arrival."""
     return offsets.processing_delay_by_hour(read_messages(spark, tables_dir), read_consumer_offsets(spark, tables_dir))
+
+
+def payload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types in the payloads of each hour, with the first record of each."""
+    return profiling.payload_fields(read_messages(spark, tables_dir))
+
+
+def correct_published_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item windows whose published counts late, repaired or repeated records make wrong; their documents are written anew.
+
+    Documents keep their ids, so a rerun replaces them by the same ones.
+    """
+    changed = materialize(corrections.count_corrections(read_messages(spark, tables_dir)))
+    right = changed.withColumnsRenamed({"buy_after": "buy_cnt", "view_after": "view_cnt"})
+    documents.publish_counts(right, FileIndexStore(new_run_dir(spark, "correct_published_counts") + "/indices"))
+    return changed

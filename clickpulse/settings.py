@@ -13,6 +13,7 @@ KAFKA_TOPIC = "user_behavior"
 # Behaviour values that mean a purchase and a page view.
 BEHAVIOR_BUY = "buy"
 BEHAVIOR_VIEW = "pv"
+BEHAVIOR_CART = "cart"
 COUNTED_BEHAVIORS = (BEHAVIOR_BUY, BEHAVIOR_VIEW)
 
 # All behaviours the store emits, for the generalised per-behaviour counts.
