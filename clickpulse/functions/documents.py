@@ -52,11 +52,17 @@ def window_doc_id(item="item_id", start="window_start_ms", end="window_end_ms")
     return F.concat_ws(":", _text(item), _text(start), _text(end))
 
 
-def bulk_index_action(index_name: str | Column, doc_id: str | Column) -> Column:
-    """The bulk-API action line ``{"index": {"_index": ..., "_id": ...}}``."""
+def bulk_index_action(index_name: str | Column, doc_id: str | Column, version: Column | None = None) -> Column:
+    """The bulk-API action line ``{"index": {"_index": ..., "_id": ...}}``.
+
+    With a ``version``, the service keeps a stored document of a higher one.
+    """
     index_col = F.lit(index_name) if isinstance(index_name, str) else index_name
     id_col = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.to_json(F.struct(F.struct(index_col.alias("_index"), id_col.alias("_id")).alias("index")))
+    fields = [index_col.alias("_index"), id_col.alias("_id")]
+    if version is not None:
+        fields += [version.alias("version"), F.lit("external_gte").alias("version_type")]
+    return F.to_json(F.struct(F.struct(*fields).alias("index")))
 
 
 def bulk_delete_action(index_name: str | Column, doc_id: str | Column) -> Column:

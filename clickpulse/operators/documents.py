@@ -22,22 +22,23 @@ def feed_documents(
     buy_index: str = settings.INDEX_BUY,
     view_index: str = settings.INDEX_VIEW,
 ) -> DataFrame:
-    """Documents of the chosen feeds, each with its stable id."""
+    """Documents of the chosen feeds, each with its stable id and, as ``version``, the number of events it counts."""
     candidates = []
     if full_index in indices:
-        candidates.append(F.struct(F.lit(full_index).alias("index_name"), D.full_document().alias("document")))
+        events = (F.col("buy_cnt") + F.col("view_cnt")).alias("version")
+        candidates.append(F.struct(F.lit(full_index).alias("index_name"), D.full_document().alias("document"), events))
     if buy_index in indices:
         candidates.append(
             F.when(
                 F.col("buy_cnt") > 0,
-                F.struct(F.lit(buy_index).alias("index_name"), D.count_document(cnt="buy_cnt").alias("document")),
+                F.struct(F.lit(buy_index).alias("index_name"), D.count_document(cnt="buy_cnt").alias("document"), F.col("buy_cnt").alias("version")),
             )
         )
     if view_index in indices:
         candidates.append(
             F.when(
                 F.col("view_cnt") > 0,
-                F.struct(F.lit(view_index).alias("index_name"), D.count_document(cnt="view_cnt").alias("document")),
+                F.struct(F.lit(view_index).alias("index_name"), D.count_document(cnt="view_cnt").alias("document"), F.col("view_cnt").alias("version")),
             )
         )
     exploded = counts.select(
@@ -50,15 +51,18 @@ def feed_documents(
         "window_start_ms",
         "window_end_ms",
         F.col("d.document").alias("document"),
+        F.col("d.version").alias("version"),
     )
 
 
 def bulk_actions(documents: DataFrame) -> DataFrame:
     """Bulk-API action and source lines for documents with ids.
 
-    A null document becomes a ``delete`` action with no source line.
+    A null document becomes a ``delete`` action with no source line. Documents
+    with a ``version`` replace only those of the same or a lower one.
     """
-    index_action = D.bulk_index_action(F.col("index_name"), F.col("doc_id"))
+    version = F.col("version") if "version" in documents.columns else None
+    index_action = D.bulk_index_action(F.col("index_name"), F.col("doc_id"), version)
     delete_action = D.bulk_delete_action(F.col("index_name"), F.col("doc_id"))
     return documents.select(
         "index_name",
@@ -73,12 +77,16 @@ def keyed_documents(pairs: DataFrame) -> DataFrame:
     return pairs.select(D.keyed_document().alias("document"))
 
 
-def publish_counts(counts: DataFrame, writer, batch_id: int = 0, indices: tuple[str, ...] = settings.COUNT_INDICES) -> None:
+def publish_counts(
+    counts: DataFrame, writer, batch_id: int = 0, indices: tuple[str, ...] = settings.COUNT_INDICES, versioned: bool = False
+) -> None:
     """Write the feeds of item window counts under stable ids.
 
     ``writer`` is a bulk writer or a file index store.  Because ids are
     ``item:start_ms:end_ms``, publishing corrected counts (for example the
-    windows late records touched) overwrites the earlier documents.
+    windows late records touched) overwrites the earlier documents.  With
+    ``versioned``, a document never overwrites one that counts more events.
     """
-    docs = feed_documents(counts, indices=indices).select("index_name", "doc_id", "document")
+    columns = ["index_name", "doc_id", "document", *(["version"] if versioned else [])]
+    docs = feed_documents(counts, indices=indices).select(*columns)
     writer.write(docs, batch_id)

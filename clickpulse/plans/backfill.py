@@ -196,7 +196,7 @@ def bulk_index_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     The documents go to the search service named by ``clickpulse.elastic.host``
     in the session, or else to a file index store.
     """
-    docs = materialize(documents.feed_documents(log_item_counts(spark, tables_dir)))
+    docs = materialize(documents.feed_documents(log_item_counts(spark, tables_dir)).drop("version"))
     host = spark.conf.get("clickpulse.elastic.host", None)
     writer = BulkIndexWriter(host) if host else FileIndexStore(new_run_dir(spark, "bulk_index_actions") + "/indices")
     writer.write(docs, 0)

@@ -70,8 +70,8 @@ def merge_full_documents(store: FileIndexStore, counts: DataFrame, batch_id: int
     marks the documents that batch ``batch_id`` wrote.
     """
     publish_counts(counts, store, batch_id, indices=(settings.INDEX_FULL,))
-    merged = store.read_batches(counts.sparkSession, settings.INDEX_FULL)
-    return merged.select("doc_id", F.col("document").alias("source"), (F.col("batch") == batch_id).alias("is_new"))
+    merged = store.read_versions(counts.sparkSession, settings.INDEX_FULL)
+    return merged.select("doc_id", F.col("document").alias("source"), (F.col("version") == batch_id).alias("is_new"))
 
 
 def index_upsert_full(spark: SparkSession, tables_dir: str) -> DataFrame:

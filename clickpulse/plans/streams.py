@@ -9,49 +9,28 @@ root, and returns what the job published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.schemas import MESSAGE_SCHEMA
 from clickpulse.session import new_run_dir
 from clickpulse.sinks.index_store import FileIndexStore
-from clickpulse.sources.tables import read_messages, table_path
+from clickpulse.sources.tables import table_path
 from clickpulse.sources.topic import replay_stream
 from clickpulse.streaming import jobs
 
-# Stored files that a replay takes into one micro-batch.
-FILES_PER_BATCH = 64
 RAW_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "broker_ts", "message_key", "value"]
 
 
 def _topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored topic records as a stream, oldest files first."""
-    return replay_stream(spark, table_path(tables_dir, "behavior_messages"), max_files_per_trigger=FILES_PER_BATCH)
+    """The stored topic records as a stream.
 
+    What is stored is taken as one micro-batch, however many files hold it and
+    in whatever order, so the files never decide which records come too late.
+    """
+    return replay_stream(spark, table_path(tables_dir, "behavior_messages"))
 
-def _arrival_replay(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    """The stored topic records as a stream in order of arrival, for jobs that drop late records.
 
-    Stored files can each span the whole period, so a topic of several
-    micro-batches is first written anew under ``run``. A file stream takes files
-    by age; therefore the records of one micro-batch are written after those of
-    the one before it.
-    """
-    messages = read_messages(spark, tables_dir)
-    files = len(messages.inputFiles())
-    if files <= FILES_PER_BATCH:
-        return _topic_replay(spark, tables_dir)
-    ranges = messages.repartitionByRange(files, "broker_ts", "kafka_partition", "kafka_offset")
-    step = F.floor(F.spark_partition_id() / FILES_PER_BATCH)
-    ranges.withColumn("step", step).write.partitionBy("step").parquet(f"{run}/ranges")
-    steps = spark.read.parquet(f"{run}/ranges").select("step").distinct().collect()
-    for k in sorted(r.step for r in steps):
-        records = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run}/ranges/step={k}")
-        records.coalesce(FILES_PER_BATCH).write.mode("append").parquet(f"{run}/topic")
-    return replay_stream(spark, f"{run}/topic", max_files_per_trigger=FILES_PER_BATCH)
-
-
-def _run_fanout(spark: SparkSession, tables_dir: str, job: str, quarantine: bool) -> FileIndexStore:
+def _run_fanout(spark: SparkSession, tables_dir: str, job: str, quarantine: bool, time_col: str = "broker_ts") -> FileIndexStore:
     run = new_run_dir(spark, job)
     store = FileIndexStore(f"{run}/indices")
     handle = jobs.start_item_activity_stream(
@@ -60,6 +39,7 @@ def _run_fanout(spark: SparkSession, tables_dir: str, job: str, quarantine: bool
         f"{run}/checkpoint",
         f"{run}/quarantine" if quarantine else None,
         available_now=True,
+        time_col=time_col,
     )
     handle.await_termination()
     return store
@@ -82,7 +62,7 @@ def event_time_item_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "event_time_item_stream")
     store = FileIndexStore(f"{run}/indices")
     jobs.start_event_time_stream(
-        _arrival_replay(spark, tables_dir, run), store, f"{run}/checkpoint", available_now=True
+        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return store.window_counts(spark, settings.INDEX_FULL)
 
@@ -125,3 +105,16 @@ def user_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         _topic_replay(spark, tables_dir), path, f"{run}/checkpoint", available_now=True
     ).awaitTermination()
     return jobs.read_user_sessions(spark, path)
+
+
+def versioned_index_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three indices by event time, each document with the number of events it counts as its version."""
+    store = _run_fanout(spark, tables_dir, "versioned_index_updates", quarantine=False, time_col="ts")
+    return store.read_versions(spark).select("index_name", "doc_id", "version", "document")
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that a user put into the cart and didn't buy within 24 hours, gathered by a stream."""
+    run = new_run_dir(spark, "abandoned_carts")
+    jobs.start_cart_stream(_topic_replay(spark, tables_dir), f"{run}/carts", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return jobs.read_abandoned_carts(spark, f"{run}/carts")

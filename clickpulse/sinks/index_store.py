@@ -2,8 +2,9 @@
 
 Each write lands in its own ``index_name=<i>/batch=<n>`` partition and a
 replayed batch replaces that partition, so writes are idempotent.  Reading
-keeps, per (index, id), the document of the highest batch -- the same result
-an index gives when documents are written with stable ids.  A null document
+keeps, per (index, id), the document of the highest version -- the same result
+an index gives when documents are written with stable ids.  Documents without a
+version have their batch number as one; an index has either kind, not both.  A null document
 deletes its id.  This stands in for
 the search service where none is reachable, and it is the durable record of
 what a streaming job published.
@@ -23,29 +24,29 @@ class FileIndexStore:
         self.root = root.rstrip("/")
 
     def write(self, documents: DataFrame, batch_id: int) -> None:
-        """Store documents (``index_name``, ``doc_id``, ``document``) as batch ``batch_id``."""
-        write_batch_partition(
-            documents.select("index_name", "doc_id", "document"), self.root, batch_id, ("index_name",)
-        )
+        """Store documents (``index_name``, ``doc_id``, ``document`` and perhaps ``version``) as batch ``batch_id``."""
+        version = F.col("version") if "version" in documents.columns else F.lit(batch_id)
+        rows = documents.select("index_name", "doc_id", "document", version.cast("long").alias("version"))
+        write_batch_partition(rows, self.root, batch_id, ("index_name",))
 
     def delete(self, ids: DataFrame, batch_id: int) -> None:
         """Delete documents by (``index_name``, ``doc_id``) as batch ``batch_id``."""
         self.write(ids.select("index_name", "doc_id", F.lit(None).cast("string").alias("document")), batch_id)
 
     def read(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
-        """Current documents: the latest write of each id."""
-        return self.read_batches(spark, index_name).drop("batch")
+        """Current documents: the highest version of each id."""
+        return self.read_versions(spark, index_name).drop("version")
 
-    def read_batches(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
-        """Current documents, each with the ``batch`` that wrote it last."""
-        stored = read_written(spark, self.root, "doc_id string, document string, index_name string, batch long")
+    def read_versions(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
+        """Current documents, each with its ``version``."""
+        stored = read_written(spark, self.root, "doc_id string, document string, version long, index_name string, batch long")
         if index_name is not None:
             stored = stored.filter(F.col("index_name") == index_name)
         latest = stored.groupBy("index_name", "doc_id").agg(
-            F.max(F.struct("batch", "document")).alias("last")
+            F.max(F.struct("version", "batch", "document")).alias("last")
         )
         return latest.filter(F.col("last.document").isNotNull()).select(
-            "index_name", "doc_id", F.col("last.document").alias("document"), F.col("last.batch").alias("batch")
+            "index_name", "doc_id", F.col("last.document").alias("document"), F.col("last.version").alias("version")
         )
 
     def snapshot(self, spark: SparkSession, target_root: str) -> "FileIndexStore":

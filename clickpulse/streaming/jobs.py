@@ -5,11 +5,12 @@ Every job takes a streaming DataFrame of topic records (from
 :func:`~clickpulse.sources.topic.replay_stream`) and a checkpoint folder, so
 a restart resumes where the last committed micro-batch ended.
 
-Arrival-time counting adds up stored partial counts: each micro-batch counts
-its own records, stores those counts under its batch id, and publishes the sums
-of the item windows it touched under the stable id ``item:start_ms:end_ms``.  No
-record is ever too late, whatever order topic partitions are read in; a replayed
-micro-batch replaces its own partial counts and rewrites the same ids.
+Counting adds up stored partial counts (:mod:`clickpulse.streaming.partials`):
+each micro-batch publishes the sums of the item windows it touched under the
+stable id ``item:start_ms:end_ms``.  No record is ever too late, whatever order
+topic partitions are read in; a replayed micro-batch replaces its own partial
+counts and rewrites the same ids.  A window's counts only grow, so their sum
+serves as the version of its documents, and writes may arrive in any order.
 """
 
 from __future__ import annotations
@@ -22,16 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse import settings
 from clickpulse.functions.documents import keyed_document, window_doc_id
-from clickpulse.functions.windows import ms_to_date
 from clickpulse.operators import counting, decoding, filtering
 from clickpulse.operators.documents import publish_counts
 from clickpulse.operators.offsets import unread_from
+from clickpulse.operators.paths import abandoned_carts
 from clickpulse.operators.sessions import PARTIAL_SESSIONS, join_partial_sessions, partial_sessions
 from clickpulse.sinks.files import read_written, write_batch_partition
 from clickpulse.sinks.quarantine import write_quarantine
+from clickpulse.streaming.partials import PartialCounts
 
-PARTIAL_COUNTS = "item_id int, buy_cnt long, view_cnt long, window_start_ms long, window_end_ms long, batch long, window_date date"
-WINDOW_KEY = ["item_id", "window_start_ms", "window_end_ms"]
+CART_MOMENTS = "user_id int, item_id int, behavior string, ts timestamp, latest timestamp"
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -54,35 +55,28 @@ def counting_batches(
     size: str = settings.WINDOW_SIZE,
     slide: str = settings.WINDOW_SLIDE,
     quarantine_path: str | None = None,
+    time_col: str = "broker_ts",
 ):
     """A ``foreachBatch`` function that counts records and publishes running item window counts.
 
     Records are decoded once, for the counts and the quarantine.  ``publish``
     receives the complete counts of every window that the micro-batch touched.
-    Partial counts are filed by window date, so only the dates in question are
-    read again.
     """
+    partials = PartialCounts(partials_path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = decoding.with_decoded(batch).persist()
+        decoded = decoding.with_decoded(batch)
+        invalid = F.col("error").isNotNull()
+        if quarantine_path:
+            slim = decoded.select("kafka_partition", "kafka_offset", "error", F.when(invalid, F.col("value")).alias("value"), "item_id", "behavior", time_col)
+            decoded = slim.persist()
+            write_quarantine(decoded.filter(invalid), quarantine_path, batch_id)
         try:
-            if quarantine_path:
-                write_quarantine(decoded.filter(F.col("error").isNotNull()), quarantine_path, batch_id)
-            counts = counting.item_window_counts(decoded.filter(F.col("error").isNull()), "broker_ts", size, slide)
-            dated = counts.withColumn("window_date", ms_to_date(F.col("window_start_ms")))
-            write_batch_partition(dated, partials_path, batch_id, ("window_date",))
+            valid = decoding.rows_where(decoded, ~invalid, ["item_id", "behavior", time_col])
+            sums = partials.add(counting.item_window_counts(valid, time_col, size, slide), batch_id)
         finally:
-            decoded.unpersist()
-        stored = spark.read.schema(PARTIAL_COUNTS).parquet(partials_path)
-        touched = stored.filter(F.col("batch") == batch_id)
-        dates = [r.window_date for r in touched.select("window_date").distinct().collect()]
-        sums = (
-            stored.filter(F.col("window_date").isin(dates) & (F.col("batch") <= batch_id))
-            .join(touched.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
-            .groupBy(*WINDOW_KEY)
-            .agg(F.sum("buy_cnt").alias("buy_cnt"), F.sum("view_cnt").alias("view_cnt"))
-        )
+            if quarantine_path:
+                decoded.unpersist()
         publish(sums, batch_id)
 
     return run
@@ -102,16 +96,19 @@ class FanoutJob:
             self.counts.stop()
 
 
-def publish_feeds(writer, indices=settings.COUNT_INDICES):
+def publish_feeds(writer, indices=settings.COUNT_INDICES, versioned: bool = False):
     """A ``foreachBatch`` function writing the three feeds of one micro-batch.
 
+    With ``versioned``, for counts that only grow, a document never replaces one
+    that counts more.
+
     All documents of a count row are generated in one pass over the
     micro-batch (``explode``), so the aggregate is evaluated once without
     caching it.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_counts(batch, writer, batch_id, indices)
+        publish_counts(batch, writer, batch_id, indices, versioned)
 
     return publish
 
@@ -125,16 +122,20 @@ def start_item_activity_stream(
     slide: str = settings.WINDOW_SLIDE,
     available_now: bool = False,
     trigger_interval: str | None = "10 seconds",
+    time_col: str = "broker_ts",
 ) -> FanoutJob:
     """The main job: decode, keep purchases and views, count per item on arrival time, publish.
 
+    With ``time_col="ts"`` windows go by event time instead, and those of late
+    records are published again.
+
     ``writer`` is a :class:`~clickpulse.sinks.elastic.BulkIndexWriter` or a
     :class:`~clickpulse.sinks.index_store.FileIndexStore`.  Records that fail
     decoding go to ``quarantine_path`` (Parquet, one partition per micro-batch)
     with their reason.  Keep the trigger interval well below the slide so
     arrival windows close promptly.
     """
-    run = counting_batches(publish_feeds(writer), f"{checkpoint_dir}/partial-counts", size, slide, quarantine_path)
+    run = counting_batches(publish_feeds(writer, versioned=True), f"{checkpoint_dir}/partial-counts", size, slide, quarantine_path, time_col)
     w = messages.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/counts")
     return FanoutJob(_trigger(w, available_now, trigger_interval).start())
 
@@ -268,7 +269,7 @@ def start_resumed_stream(
     even fetched, and register an :class:`OffsetCommitter` to record new
     positions after each written batch.
     """
-    run = counting_batches(publish_feeds(writer), f"{checkpoint_dir}/partial-counts", size, slide)
+    run = counting_batches(publish_feeds(writer, versioned=True), f"{checkpoint_dir}/partial-counts", size, slide)
     w = unread_from(messages, starts).writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/counts")
     return _trigger(w, available_now, trigger_interval).start()
 
@@ -305,3 +306,35 @@ def start_user_session_stream(
 def read_user_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
     """The sessions of all records that the session job has taken so far, the latest ones still open."""
     return join_partial_sessions(read_written(spark, sessions_path, PARTIAL_SESSIONS))
+
+
+def start_cart_stream(
+    messages: DataFrame,
+    carts_path: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    trigger_interval: str | None = "1 minute",
+) -> StreamingQuery:
+    """Cart events and purchases as they come; :func:`read_abandoned_carts` tells which carts were left.
+
+    Each micro-batch stores the distinct ones among its records under its batch
+    id, with the time of the latest event of any kind. So records may come late,
+    repeatedly and in any order, and a replayed micro-batch replaces its own.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        events = decoding.decode_events(batch, keep=())
+        wanted = F.col("behavior").isin(settings.BEHAVIOR_CART, settings.BEHAVIOR_BUY)
+        # All other events share one row, which only carries their latest time.
+        key = [F.when(wanted, F.col(c)).alias(c) for c in ("user_id", "item_id", "behavior", "ts")]
+        write_batch_partition(events.groupBy(*key).agg(F.max("ts").alias("latest")), carts_path, batch_id)
+
+    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint_dir}/carts")
+    return _trigger(w, available_now, trigger_interval).start()
+
+
+def read_abandoned_carts(spark: SparkSession, carts_path: str) -> DataFrame:
+    """Carts of all records so far that were left for 24 hours without a purchase of the item."""
+    moments = read_written(spark, carts_path, CART_MOMENTS)
+    until = moments.agg(F.max(F.unix_micros("latest"))).first()[0]
+    return abandoned_carts(moments.where("behavior is not null").drop("latest"), F.lit(until).cast("long"))

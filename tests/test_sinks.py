@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse.operators.documents import bulk_actions
 from clickpulse.plans import backfill
 from clickpulse.sinks import elastic
 from clickpulse.sinks.files import write_partitioned_counts
@@ -44,9 +45,44 @@ def test_bulk_response_with_failed_items_fails():
         elastic.send_partition([{"action": "{}", "document": "{}"}], "http://x", 10, transport)
 
 
+def busy_service(turns):
+    """A made-up service that takes every other document while it is busy, and notes what it was sent."""
+    sent = []
+
+    def transport(url, body):
+        ids = [json.loads(line)["index"]["_id"] for line in body.decode().splitlines()[::2]]
+        sent.append(ids)
+        if len(sent) == 1 and turns:
+            return 429, b"busy"
+        statuses = [429 if k % 2 and len(sent) <= turns else 409 if i == "old" else 201 for k, i in enumerate(ids)]
+        items = [{"index": {"_id": i, "status": s, **({"error": {"type": "made-up"}} if s > 300 else {})}} for i, s in zip(ids, statuses)]
+        return 200, json.dumps({"errors": any(s > 300 for s in statuses), "items": items}).encode()
+
+    return sent, transport
+
+
+def test_only_documents_that_a_busy_service_turned_away_are_sent_again():
+    rows = [{"action": json.dumps({"index": {"_id": i}}), "document": "{}"} for i in ("a", "b", "old", "d", "e")]
+    waits, (sent, transport) = [], busy_service(3)
+    assert elastic.send_partition(rows, "http://x", 10, transport, wait=waits.append) == 5
+    assert sent == [["a", "b", "old", "d", "e"], ["a", "b", "old", "d", "e"], ["b", "d"], ["d"]]
+    assert waits == [1, 2, 4]
+
+
+def test_a_service_that_stays_busy_fails_the_batch():
+    rows = [{"action": json.dumps({"index": {"_id": i}}), "document": "{}"} for i in ("a", "b")]
+    with pytest.raises(elastic.BulkIndexError, match="busy"):
+        elastic.send_partition(rows * 2, "http://x", 10, busy_service(99)[1], pauses=(0, 0), wait=lambda s: None)
+
+
+def test_versions_reach_the_service(spark):
+    docs = spark.createDataFrame([("idx", "1", "{}", 7)], "index_name string, doc_id string, document string, version long")
+    assert json.loads(bulk_actions(docs).first().action) == {"index": {"_index": "idx", "_id": "1", "version": 7, "version_type": "external_gte"}}
+
+
 def test_bulk_http_error_fails():
-    with pytest.raises(elastic.BulkIndexError, match="HTTP 503"):
-        elastic.check_response(503, b"unavailable")
+    with pytest.raises(elastic.BulkIndexError, match="HTTP 500"):
+        elastic.turned_away(500, b"unavailable", 1)
 
 
 class FileTransport:

@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse.operators.counting import item_window_counts
 from clickpulse.operators.documents import feed_documents
 from clickpulse.plans import streams, topic
 from clickpulse.sinks.index_store import FileIndexStore
 from clickpulse.sources.topic import replay_stream
-from clickpulse.streaming import jobs
+from clickpulse.streaming import jobs, partials
+from tests import brute
 from tests.compare import assert_same_rows, spark_rows
 
 T0 = 1704067200  # 2024-01-01 00:00:00 UTC
@@ -211,17 +213,17 @@ def test_event_time_stream_emits_the_closed_windows_of_a_replay(spark, sf001):
     assert_same_rows(spark_rows(streamed), spark_rows(closed.select(*streamed.columns)), "closed windows")
 
 
-def test_event_time_stream_loses_nothing_when_files_are_out_of_order(spark, monkeypatch):
-    """Files that each span the whole period, one per micro-batch; no record came late."""
-    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+@pytest.mark.parametrize("files", [1, 6, 70])
+def test_event_time_stream_does_not_depend_on_files(spark, files):
+    """The same records in any number of files that each span the whole period; none came late."""
     base = tempfile.mkdtemp(prefix="stream-unordered-")
     src = f"{base}/behavior_messages.parquet"
     os.makedirs(src)
-    for k in range(6):
-        write_messages(src, f"{k}.parquet", [(k, "pv", s, s) for s in range(k, 600, 20)], 100 * k)
+    for k in range(files):
+        write_messages(src, f"{k}.parquet", [(s % 20, "pv", s, s) for s in range(k, 600, files)], 1000 * k)
     streamed = streams.event_time_item_stream(spark, base)
-    closed = topic.replay_event_time_counts(spark, base).filter(F.col("window_end_ms") <= (T0 + 585) * 1000 - 100)
-    assert_same_rows(spark_rows(streamed), spark_rows(closed.select(*streamed.columns)), "files out of order")
+    closed = topic.replay_event_time_counts(spark, base).filter(F.col("window_end_ms") <= (T0 + 599) * 1000 - 100)
+    assert_same_rows(spark_rows(streamed), spark_rows(closed.select(*streamed.columns)), f"{files} files")
 
 
 def test_live_job_quarantines_every_rejected_record(spark, sf001):
@@ -374,3 +376,54 @@ def test_raw_landing_across_a_restart_equals_the_topic(spark, sf001):
     parts.unpersist()
     landed = spark.read.parquet(landing).select(*messages.columns)
     assert_same_rows(spark_rows(landed), spark_rows(messages), "landing across restarts")
+
+
+def test_micro_batches_read_only_few_stored_counts(spark, sf0001, monkeypatch):
+    """Counts of many micro-batches are merged by hour, also across a restart that repeats the last one."""
+    monkeypatch.setattr(partials, "MERGE_AFTER", 2)
+    base = tempfile.mkdtemp(prefix="stream-partials-")
+    events = topic._valid_events(spark, sf0001).withColumn("slice", F.col("kafka_offset") % 9).cache()
+    stored = partials.PartialCounts(f"{base}/counts")
+    latest = {}
+    for k in [*range(6), 5, 6, 7, 8]:
+        if k == 5:
+            stored = partials.PartialCounts(f"{base}/counts")
+        sums = stored.add(item_window_counts(events.where(F.col("slice") == k), "broker_ts"), k)
+        latest |= {(r.item_id, r.window_start_ms): (r.buy_cnt, r.view_cnt) for r in sums.collect()}
+        assert all(len(paths) <= 3 for paths in stored.stored.values())
+    expected = {(r.item_id, r.window_start_ms): (r.buy_cnt, r.view_cnt) for r in topic.arrival_window_counts(spark, sf0001).collect()}
+    assert latest == expected
+
+
+def test_versioned_documents_survive_late_writes_and_small_batches(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="stream-versions-")
+    split_by_arrival(spark, sf0001, f"{base}/src")
+    store = FileIndexStore(f"{base}/idx")
+    source = replay_stream(spark, f"{base}/src", max_files_per_trigger=1)
+    jobs.start_item_activity_stream(source, store, f"{base}/ckpt", available_now=True, time_col="ts").await_termination()
+    columns = ["index_name", "doc_id", "version", "document"]
+    expected = spark_rows(feed_documents(topic.replay_event_time_counts(spark, sf0001)).select(*columns))
+    assert_same_rows(spark_rows(store.read_versions(spark).select(*columns)), expected, "versions")
+    first = spark.read.parquet(f"{base}/idx").where("batch = 0").select(*columns)
+    store.write(first, 99)  # a retry that comes after newer writes
+    assert_same_rows(spark_rows(store.read_versions(spark).select(*columns)), expected, "versions after a late retry")
+    assert_same_rows(spark_rows(streams.versioned_index_updates(spark, sf0001)), expected, "one micro-batch")
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0001"])
+def test_abandoned_carts(spark, request, tables):
+    tables_dir, day = request.getfixturevalue(tables), 86_400_000_000
+    events = [e for _, error, e in brute.decoded(brute.read_messages(tables_dir)) if error is None]
+    bought, last = {}, max(e["ts"] for e in events)
+    for e in events:
+        if e["behavior"] == "buy":
+            bought.setdefault((e["user_id"], e["item_id"]), []).append(e["ts"])
+    carts = {(e["user_id"], e["item_id"], e["ts"]) for e in events if e["behavior"] == "cart" and e["ts"] + day <= last}
+    expected = Counter(c for c in carts if not any(c[2] <= b <= c[2] + day for b in bought.get(c[:2], [])))
+    assert expected
+    assert_same_rows(spark_rows(streams.abandoned_carts(spark, tables_dir)), expected, "one micro-batch")
+    base = tempfile.mkdtemp(prefix="stream-carts-")
+    split_by_arrival(spark, tables_dir, f"{base}/src")
+    source = replay_stream(spark, f"{base}/src", max_files_per_trigger=1)
+    jobs.start_cart_stream(source, f"{base}/carts", f"{base}/ckpt", available_now=True).awaitTermination()
+    assert_same_rows(spark_rows(jobs.read_abandoned_carts(spark, f"{base}/carts")), expected, "several micro-batches")
