@@ -62,7 +62,7 @@ def _lengths(rule: Rule) -> Callable[[Column, Column], Column]:
 
 
 def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger rows of ``texts``: ``blob``, ``text`` and ``todo``, the versions of the rules to apply.
+    """Ledger rows of ``texts``: ``blob``, ``text`` and ``todo``, the places of the rules to apply.
 
     The text between matches and the matches themselves alternate, so their
     lengths add up to the positions.
@@ -70,7 +70,7 @@ def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     part = "struct<rule:string,gap:int,length:int,found:boolean>"
     parts = []
     for k, rule in enumerate(rules):
-        due = F.array_contains("todo", rule.version)
+        due = F.array_contains("todo", F.lit(k).cast("tinyint"))
         texts = texts.withColumn(f"m{k}", F.when(due, F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0))))
 
         hits = F.when(F.size(f"m{k}") > 0, F.zip_with(F.split("text", rule.pattern), f"m{k}", _lengths(rule)).cast(f"array<{part}>"))
@@ -96,12 +96,12 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     """
     spark = versions.sparkSession
     known = read_written(spark, ledger_path, LEDGER)
-    current = F.array(*(F.lit(rule.version) for rule in rules))
     addressed = versions.drop("spans", "_blob").withColumn("_blob", blob_id(F.col("text")))
     rows = materialize(addressed.drop("text"))
     scanned = known.where("start is null").groupBy("blob").agg(F.collect_set("rule").alias("rules"))
     blobs = rows.select(F.col("_blob").alias("blob")).distinct().join(scanned, "blob", "left")
-    unseen = blobs.select("blob", F.array_except(current, F.coalesce("rules", F.array().cast("array<string>"))).alias("todo")).where(F.size("todo") > 0)
+    missing = F.array_compact(F.array(*(F.when(~F.coalesce(F.array_contains("rules", rule.version), F.lit(False)), F.lit(k).cast("tinyint")) for k, rule in enumerate(rules))))
+    unseen = blobs.select("blob", missing.alias("todo")).where(F.size("todo") > 0)
     texts = addressed.groupBy(F.col("_blob").alias("blob")).agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
     _scan(texts.join(small_side(unseen), "blob"), rules).write.mode("append").partitionBy("rule").parquet(ledger_path)
 
