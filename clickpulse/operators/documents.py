@@ -21,8 +21,9 @@ def feed_documents(
     full_index: str = settings.INDEX_FULL,
     buy_index: str = settings.INDEX_BUY,
     view_index: str = settings.INDEX_VIEW,
+    versioned: bool = False,
 ) -> DataFrame:
-    """Documents of the chosen feeds, each with its stable id and, as ``version``, the number of events it counts."""
+    """Documents of the chosen feeds, each with its stable id; ``versioned`` adds the number of events it counts as ``version``."""
     candidates = []
     if full_index in indices:
         events = (F.col("buy_cnt") + F.col("view_cnt")).alias("version")
@@ -51,7 +52,7 @@ def feed_documents(
         "window_start_ms",
         "window_end_ms",
         F.col("d.document").alias("document"),
-        F.col("d.version").alias("version"),
+        *([F.col("d.version").alias("version")] if versioned else []),
     )
 
 
@@ -88,5 +89,5 @@ def publish_counts(
     ``versioned``, a document never overwrites one that counts more events.
     """
     columns = ["index_name", "doc_id", "document", *(["version"] if versioned else [])]
-    docs = feed_documents(counts, indices=indices).select(*columns)
+    docs = feed_documents(counts, indices=indices, versioned=versioned).select(*columns)
     writer.write(docs, batch_id)

@@ -402,7 +402,7 @@ def test_versioned_documents_survive_late_writes_and_small_batches(spark, sf0001
     source = replay_stream(spark, f"{base}/src", max_files_per_trigger=1)
     jobs.start_item_activity_stream(source, store, f"{base}/ckpt", available_now=True, time_col="ts").await_termination()
     columns = ["index_name", "doc_id", "version", "document"]
-    expected = spark_rows(feed_documents(topic.replay_event_time_counts(spark, sf0001)).select(*columns))
+    expected = spark_rows(feed_documents(topic.replay_event_time_counts(spark, sf0001), versioned=True).select(*columns))
     assert_same_rows(spark_rows(store.read_versions(spark).select(*columns)), expected, "versions")
     first = spark.read.parquet(f"{base}/idx").where("batch = 0").select(*columns)
     store.write(first, 99)  # a retry that comes after newer writes
