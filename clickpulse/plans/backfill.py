@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse import settings
 from clickpulse.functions.documents import keyed_document, window_doc_id
 from clickpulse.functions.windows import ms_to_date
-from clickpulse.operators import counting, distinct, documents, filtering, ranking, routing, sessions
+from clickpulse.operators import counting, distinct, documents, filtering, panes, ranking, routing, sessions
 from clickpulse.operators.encoding import encode_wire_events as _encode
 from clickpulse.operators.profiling import behavior_profile
 from clickpulse.operators.sketches import window_view_quantiles
@@ -125,6 +125,13 @@ def tumbling_hourly_item_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return counts.select(*COUNT_COLUMNS)
 
 
+def multi_length_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and views per item in the short, the main and the hourly windows, from one scan."""
+    windows = settings.WINDOW_LENGTHS_MS
+    counts = panes.item_pane_counts(counted_events(spark, tables_dir), panes.pane_ms(windows))
+    return panes.windows_from_panes(counts, windows).select(*COUNT_COLUMNS)
+
+
 def category_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases and views per category in 60 s windows every 30 s."""
     counts = counting.window_counts(counted_events(spark, tables_dir), ("category_id",))

@@ -27,6 +27,9 @@ WINDOW_SLIDE = "30 seconds"
 SHORT_WINDOW_SIZE = "20 seconds"
 SHORT_WINDOW_SLIDE = "10 seconds"
 
+# Size and slide of windows counted together: the short, the main and the hourly ones.
+WINDOW_LENGTHS_MS = ((20_000, 10_000), (60_000, 30_000), (3_600_000, 3_600_000))
+
 # Bounded out-of-orderness of the event-time watermark.
 WATERMARK_DELAY = "100 milliseconds"
 
