@@ -6,7 +6,7 @@
     python -m clickpulse stream --kafka broker:9092 --search http://search:9200 \
         --checkpoint hdfs:///chk/item-activity --quarantine hdfs:///quarantine/user_behavior
 
-``--out`` writes the result as Parquet (overwriting that folder); ``--show``
+``--out`` writes the result as Parquet (to a folder that doesn't exist yet); ``--show``
 prints rows instead.  Jobs that publish (indices, landing tables) write under
 the session's ``spark.checkpoint.dir``.
 """
@@ -16,13 +16,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from clickpulse.plans import backfill, index, streams, topic
+from clickpulse.plans import backfill, customers, index, streams, topic
 from clickpulse.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (backfill, topic, index, streams):
+    for module in (backfill, topic, customers, index, streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
@@ -39,7 +39,7 @@ def main(argv=None) -> None:
     run = sub.add_parser("run", help="run a named job")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="new folder for the result as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     live = sub.add_parser("stream", help="run the live counting job until stopped")
@@ -69,7 +69,7 @@ def main(argv=None) -> None:
     spark = build_session(f"clickpulse-{args.job}", args.master)
     result = available[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

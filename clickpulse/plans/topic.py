@@ -17,7 +17,7 @@ from clickpulse.plans.backfill import COUNT_COLUMNS
 from clickpulse.session import materialize, new_run_dir
 from clickpulse.sinks.files import read_written, write_partitioned_counts
 from clickpulse.sinks.index_store import FileIndexStore
-from clickpulse.sinks.quarantine import write_quarantine
+from clickpulse.sinks.quarantine import read_quarantine, write_quarantine
 from clickpulse.sinks.topic_files import FileTopic
 from clickpulse.operators.strictness import run_strict_gate
 from clickpulse.schemas import EVENT_COLUMNS
@@ -47,8 +47,7 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = decoding.rejected_messages(read_messages(spark, tables_dir))
     path = new_run_dir(spark, "validate_events") + "/quarantine"
     write_quarantine(rejected, path, batch_id=0)
-    columns = "kafka_partition int, kafka_offset long, error string, value binary"
-    return read_written(spark, path, columns).select("kafka_partition", "kafka_offset", "error", "value")
+    return read_quarantine(spark, path)
 
 
 def message_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_partitioned_counts(counts: DataFrame, path: str, partition_col: str = "window_date") -> None:
@@ -31,12 +32,38 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch under ``batch=<id>``; a replayed batch replaces its own files."""
-    (
-        df.withColumn("batch", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*extra_partitions, "batch")
-        .parquet(path)
-    )
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch into a folder of its own; nothing is replaced or deleted.
+
+        <path>/batch=7/attempt=1767225600000000000/
+
+    A batch that runs again, after a failure, adds an attempt, and
+    :func:`read_batches` takes the last complete one.
+    """
+    df.write.partitionBy(*partitions).parquet(f"{path}/batch={int(batch_id)}/attempt={time.time_ns()}")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [str(f.getPath()) for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+
+
+def complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """The last complete ``attempt=*`` folder in each folder that matches ``pattern``.
+
+    An attempt is complete once Spark has put its ``_SUCCESS`` file there.
+    """
+    last: dict[str, int] = {}
+    for marker in matching_paths(spark, f"{pattern}/attempt=*/_SUCCESS"):
+        folder, attempt = marker.removesuffix("/_SUCCESS").rsplit("/attempt=", 1)
+        last[folder] = max(int(attempt), last.get(folder, 0))
+    return [f"{folder}/attempt={attempt}" for folder, attempt in sorted(last.items())]
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all micro-batches below ``path``, each batch once however often it ran."""
+    folders = complete_attempts(spark, f"{path}/batch=*")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", path).schema(schema).parquet(*folders).drop("attempt")

@@ -1,7 +1,7 @@
 """A search index kept as Parquet files, with overwrite-by-id semantics.
 
-Each write lands in its own ``index_name=<i>/batch=<n>`` partition and a
-replayed batch replaces that partition, so writes are idempotent.  Reading
+Each write lands in a folder of its own, and of a replayed batch only the last
+complete attempt is read, so writes are idempotent.  Reading
 keeps, per (index, id), the document of the highest version -- the same result
 an index gives when documents are written with stable ids.  Documents without a
 version have their batch number as one; an index has either kind, not both.  A null document
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.index_docs import parse_sources
-from clickpulse.sinks.files import read_written, write_batch_partition
+from clickpulse.sinks.files import read_batches, write_batch_partition
 
 
 class FileIndexStore:
@@ -39,7 +39,7 @@ class FileIndexStore:
 
     def read_versions(self, spark: SparkSession, index_name: str | None = None) -> DataFrame:
         """Current documents, each with its ``version``."""
-        stored = read_written(spark, self.root, "doc_id string, document string, version long, index_name string, batch long")
+        stored = read_batches(spark, self.root, "doc_id string, document string, version long, index_name string, batch long")
         if index_name is not None:
             stored = stored.filter(F.col("index_name") == index_name)
         latest = stored.groupBy("index_name", "doc_id").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse import settings
 from clickpulse.schemas import MESSAGE_SCHEMA
-from clickpulse.sinks.files import read_written, write_batch_partition
+from clickpulse.sinks.files import read_batches, write_batch_partition
 
 #: Offsets that one published batch may use in each partition.
 BATCH_OFFSETS = 1 << 33
@@ -16,8 +16,8 @@ BATCH_OFFSETS = 1 << 33
 class FileTopic:
     """Published messages with the columns of the topic.
 
-    Each writing task is a partition. A batch that is published again replaces
-    its own messages, so a rerun adds no copies.
+    Each writing task is a partition. Of a batch that is published again only
+    the last attempt is read, so a rerun adds no copies.
     """
 
     def __init__(self, root: str, topic: str = settings.KAFKA_TOPIC):
@@ -38,4 +38,4 @@ class FileTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MESSAGE_SCHEMA.fields)
-        return read_written(spark, self.root, columns)
+        return read_batches(spark, self.root, columns)

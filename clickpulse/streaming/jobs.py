@@ -28,7 +28,7 @@ from clickpulse.operators.documents import publish_counts
 from clickpulse.operators.offsets import unread_from
 from clickpulse.operators.paths import abandoned_carts
 from clickpulse.operators.sessions import PARTIAL_SESSIONS, join_partial_sessions, partial_sessions
-from clickpulse.sinks.files import read_written, write_batch_partition
+from clickpulse.sinks.files import read_batches, write_batch_partition
 from clickpulse.sinks.quarantine import write_quarantine
 from clickpulse.streaming.partials import PartialCounts
 
@@ -131,7 +131,7 @@ def start_item_activity_stream(
 
     ``writer`` is a :class:`~clickpulse.sinks.elastic.BulkIndexWriter` or a
     :class:`~clickpulse.sinks.index_store.FileIndexStore`.  Records that fail
-    decoding go to ``quarantine_path`` (Parquet, one partition per micro-batch)
+    decoding go to ``quarantine_path`` (Parquet, read by ``read_quarantine``)
     with their reason.  Keep the trigger interval well below the slide so
     arrival windows close promptly.
     """
@@ -289,7 +289,7 @@ def start_user_session_stream(
     micro-batch stores the partial sessions of its own records under its batch
     id, and they are joined when read.  A record may therefore come at any time
     and in any order, also one that bridges two sessions; a replayed micro-batch
-    replaces its own partial sessions.
+    is read once.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -305,7 +305,7 @@ def start_user_session_stream(
 
 def read_user_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
     """The sessions of all records that the session job has taken so far, the latest ones still open."""
-    return join_partial_sessions(read_written(spark, sessions_path, PARTIAL_SESSIONS))
+    return join_partial_sessions(read_batches(spark, sessions_path, PARTIAL_SESSIONS))
 
 
 def start_cart_stream(
@@ -319,7 +319,7 @@ def start_cart_stream(
 
     Each micro-batch stores the distinct ones among its records under its batch
     id, with the time of the latest event of any kind. So records may come late,
-    repeatedly and in any order, and a replayed micro-batch replaces its own.
+    repeatedly and in any order, and a replayed micro-batch is read once.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -335,6 +335,6 @@ def start_cart_stream(
 
 def read_abandoned_carts(spark: SparkSession, carts_path: str) -> DataFrame:
     """Carts of all records so far that were left for 24 hours without a purchase of the item."""
-    moments = read_written(spark, carts_path, CART_MOMENTS)
+    moments = read_batches(spark, carts_path, CART_MOMENTS)
     until = moments.agg(F.max(F.unix_micros("latest"))).first()[0]
     return abandoned_carts(moments.where("behavior is not null").drop("latest"), F.lit(until).cast("long"))

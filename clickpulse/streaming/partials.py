@@ -6,18 +6,23 @@ has had many micro-batches, their sum is stored and read in their place. So the
 work of a micro-batch doesn't grow with the time that the job has run, no record
 is ever too late, and no two records have to come in order.
 
-    <root>/batch=7/merged=0/hour=474000/    counts of micro-batch 7
-    <root>/batch=7/merged=1/hour=474000/    sums of that hour up to micro-batch 7
+    <root>/batch=7/merged=0/attempt=<time>/hour=474000/    counts of micro-batch 7
+    <root>/batch=7/merged=1/attempt=<time>/hour=474000/    sums of that hour up to micro-batch 7
+
+A micro-batch that runs again writes another attempt; the last complete one counts.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.sinks.files import complete_attempts, matching_paths
+
 WINDOW_KEY = ["item_id", "window_start_ms", "window_end_ms"]
 COUNTS = "item_id int, buy_cnt long, view_cnt long, window_start_ms long, window_end_ms long"
 #: Micro-batches of an hour that are read one by one before they are merged.
@@ -36,23 +41,19 @@ class PartialCounts:
         self.stored: dict[int, list[str]] | None = None  # by hour: folders that add up to its counts
 
     def _write(self, spark: SparkSession, counts: DataFrame, batch_id: int, merged: int) -> dict[int, str]:
-        """Store counts by hour, replacing those of an earlier attempt, and return the folder of each hour."""
-        path = f"{self.root}/batch={batch_id}/merged={merged}"
+        """Store counts by hour and return the folder of each hour."""
+        path = f"{self.root}/batch={batch_id}/merged={merged}/attempt={time.time_ns()}"
         hour = F.floor(F.col("window_start_ms") / 3_600_000)
-        counts.withColumn("hour", hour).hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(path)
-        return {int(re.search(r"hour=(-?\d+)", p)[1]): p for p in self._folders(spark, f"{path}/hour=*")}
-
-    @staticmethod
-    def _folders(spark: SparkSession, pattern: str) -> list[str]:
-        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        return [str(f.getPath()) for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
+        counts.withColumn("hour", hour).hint("rebalance", "hour").write.partitionBy("hour").parquet(path)
+        return {int(re.search(r"hour=(-?\d+)", p)[1]): p for p in matching_paths(spark, f"{path}/hour=*")}
 
     def _recover(self, spark: SparkSession, before: int) -> dict[int, list[str]]:
         """What a job that starts again finds of the micro-batches before its next one."""
         found = defaultdict(list)
-        for path in self._folders(spark, f"{self.root}/batch=*/merged=*/hour=*"):
-            batch, merged, hour = map(int, re.search(r"batch=(\d+)/merged=(\d)/hour=(-?\d+)", path).groups())
-            if batch < before:
+        complete = set(complete_attempts(spark, f"{self.root}/batch=*/merged=*"))
+        for path in matching_paths(spark, f"{self.root}/batch=*/merged=*/attempt=*/hour=*"):
+            batch, merged, hour = map(int, re.search(r"batch=(\d+)/merged=(\d)/attempt=\d+/hour=(-?\d+)", path).groups())
+            if batch < before and path.rsplit("/", 1)[0] in complete:
                 found[hour].append((batch, merged, path))
         stored = {}
         for hour, parts in found.items():

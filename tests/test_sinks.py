@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators.documents import bulk_actions
 from clickpulse.plans import backfill
 from clickpulse.sinks import elastic
-from clickpulse.sinks.files import write_partitioned_counts
+from clickpulse.sinks.files import read_batches, write_batch_partition, write_partitioned_counts
 from clickpulse.sinks.index_store import FileIndexStore
 
 
@@ -123,6 +123,18 @@ def test_index_store_overwrites_by_id_and_replays(spark):
     assert got == {("a", "2")}
 
 
+def test_last_complete_attempt_of_a_batch_counts(spark):
+    """Batch 1 runs three times: once whole, once whole with other rows, and once stopped half-way."""
+    base = tempfile.mkdtemp(prefix="batches-")
+    assert read_batches(spark, base, "id long").count() == 0
+    for batch, rows in ((0, 2), (1, 3), (1, 5), (2, 0)):
+        write_batch_partition(spark.range(rows), base, batch)
+    spark.range(100).write.parquet(f"{base}/batch=1/attempt={2**62}")
+    os.rename(f"{base}/batch=1/attempt={2**62}/_SUCCESS", f"{base}/batch=1/attempt={2**62}/_started")
+    stored = read_batches(spark, base, "id long, batch long")
+    assert {r.batch: r["count"] for r in stored.groupBy("batch").count().collect()} == {0: 2, 1: 5}
+
+
 def test_partitioned_counts_rerun_replaces_partitions(spark, sf0001):
     out = tempfile.mkdtemp(prefix="counts-") + "/c"
     counts = backfill.window_counts_with_date(backfill.log_item_counts(spark, sf0001))
