@@ -1,12 +1,18 @@
 """Probability of texts under a lattice of segmentations.
 
 A word can come about as a whole, with the frequency it has in the training
-texts, or spelled in pieces of an existing vocabulary, in any segmentation. A
-forward recursion in log space adds up all of them. The vocabulary's own scores
-are the starting weights of the pieces; one expectation step over all distinct
-training words turns them into probabilities. The words that a text has used so
-far raise their own chance to come again. Pieces never cross words, so each
-distinct word of the corpus passes the lattice once, however often it occurs.
+texts, or as a stem with up to three marks behind it. A stem, in turn, is one of
+the training words or spelled in pieces of an existing vocabulary, in any
+segmentation. A forward recursion in log space adds up all of them. The
+vocabulary's own scores are the starting weights of the pieces; one expectation
+step over all distinct training stems turns them into probabilities. Pieces
+never cross words, so each distinct stem of the corpus passes the lattice once,
+however often it occurs.
+
+Each language of the training texts has word frequencies of its own, which fall
+back on those of all texts. The probability of a text is the sum over the
+languages it may be in; its own language label is not looked at. The words that
+a text has used so far raise their own chance to come again.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.pieces import SPACE, UNIGRAM, load_model
@@ -28,13 +34,20 @@ from clickpulse.session import materialize, new_run_dir
 
 #: Weight of the vocabulary's own scores, in pieces.
 PRIOR_PIECES = 500.0
-#: Part of each training word's count that goes to spelled words.
+#: Part of each training word's count that goes to composed words, and of each stem's to spelled stems.
 DISCOUNT = 0.6
+#: The marks behind a stem: up to three of the 32 in ASCII.
+MARKS = r".([!-/:-@\[-`{-~]{1,3})$"
+MOST_MARKS = 1 + 32 + 32**2 + 32**3
 #: Weight of the corpus against the text so far, in tokens.
 CORPUS_TOKENS = 600.0
+#: Languages with frequencies of their own; the texts of all others are counted together.
+MOST_LANGUAGES = 15
 BLOCK_BYTES = 16_000_000
 BLOCKS_PER_TASK = 1 << 20
-CODED = "block long, kind int, place int, word binary, n long, doc_id long, held_out boolean, places binary"
+CODED = "block long, kind int, place int, word binary, n array<int>, doc_id long, held_out boolean, places binary"
+#: Repeated words of one text that are weighed at once.
+WORDS_AT_ONCE = 1 << 20
 
 
 def starting_weights(model: bytes) -> dict[str, float]:
@@ -117,43 +130,72 @@ class Places(dict):
         return place
 
 
-def code_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def main_languages(docs: DataFrame, held_out: Column, language: Column) -> dict[str, int]:
+    """The most frequent languages of the training texts, with their numbers of texts."""
+    named = docs.where(~held_out).groupBy(language.cast("string").alias("language")).count().where("language is not null")
+    return dict(map(tuple, named.orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES).collect()))
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
+
+
+def code_texts(docs: DataFrame, held_out: Column, language: Column, languages: list[str]) -> DataFrame:
     """Texts as numbered words, in blocks that each have their own list of words.
 
-    Rows of kind 0 hold a word of a block with its training count, rows of kind
-    1 a document. A word is then looked up once per block, not per occurrence.
+    Rows of kind 0 hold a word of a block with its training counts, first in
+    texts of no listed language, then in those of each. Rows of kind 1 hold a
+    document. A word is then looked up once per block, not per occurrence.
     """
+    width = len(languages) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() * BLOCKS_PER_TASK
-        kinds = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("place", pa.int32()), ("word", pa.binary()), ("n", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("places", pa.binary())])
+        kinds = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("place", pa.int32()), ("word", pa.binary()), ("n", pa.list_(pa.int32())), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("places", pa.binary())])
         for batch in small_batches(batches, 1, BLOCK_BYTES):
             places, coded = Places(), []
             for text in batch.column(1):
                 words = (text.as_py() or b"").lower().split()
                 coded.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
-            training = [c for c, held in zip(coded, batch.column(2).to_pylist()) if not held]
-            counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *training]), minlength=len(places))
+            training = [c * width + k for c, held, k in zip(coded, batch.column(2).to_pylist(), batch.column(3).to_pylist()) if not held]
+            counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *training]), minlength=len(places) * width)
             n, m = len(places), batch.num_rows
             nulls = lambda size, kind: pa.nulls(size, kind)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, block)), pa.array(np.zeros(n, np.int32)), pa.array(np.arange(n, dtype=np.int32)), pa.array(list(places), pa.binary()), pa.array(counts.astype(np.int64)), nulls(n, pa.int64()), nulls(n, pa.bool_()), nulls(n, pa.binary())],
+                [pa.array(np.full(n, block)), pa.array(np.zeros(n, np.int32)), pa.array(np.arange(n, dtype=np.int32)), pa.array(list(places), pa.binary()), _lists(counts.astype(np.int32).reshape(n, width)), nulls(n, pa.int64()), nulls(n, pa.bool_()), nulls(n, pa.binary())],
                 schema=kinds,
             )
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(m, block)), pa.array(np.ones(m, np.int32)), nulls(m, pa.int32()), nulls(m, pa.binary()), nulls(m, pa.int64()), batch.column(0), batch.column(2), pa.array([c.tobytes() for c in coded], pa.binary())],
+                [pa.array(np.full(m, block)), pa.array(np.ones(m, np.int32)), nulls(m, pa.int32()), nulls(m, pa.binary()), nulls(m, pa.list_(pa.int32())), batch.column(0), batch.column(2), pa.array([c.tobytes() for c in coded], pa.binary())],
                 schema=kinds,
             )
             block += 1
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.coalesce(held_out, F.lit(False)))
+    number = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), language.cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), held_out, F.coalesce(number, F.lit(0)).cast("int"))
     path = new_run_dir(docs.sparkSession, "language-model") + "/coded"
     rows.mapInArrow(run, CODED).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(CODED).parquet(path)
 
 
+def count_words(coded: DataFrame, width: int) -> DataFrame:
+    """Distinct words with their stems and marks, written once.
+
+    ``parts`` has the training tokens by language and ``n`` their sum;
+    ``forms`` is the number of different training words with the same stem.
+    """
+    sums = [F.sum(F.col("n")[k]) for k in range(width)]
+    words = coded.where("kind = 0").groupBy("word").agg(F.array(*sums).alias("parts"))
+    marks = F.regexp_extract(F.right(F.col("word").cast("string"), F.lit(4)), MARKS, 1)
+    words = words.withColumn("n", F.expr("aggregate(parts, 0L, (a, x) -> a + x)")).withColumn("marks", marks)
+    words = words.withColumn("stem", F.substring("word", F.lit(1), F.length("word") - F.length("marks")))
+    # A stem has at most MOST_MARKS words, so no group outgrows its task.
+    return materialize(words.withColumn("forms", F.count_if(F.col("n") > 0).over(Window.partitionBy("stem"))))
+
+
 def piece_weights(words: DataFrame, model: bytes) -> tuple[dict[str, float], float]:
-    """Log-probabilities of the pieces and of the end of a word, from all distinct training words.
+    """Log-probabilities of the pieces and of the end of a stem, from all distinct training stems.
 
     What comes back to the driver is bounded by the size of the vocabulary.
     """
@@ -162,73 +204,115 @@ def piece_weights(words: DataFrame, model: bytes) -> tuple[dict[str, float], flo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, counts = Lattice(start), defaultdict(float)
         for batch in batches:
-            for word in sorted(map(_marked, batch.column(0).to_pylist())):
-                lattice.add_expected(word, 1.0, counts)
-                counts[""] += 1
+            stems = defaultdict(float)  # the words of a stem add up to one
+            for stem, forms in zip(*(c.to_pylist() for c in batch.columns)):
+                stems[_marked(stem)] += 1 / forms
+            for stem in sorted(stems):
+                lattice.add_expected(stem, stems[stem], counts)
+                counts[""] += stems[stem]
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.float64())], ["piece", "n"])
 
-    found = words.where("n > 0").select("word").mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()
+    found = words.where("n > 0").select("stem", "forms").mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()
     counts = dict(map(tuple, found))
     total = sum(counts.values()) + PRIOR_PIECES + 1
     weights = {p: math.log((counts.get(p, 0.0) + PRIOR_PIECES * math.exp(w)) / total) for p, w in start.items()}
     return weights, math.log((counts.get("", 0.0) + 1) / total)
 
 
-def _add_text(at: np.ndarray, table: np.ndarray, text_end: float) -> tuple[int, float, float, float]:
-    """Words, known words, summed log-counts and log10 probability of one text, from the places of its words."""
-    known, counts, corpus = table[at].sum(0)[:2].tolist() + [table[at, 2]]
-    order = np.argsort(at, kind="stable")
-    ordered = at[order]
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(at) else np.zeros(0, int)
-    before = np.empty(len(at))
-    before[order] = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
-    again = before > 0
-    chance = math.log10(CORPUS_TOKENS) + corpus
-    chance[again] = np.log10(before[again] + 10.0 ** chance[again])
-    ends = math.log10(CORPUS_TOKENS) + text_end
-    return len(at), known, counts, chance.sum() + ends - np.log10(np.arange(len(at) + 1) + CORPUS_TOKENS).sum()
+def _discounted(counts: np.ndarray, total: np.ndarray | float, rest: np.ndarray | float) -> np.ndarray:
+    """Log-probability of what was counted, less the discount, plus what it falls back on."""
+    return np.logaddexp(np.log(np.maximum((counts - DISCOUNT) / (total + 1), 1e-300)), rest)
+
+
+class TextScorer:
+    """Adds up the texts of a block from the counts and weights of its words.
 
+    ``weights`` has the log-probability of each word in each language, ``ends``
+    that of the end of a text and ``prior`` that of the language itself.
+    """
 
-def score_probability(docs: DataFrame, held_out: Column, model: bytes) -> DataFrame:
+    def __init__(self, counts: np.ndarray, weights: np.ndarray, ends: np.ndarray, prior: np.ndarray):
+        self.counts = np.column_stack([counts > 0, np.log10(counts + 0.1)])
+        self.weights = weights + math.log(CORPUS_TOKENS)
+        self.chances = np.exp(self.weights)
+        self.start = prior + ends + math.log(CORPUS_TOKENS)
+
+    def add(self, at: np.ndarray) -> tuple[int, float, float, float]:
+        """Words, known words, summed log-counts and log10 probability of one text, from the places of its words."""
+        known, counts = self.counts[at].sum(0).tolist()
+        ordered = np.sort(at)
+        new = np.ones(len(at), bool)
+        new[1:] = ordered[1:] != ordered[:-1]
+        first = np.flatnonzero(new)
+        before = (np.arange(len(at)) - first[np.cumsum(new) - 1])[~new]
+        repeated = ordered[~new]
+        total = self.start + self.weights[ordered[new]].sum(0)
+        for i in range(0, len(repeated), WORDS_AT_ONCE):
+            part = slice(i, i + WORDS_AT_ONCE)
+            total = total + np.log(before[part, None] + self.chances[repeated[part]]).sum(0)
+        score = np.logaddexp.reduce(total) - np.log(np.arange(len(at) + 1) + CORPUS_TOKENS).sum()
+        return len(at), known, counts, score / math.log(10)
+
+
+def score_probability(docs: DataFrame, held_out: Column, model: bytes, language: Column | None = None) -> DataFrame:
     """Log-probability of every text of ``docs`` (``doc_id``, ``text``), learned from the rows that are not ``held_out``.
 
-    ``model`` is the content of a SentencePiece model file. Only A-Z is
-    lower-cased; words are separated by ASCII white space, and an end token
-    closes each text. Returns per row ``doc_id``, ``held_out``, ``n_tokens``,
-    ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
-    (log10 probability under smoothed word counts) and ``score`` (under the
-    lattice). Null texts count as empty and have only the end token.
+    ``model`` is the content of a SentencePiece model file. ``language`` names
+    the language of a training text, where it is known; without it, all texts
+    are counted together. Only A-Z is lower-cased; words are separated by ASCII
+    white space, and an end token closes each text. Returns per row ``doc_id``,
+    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (log10 probability under smoothed word
+    counts) and ``score`` (under the lattice). Null texts count as empty and
+    have only the end token.
     """
-    coded = code_texts(docs, held_out)
-    words = materialize(coded.where("kind = 0").groupBy("word").agg(F.sum("n").alias("n")))
+    held_out, language = F.coalesce(held_out, F.lit(False)), F.lit(None) if language is None else language
+    languages = main_languages(docs, held_out, language)
+    width = len(languages) + 1
+    coded = code_texts(docs, held_out, language, list(languages))
+    words = count_words(coded, width)
     training_texts = coded.where("kind = 1 and not held_out").count()
-    known_words, word_tokens = words.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    part_sizes = [f(F.col("parts")[k]) for f in (lambda n: F.count_if(n > 0), lambda n: F.coalesce(F.sum(n), F.lit(0))) for k in range(width)]
+    stems = F.coalesce(F.sum(1 / F.col("forms")), F.lit(0.0))  # the words of a stem add up to one
+    known_words, known_stems, word_tokens, *by_language = words.where("n > 0").agg(F.count("*"), stems, F.coalesce(F.sum("n"), F.lit(0)), *part_sizes).first()
+    marks = dict(words.where("n > 0").groupBy("marks").count().collect())  # at most MOST_MARKS
     weights, word_end = piece_weights(words, model)
     tokens = word_tokens + training_texts
     known = known_words + (training_texts > 0)
     scale = math.log10(tokens + 0.1 * (known + 1))
-    spelled = math.log((DISCOUNT * known + 1) / (tokens + 1)) + word_end
-    text_end = math.log10(max(training_texts - DISCOUNT, 0.1) / (tokens + 1))
+    composed = math.log((DISCOUNT * known + 1) / (tokens + 1))
+    spelled = math.log((DISCOUNT * known_stems + 1) / (known_words + 1)) + word_end
+
+    # What the discount takes from the words of a language goes to the frequencies of all texts.
+    texts_in = np.array([training_texts - sum(languages.values()), *languages.values()])
+    known_in, tokens_in = np.array(by_language).reshape(2, width) + [texts_in > 0, texts_in]
+    shared = np.log((DISCOUNT * known_in + 1) / (tokens_in + 1))
+    text_end = math.log(max(training_texts - DISCOUNT, 0.1) / (tokens + 1))
+
+    ends, prior = _discounted(texts_in, tokens_in, text_end + shared), np.log((texts_in + 1) / (training_texts + width))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(weights)
         for batch in batches:
-            marked = list(map(_marked, batch.column(0).to_pylist()))
+            _, parts, n, behind, stem, forms = batch.columns
+            marked = list(map(_marked, stem.to_pylist()))
             found = np.zeros(len(marked))
             for i in sorted(range(len(marked)), key=marked.__getitem__):
                 found[i] = lattice.log_probability(marked[i])
-            whole = np.maximum(batch.column(1).to_numpy() - DISCOUNT, 0) / (tokens + 1)
-            found = np.logaddexp(found + spelled, np.log(np.maximum(whole, 1e-300)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["word", "n", "weight"])
+            found = _discounted(forms.to_numpy(), known_words, found + spelled)
+            found += np.log([(marks.get(m, 0) + 0.1) / (known_words + 0.1 * MOST_MARKS) for m in behind.to_pylist()])
+            found = _discounted(n.to_numpy(), tokens, found + composed)
+            found = _discounted(parts.flatten().to_numpy().reshape(-1, width), tokens_in, found[:, None] + shared)
+            yield pa.RecordBatch.from_arrays([batch.column(0), n, _lists(found.astype(np.float32))], ["word", "n", "weights"])
 
-    weighed = words.mapInArrow(weigh, "word binary, n long, weight double")
+    weighed = words.mapInArrow(weigh, "word binary, n long, weights array<float>")
     looked_up = coded.where("kind = 0").select("block", "kind", "place", "word").join(weighed, "word").select(
-        "block", "kind", "place", "n", "weight", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("boolean").alias("held_out"), F.lit(None).cast("binary").alias("places")
+        "block", "kind", "place", "n", "weights", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("boolean").alias("held_out"), F.lit(None).cast("binary").alias("places")
     )
-    texts = coded.where("kind = 1").select("block", "kind", "place", "n", F.lit(None).cast("double").alias("weight"), "doc_id", "held_out", "places")
+    texts = coded.where("kind = 1").select("block", "kind", "place", F.lit(None).cast("long").alias("n"), F.lit(None).cast("array<float>").alias("weights"), "doc_id", "held_out", "places")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, parts, table = None, [], None  # counts and weights of the words of the current block
+        block, parts, scorer = None, [], None  # the words of the current block
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -237,14 +321,14 @@ def score_probability(docs: DataFrame, held_out: Column, model: bytes) -> DataFr
             for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
                 part = batch.slice(a, b - a)
                 if blocks[a] != block:
-                    block, parts, table = blocks[a], [], None
+                    block, parts, scorer = blocks[a], [], None
                 if kinds[a] == 0:
-                    parts.append(np.column_stack([part.column(3).to_numpy(), part.column(4).to_numpy()]))
+                    parts.append((part.column(3).to_numpy(), part.column(4).flatten().to_numpy().reshape(-1, width)))
                     continue
-                if table is None:
-                    n, weight = np.concatenate([np.zeros((0, 2)), *parts]).T
-                    table = np.column_stack([n > 0, np.log10(n + 0.1), weight / math.log(10)])
-                out = np.array([_add_text(np.frombuffer(p.as_py(), np.int32), table, text_end) for p in part.column(7)])
+                if scorer is None:
+                    counts, found = zip((np.zeros(0), np.zeros((0, width))), *parts)
+                    scorer = TextScorer(np.concatenate(counts), np.concatenate(found), ends, prior)
+                out = np.array([scorer.add(np.frombuffer(p.as_py(), np.int32)) for p in part.column(7)])
                 size = out[:, 0].astype(np.int64) + 1
                 seen = out[:, 1].astype(np.int64) + (training_texts > 0)
                 base = out[:, 2] + math.log10(training_texts + 0.1) - size * scale

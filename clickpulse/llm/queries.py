@@ -99,7 +99,7 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, learned from nine tenths of them."""
     held_out = texts.fold(F.col("doc_id"), 10) == 0
-    return language_model.score_probability(read_table(spark, tables_dir, "documents"), held_out, _vocabulary())
+    return language_model.score_probability(read_table(spark, tables_dir, "documents"), held_out, _vocabulary(), F.col("lang"))
 
 
 def fit_languages(docs: DataFrame) -> language.LanguageModel:
