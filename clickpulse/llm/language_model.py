@@ -302,14 +302,14 @@ def score_probability(docs: DataFrame, held_out: Column, model: bytes, language:
             found = _discounted(forms.to_numpy(), known_words, found + spelled)
             found += np.log([(marks.get(m, 0) + 0.1) / (known_words + 0.1 * MOST_MARKS) for m in behind.to_pylist()])
             found = _discounted(n.to_numpy(), tokens, found + composed)
-            found = _discounted(parts.flatten().to_numpy().reshape(-1, width), tokens_in, found[:, None] + shared)
-            yield pa.RecordBatch.from_arrays([batch.column(0), n, _lists(found.astype(np.float32))], ["word", "n", "weights"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), parts, pa.array(found.astype(np.float32))], ["word", "parts", "weight"])
 
-    weighed = words.mapInArrow(weigh, "word binary, n long, weights array<float>")
+    # Counts are mostly zero and small when compressed, so the weights in each language follow from them only after the shuffle.
+    weighed = words.mapInArrow(weigh, "word binary, parts array<long>, weight float")
     looked_up = coded.where("kind = 0").select("block", "kind", "place", "word").join(weighed, "word").select(
-        "block", "kind", "place", "n", "weights", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("boolean").alias("held_out"), F.lit(None).cast("binary").alias("places")
+        "block", "kind", "place", "parts", "weight", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("boolean").alias("held_out"), F.lit(None).cast("binary").alias("places")
     )
-    texts = coded.where("kind = 1").select("block", "kind", "place", F.lit(None).cast("long").alias("n"), F.lit(None).cast("array<float>").alias("weights"), "doc_id", "held_out", "places")
+    texts = coded.where("kind = 1").select("block", "kind", "place", F.lit(None).cast("array<long>").alias("parts"), F.lit(None).cast("float").alias("weight"), "doc_id", "held_out", "places")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, parts, scorer = None, [], None  # the words of the current block
@@ -323,11 +323,11 @@ def score_probability(docs: DataFrame, held_out: Column, model: bytes, language:
                 if blocks[a] != block:
                     block, parts, scorer = blocks[a], [], None
                 if kinds[a] == 0:
-                    parts.append((part.column(3).to_numpy(), part.column(4).flatten().to_numpy().reshape(-1, width)))
+                    parts.append((part.column(3).flatten().to_numpy().reshape(-1, width), part.column(4).to_numpy()))
                     continue
                 if scorer is None:
-                    counts, found = zip((np.zeros(0), np.zeros((0, width))), *parts)
-                    scorer = TextScorer(np.concatenate(counts), np.concatenate(found), ends, prior)
+                    counts, found = map(np.concatenate, zip((np.zeros((0, width)), np.zeros(0)), *parts))
+                    scorer = TextScorer(counts.sum(1), _discounted(counts, tokens_in, found[:, None] + shared), ends, prior)
                 out = np.array([scorer.add(np.frombuffer(p.as_py(), np.int32)) for p in part.column(7)])
                 size = out[:, 0].astype(np.int64) + 1
                 seen = out[:, 1].astype(np.int64) + (training_texts > 0)
