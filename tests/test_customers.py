@@ -95,6 +95,13 @@ def test_item_pairs_with_busy_users(spark, monkeypatch, least_users, one_in):
     assert_same_rows(spark_rows(item_pairs.pairs_by_shared_users(frame, least_users, one_in)), expected_pairs(plain, least_users, one_in))
 
 
+def test_item_pairs_of_long_lists_stay_lists(spark):
+    """Made-up events: 20 users with 3,000 items each make 90 million pairs, but no more rows than pairs of blocks."""
+    used = spark.range(60_000).selectExpr("'pv' behavior", "cast(id % 20 as int) user_id", "cast(id div 20 % 4 as int) block", "cast(id div 80 as int) slot")
+    rows = item_pairs._blocks_of_users(used).selectExpr("count(*) n", "sum(size(left) + size(right)) items").first()
+    assert (rows.n, rows["items"]) == (20 * 10, 60_000 * 5)
+
+
 def test_audience_overlap(spark, tables, events):
     users = defaultdict(set)
     for e in events:
