@@ -6,6 +6,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Files that a task writing a micro-batch may have open at once.
+OPEN_FILES = 8
+
 
 def write_partitioned_counts(counts: DataFrame, path: str, partition_col: str = "window_date") -> None:
     """Write counts partitioned by date, replacing only the partitions written.
@@ -38,9 +41,22 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partitions: t
         <path>/batch=7/attempt=1767225600000000000/
 
     A batch that runs again, after a failure, adds an attempt, and
-    :func:`read_batches` takes the last complete one.
+    :func:`read_batches` takes the last complete one. ``partitions`` must have
+    few values: a task keeps a file open for each, so it needn't sort its rows.
     """
-    df.write.partitionBy(*partitions).parquet(f"{path}/batch={int(batch_id)}/attempt={time.time_ns()}")
+    conf, writers = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, max(OPEN_FILES, int(before)))
+    try:
+        df.write.partitionBy(*partitions).parquet(f"{path}/batch={int(batch_id)}/attempt={time.time_ns()}")
+    finally:
+        conf.set(writers, before)
+
+
+def stored_bytes(spark: SparkSession, folders: list[str]) -> int:
+    """Size of all files below ``folders``."""
+    paths = map(spark._jvm.org.apache.hadoop.fs.Path, folders)
+    return sum(path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength() for path in paths)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

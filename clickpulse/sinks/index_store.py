@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.index_docs import parse_sources
-from clickpulse.sinks.files import read_batches, write_batch_partition
+from clickpulse.sinks.files import matching_paths, read_batches, stored_bytes, write_batch_partition
+
+#: Stored bytes whose documents a task compares when the store is read.
+TASK_BYTES = 8 << 20
 
 
 class FileIndexStore:
@@ -42,7 +45,10 @@ class FileIndexStore:
         stored = read_batches(spark, self.root, "doc_id string, document string, version long, index_name string, batch long")
         if index_name is not None:
             stored = stored.filter(F.col("index_name") == index_name)
-        latest = stored.groupBy("index_name", "doc_id").agg(
+        # More documents take more tasks, not larger ones.
+        tasks = stored_bytes(spark, matching_paths(spark, f"{self.root}/batch=*")) // TASK_BYTES
+        many = [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+        latest = stored.repartition(*many, "index_name", "doc_id").groupBy("index_name", "doc_id").agg(
             F.max(F.struct("version", "batch", "document")).alias("last")
         )
         return latest.filter(F.col("last.document").isNotNull()).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.documents import bulk_actions
 from clickpulse.plans import backfill
-from clickpulse.sinks import elastic
+from clickpulse.sinks import elastic, index_store
 from clickpulse.sinks.files import read_batches, write_batch_partition, write_partitioned_counts
 from clickpulse.sinks.index_store import FileIndexStore
 
@@ -196,3 +196,18 @@ def test_snapshot_keeps_the_current_documents(spark):
     snap = store.snapshot(spark, f"{root}/snap")
     assert {(r.doc_id, r.document) for r in snap.read(spark).collect()} == {("a", "2")}
     assert spark.read.parquet(f"{root}/snap").select("batch").distinct().count() == 1
+
+
+@pytest.fixture
+def large_store(spark, monkeypatch):
+    """A store that counts as large: its files are worth some 20 tasks."""
+    store = FileIndexStore(tempfile.mkdtemp(prefix="idx-large-"))
+    for batch, version in enumerate((2, 3, 1)):
+        store.write(spark.range(500).selectExpr("if(id % 2 = 0, 'idx_full', 'idx_bay') index_name", "cast(id as string) doc_id", f"'{version}' document", f"{version} version"), batch)
+    size = index_store.stored_bytes(spark, [store.root])
+    monkeypatch.setattr(index_store, "TASK_BYTES", size // 20)
+    return store
+
+
+def test_a_large_store_is_read_by_more_tasks(spark, large_store):
+    assert large_store.read(spark).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
