@@ -211,3 +211,9 @@ def large_store(spark, monkeypatch):
 
 def test_a_large_store_is_read_by_more_tasks(spark, large_store):
     assert large_store.read(spark).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_large_store_keeps_the_highest_version(spark, large_store):
+    rows = large_store.read_versions(spark).collect()
+    assert len({(r.index_name, r.doc_id) for r in rows}) == len(rows) == 500
+    assert {(r.version, r.document) for r in rows} == {(3, "3")}
