@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse import settings
 from clickpulse.schemas import MESSAGE_SCHEMA
-from clickpulse.session import new_run_dir
+from clickpulse.session import even_tasks, new_run_dir
+from clickpulse.sinks.files import stored_bytes
 from clickpulse.sinks.index_store import FileIndexStore
 from clickpulse.sources.tables import table_path
 from clickpulse.sources.topic import replay_stream
@@ -30,18 +31,24 @@ def _topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_stream(spark, table_path(tables_dir, "behavior_messages"))
 
 
+def _even_tasks(spark: SparkSession, tables_dir: str):
+    """Tasks of even size for a job that counts the whole stored topic in one micro-batch."""
+    return even_tasks(spark, stored_bytes(spark, [table_path(tables_dir, "behavior_messages")]))
+
+
 def _run_fanout(spark: SparkSession, tables_dir: str, job: str, quarantine: bool, time_col: str = "broker_ts") -> FileIndexStore:
     run = new_run_dir(spark, job)
     store = FileIndexStore(f"{run}/indices")
-    handle = jobs.start_item_activity_stream(
-        _topic_replay(spark, tables_dir),
-        store,
-        f"{run}/checkpoint",
-        f"{run}/quarantine" if quarantine else None,
-        available_now=True,
-        time_col=time_col,
-    )
-    handle.await_termination()
+    with _even_tasks(spark, tables_dir):
+        handle = jobs.start_item_activity_stream(
+            _topic_replay(spark, tables_dir),
+            store,
+            f"{run}/checkpoint",
+            f"{run}/quarantine" if quarantine else None,
+            available_now=True,
+            time_col=time_col,
+        )
+        handle.await_termination()
     return store
 
 
@@ -81,9 +88,10 @@ def purchase_only_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The short-window feed: purchase-only 20 s arrival windows as keyed documents."""
     run = new_run_dir(spark, "purchase_only_stream")
     store = FileIndexStore(f"{run}/indices")
-    jobs.start_purchase_only_stream(
-        _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
-    ).awaitTermination()
+    with _even_tasks(spark, tables_dir):
+        jobs.start_purchase_only_stream(
+            _topic_replay(spark, tables_dir), store, f"{run}/checkpoint", available_now=True
+        ).awaitTermination()
     return store.read(spark, settings.INDEX_PURCHASE_ONLY).select("document")
 
 

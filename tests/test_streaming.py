@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse import session
 from clickpulse.operators.counting import item_window_counts
 from clickpulse.operators.documents import feed_documents
 from clickpulse.plans import streams, topic
@@ -57,6 +58,22 @@ def test_item_activity_stream_equals_batch_arrival_counts(spark, request, datase
     assert_same_rows(spark_rows(streamed), spark_rows(batch), "stream vs batch")
 
 
+def test_a_larger_topic_is_counted_by_more_tasks(spark, sf0001, monkeypatch):
+    size = os.path.getsize(f"{sf0001}/behavior_messages.parquet")
+    monkeypatch.setattr(session, "TASK_BYTES", size // 20)
+    usual, write, partitions = spark.conf.get("spark.sql.shuffle.partitions"), FileIndexStore.write, []
+
+    def noting_write(store, documents, batch_id):
+        partitions.append(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        write(store, documents, batch_id)
+
+    monkeypatch.setattr(FileIndexStore, "write", noting_write)
+    streamed = streams.item_activity_stream(spark, sf0001)
+    assert partitions == [20]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert_same_rows(spark_rows(streamed), spark_rows(topic.arrival_window_counts(spark, sf0001)), "many tasks")
+
+
 def test_stream_fanout_documents_equal_batch_documents(spark, sf001):
     streamed = streams.stream_fanout(spark, sf001)
     batch = feed_documents(topic.arrival_window_counts(spark, sf001)).select("index_name", "doc_id", "document")
