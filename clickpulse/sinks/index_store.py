@@ -20,6 +20,8 @@ from clickpulse.sinks.files import matching_paths, read_batches, stored_bytes, w
 
 #: Stored bytes whose documents a task compares when the store is read.
 TASK_BYTES = 8 << 20
+#: Up to this many tasks Spark writes shuffled rows straight to files; for more it gathers them in memory.
+MOST_TASKS = 200
 
 
 class FileIndexStore:
@@ -45,9 +47,10 @@ class FileIndexStore:
         stored = read_batches(spark, self.root, "doc_id string, document string, version long, index_name string, batch long")
         if index_name is not None:
             stored = stored.filter(F.col("index_name") == index_name)
-        # More documents take more tasks, not larger ones.
+        # More documents take more tasks, not larger ones, until those that read them would need the memory.
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = stored_bytes(spark, matching_paths(spark, f"{self.root}/batch=*")) // TASK_BYTES
-        many = [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+        many = [min(tasks, MOST_TASKS)] if tasks and not tasks <= usual <= MOST_TASKS else []
         latest = stored.repartition(*many, "index_name", "doc_id").groupBy("index_name", "doc_id").agg(
             F.max(F.struct("version", "batch", "document")).alias("last")
         )

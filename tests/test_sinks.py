@@ -217,3 +217,9 @@ def test_a_large_store_keeps_the_highest_version(spark, large_store):
     rows = large_store.read_versions(spark).collect()
     assert len({(r.index_name, r.doc_id) for r in rows}) == len(rows) == 500
     assert {(r.version, r.document) for r in rows} == {(3, "3")}
+
+
+def test_a_very_large_store_is_read_without_gathering_documents_in_memory(spark, large_store, monkeypatch):
+    monkeypatch.setattr(index_store, "TASK_BYTES", 10)
+    assert large_store.read(spark).rdd.getNumPartitions() == 200
+    assert {(r.doc_id, r.version) for r in large_store.read_versions(spark).collect()} == {(str(i), 3) for i in range(500)}
