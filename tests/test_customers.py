@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators import audience, item_pairs, paths, trends
+from clickpulse.operators import audience, item_pairs, paths, profiling, trends
 from clickpulse.operators.counting import item_window_counts
 from clickpulse.plans import customers, topic
 from tests import brute
@@ -174,6 +174,25 @@ def test_payload_drift(spark, tables):
     assert_same_rows(spark_rows(topic.payload_drift(spark, tables)), expected)
 
 
+def test_payload_fields_name_the_first_record(spark):
+    """Made-up records: equal times, offsets against the order of arrival, negative and null positions, and times before 1970."""
+    big = 2**63 - 1
+    places = [
+        (1, 5, 70), (0, 9, 70), (0, 8, 70), (0, 1, 71),  # equal times: the lower partition, then the lower offset
+        (2, big, HOUR), (2, 3, HOUR + 1), (3, -big, 2 * HOUR + 1), (3, big, 2 * HOUR),
+        (0, 4, 3 * HOUR), (0, None, 3 * HOUR), (None, 6, 4 * HOUR), (0, 2, 4 * HOUR), (0, None, 5 * HOUR + 1), (0, 7, 5 * HOUR),
+        (1, 2, None), (0, 5, None), (0, 3, None), (1, 8, -1), (1, 9, -HOUR),
+    ]
+    frame = spark.createDataFrame([(*p, b'{"a": 1}') for p in places], "kafka_partition int, kafka_offset long, us long, value binary")
+    got = profiling.payload_fields(frame.withColumn("broker_ts", F.timestamp_micros("us")))
+    nulls_first = lambda place: [(x is not None, x or 0) for x in place]
+    hours = defaultdict(list)
+    for partition, offset, us in places:
+        hours[None if us is None else us // HOUR * HOUR].append((us, partition, offset))
+    expected = Counter((hour, "a", "number", len(found), *min(found, key=nulls_first)[1:], None if hour is None else hour == -HOUR) for hour, found in hours.items())
+    assert_same_rows(spark_rows(got), expected)
+
+
 def test_corrected_counts_equal_a_full_recount(spark, tables):
     """The counts before and after are also those of the jobs that report late, repeated and repaired records."""
     number = lambda df: {(r.item_id, r.window_start_ms): (r.buy_cnt, r.view_cnt) for r in df.collect()}

@@ -55,3 +55,9 @@ def test_feed_documents_scan_once(spark, sf001):
 def test_compaction_has_no_sort_merge_join(spark, sf001):
     plan = index.compact_index_documents(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_payload_fields_are_counted_without_sorting_them(spark, sf001):
+    plan = topic.payload_drift(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    above = plan[: plan.index("Generate variant_explode")].splitlines()
+    assert [line for line in above if "Aggregate" in line][-1].lstrip(" +-").startswith("HashAggregate")
