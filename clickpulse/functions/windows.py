exact_distinct_users_per_item_window: shuffle short window numbers

Symptom: counting distinct users per item window shuffled 564 MB for 98 MB of events (7.7 million), on 6 local cores with 4 GB of heap, and spilled 201 MB.
Evidence: each event lies in two windows and is shuffled twice, first by user, then as counts; every row carried both window bounds in a struct, and before the first shuffle also the behaviour's text.
Fix: rows carry the window's number instead of its bounds, and one row per user says whether they bought and viewed. Bounds are worked out after the last shuffle. Rows are still combined before each shuffle and spread by user.
Effect: at 1 GB of input CPU 140 -> 130 s, shuffle 0.60 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 454 -> 418 s, shuffle 3.55 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 141 -> 140 s, shuffle 0.55 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -19,6 +19,12 @@ def sliding_window(time_col: str | Column, size: str, slide: str | None = None)
     return F.window(time_col, size, slide)
 
 
+def duration_us(text: str) -> Column:
+    """Microseconds of a length of time as windows take it, such as ``60 seconds``."""
+    seconds = F.expr(f"cast(cast(interval '{text}' as interval second) as decimal(18, 6))")
+    return (seconds * 1_000_000).cast("long")
+
+
 def window_start_ms(window_col: str = "window") -> Column:
     return F.unix_millis(F.col(f"{window_col}.start"))
 

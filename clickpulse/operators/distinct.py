@@ -6,28 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse import settings
-from clickpulse.functions.windows import sliding_window, window_end_ms, window_start_ms
+from clickpulse.functions.windows import duration_us, sliding_window, window_end_ms, window_start_ms
 
 OUT = ["item_id", "window_start_ms", "window_end_ms", "buyers", "viewers"]
 
 
 def exact_window_users(
-    events: DataFrame, size: str = settings.WINDOW_SIZE, slide: str = settings.WINDOW_SLIDE
+    events: DataFrame, size: str = settings.WINDOW_SIZE, slide: str | None = settings.WINDOW_SLIDE
 ) -> DataFrame:
     """Exact distinct users per item window and behaviour.
 
-    First one row per (window, item, behaviour, user) -- deduplicated inside
-    each task before the shuffle -- then a plain conditional count per item
-    window.
+    First one row per (window, item, user) -- combined inside each task before
+    the shuffle, and spread by user, so a hot item takes many tasks -- then a
+    plain conditional count per item window. Both shuffles carry windows by
+    number, which takes far fewer bytes than their bounds.
     """
-    pairs = events.select(
-        sliding_window("ts", size, slide).alias("window"), "item_id", "behavior", "user_id"
-    ).dropDuplicates()
-    counts = pairs.groupBy("window", "item_id").agg(
-        F.count_if(F.col("behavior") == settings.BEHAVIOR_BUY).alias("buyers"),
-        F.count_if(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("viewers"),
+    size_us, slide_us = duration_us(size), duration_us(slide or size)
+    number = F.call_function("div", F.unix_micros(sliding_window("ts", size, slide)["start"]), slide_us)
+    users = events.select(number.alias("number"), "item_id", "user_id", "behavior").groupBy("number", "item_id", "user_id").agg(
+        F.bool_or(F.col("behavior") == settings.BEHAVIOR_BUY).alias("buys"),
+        F.bool_or(F.col("behavior") == settings.BEHAVIOR_VIEW).alias("views"),
     )
-    return counts.select(
+    counts = users.groupBy("number", "item_id").agg(F.count_if("buys").alias("buyers"), F.count_if("views").alias("viewers"))
+    start = F.col("number") * slide_us
+    bounds = F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + size_us).alias("end"))
+    return counts.withColumn("window", bounds).select(
         "item_id", window_start_ms().alias("window_start_ms"), window_end_ms().alias("window_end_ms"),
         "buyers", "viewers",
     )

@@ -1,11 +1,12 @@
 """Approximate queries within their stated error; sessions for a very active user."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators import sessions
+from clickpulse.operators import distinct, sessions
 from clickpulse.plans import backfill
 from clickpulse.schemas import EVENT_SCHEMA
 from tests.compare import assert_same_rows, spark_rows
@@ -29,6 +30,23 @@ def test_approx_distinct_users_within_error(spark, sf001):
     assert within_10 >= 0.95 * total
 
 
+@pytest.mark.parametrize("size, slide", [(60, 30), (50, 20), (30, None), (1500, 600)])
+def test_exact_distinct_users_with_odd_rows(spark, size, slide):
+    """Made-up events: repeats, nulls, an uncounted behaviour, and times around midnight of 1 January 1970."""
+    rows = [(k * k % 5 or None, k * 7 % 3 or None, ("buy", "pv", "cart", "pv", None)[k % 5], None if k % 50 == 9 else (k * 37 % 1900 - 950) * 1_000_000 - k % 2) for k in range(700)]
+    rows += [(1, 1, "buy", year * 31_556_952_000_000 + k * 10_000_000) for year in (300, 5_000) for k in range(20)]  # beyond what a double counts exactly
+    users = {}
+    for user, item, behavior, us in rows * 2:
+        if us is not None:
+            step = (slide or size) * 1_000_000
+            for start in range(us // step * step, us - size * 1_000_000, -step):
+                users.setdefault((item, start // 1000, start // 1000 + size * 1000), set()).add((behavior, user))
+    expected = Counter((*key, *(sum(b == counted for b, _ in found) for counted in ("buy", "pv"))) for key, found in users.items())
+    frame = spark.createDataFrame(rows * 2, "user_id int, item_id int, behavior string, us long").withColumn("ts", F.timestamp_micros("us"))
+    got = distinct.exact_window_users(frame, f"{size} seconds", slide and f"{slide} seconds")
+    assert_same_rows(spark_rows(got), expected)
+
+
 def test_approx_view_quantiles_within_rank_error(spark, sf001):
     counts = backfill.log_item_counts(spark, sf001)
     per_window = {}
@@ -85,7 +103,6 @@ def test_sessions_split_a_hot_user_across_ranges(spark, ranges):
         key = (s["u"], int(s["start"].timestamp() * 1e6), int((s["last"] + dt.timedelta(minutes=30)).timestamp() * 1e6),
                s["n"], s["buy"], s["pv"])
         expected[key] = expected.get(key, 0) + 1
-    from collections import Counter
     assert_same_rows(spark_rows(got.select("user_id", "session_start", "session_end", "events", "buy_cnt", "view_cnt")),
                      Counter(expected), "sessions")
 

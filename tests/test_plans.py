@@ -61,3 +61,10 @@ def test_payload_fields_are_counted_without_sorting_them(spark, sf001):
     plan = topic.payload_drift(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     above = plan[: plan.index("Generate variant_explode")].splitlines()
     assert [line for line in above if "Aggregate" in line][-1].lstrip(" +-").startswith("HashAggregate")
+
+
+def test_distinct_users_are_shuffled_by_window_number(spark, sf001):
+    lines = _plan(backfill.exact_distinct_users_per_item_window(spark, sf001)).splitlines()
+    shuffled = [below.partition("output=")[2] for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert len(shuffled) == 2
+    assert all("number" in columns and "window" not in columns and "behavior" not in columns for columns in shuffled)
